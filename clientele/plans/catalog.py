@@ -7,14 +7,18 @@ does not parse becomes null (the jobs in ``plans.etl`` default to strict).
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from clientele.operators import affinity, analytics, audits, currency, fx, history, identity, quality, sampling
 from clientele.operators import features as feat
-from clientele.operators import flags, quality
+from clientele.operators import flags
+from clientele.operators.cleaning import clean_transactions as clean_txn_op
 from clientele.plans.feature_job import build_features
 from clientele.plans.inputs import load_cleaned
 from clientele.settings import LENIENT
-from clientele.sources import read_customer_master, read_txn_log
+from clientele.sources import read_customer_master, read_customer_updates, read_fx_rates, read_txn_log
 
 
 # ------------------------------------------------------------------ cleaning
@@ -127,3 +131,173 @@ def strict_parse_check(spark: SparkSession, root: str) -> DataFrame:
 def quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     c = load_cleaned(spark, root)
     return quality.quality_scorecard(c.raw_customers, c.raw_txn, c.customers)
+
+
+# ------------------------------------------------------------------ analytics
+
+def _rfm(spark: SparkSession, root: str) -> DataFrame:
+    return feat.customer_rfm(load_cleaned(spark, root).final, LENIENT)
+
+
+def rfm_quintile_scores(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.quintile_scores(_rfm(spark, root).persist())
+
+
+def spend_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.spend_concentration(_rfm(spark, root).persist())
+
+
+def interpurchase_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.interpurchase_histogram(interevent_gaps(spark, root))
+
+
+def amount_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.amount_outliers(load_cleaned(spark, root).final)
+
+
+def currency_country_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    c = load_cleaned(spark, root)
+    return analytics.currency_country_mismatch(c.final, c.customers)
+
+
+def category_affinity_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return affinity.category_affinity_pairs(load_cleaned(spark, root).final.persist())
+
+
+def monthly_spend_rollup(spark: SparkSession, root: str) -> DataFrame:
+    c = load_cleaned(spark, root)
+    return analytics.monthly_spend_rollup(c.final, c.customers)
+
+
+def quarterly_spend_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.quarterly_spend_pivot(load_cleaned(spark, root).final)
+
+
+def top_customers_per_country(spark: SparkSession, root: str) -> DataFrame:
+    c = load_cleaned(spark, root)
+    return analytics.top_customers_per_country(feat.customer_rfm(c.final, LENIENT), c.customers)
+
+
+def running_spend(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.running_spend(load_cleaned(spark, root).final)
+
+
+def rolling_30d_spend(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.rolling_spend(load_cleaned(spark, root).final, hours=720)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.cohort_retention(load_cleaned(spark, root).final)
+
+
+def daily_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.daily_active_customers(load_cleaned(spark, root).final)
+
+
+def approx_daily_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_daily_distinct_customers(load_cleaned(spark, root).final)
+
+
+def approx_spend_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_spend_quantiles(_rfm(spark, root))
+
+
+def approx_heavy_customers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_heavy_customers(load_cleaned(spark, root).final)
+
+
+def stratified_customer_sample(spark: SparkSession, root: str) -> DataFrame:
+    return sampling.stratified_sample(load_cleaned(spark, root).customers.persist(), fraction=0.1, seed=42)
+
+
+def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    c = load_cleaned(spark, root)
+    return identity.identity_clusters(c.customers, read_customer_updates(spark, root))
+
+
+def orphan_transaction_list(spark: SparkSession, root: str) -> DataFrame:
+    c = load_cleaned(spark, root)
+    return audits.orphan_transaction_list(c.inferred, c.customers, c.raw_customers)
+
+
+def txn_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    c = load_cleaned(spark, root)
+    return audits.txn_quarantine(c.raw_txn, c.customers)
+
+
+def customer_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return audits.customer_quarantine(read_customer_master(spark, root))
+
+
+def dated_fx_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return fx.dated_fx_conversion(load_cleaned(spark, root).final, read_fx_rates(spark, root))
+
+
+def fx_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return fx.fx_rate_gaps(read_fx_rates(spark, root))
+
+
+def _events(spark: SparkSession, root: str):
+    return history.applicable_events(read_customer_updates(spark, root), LENIENT)
+
+
+def customer_scd2_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.scd2_history(load_cleaned(spark, root).customers, _events(spark, root))
+
+
+def customer_state_as_of(spark: SparkSession, root: str, as_of: datetime = datetime(2024, 1, 1)) -> DataFrame:
+    return history.state_as_of(customer_scd2_history(spark, root), as_of)
+
+
+def customer_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
+    return history.upsert_merge(load_cleaned(spark, root).customers, _events(spark, root))
+
+
+def shared_email_groups(spark: SparkSession, root: str) -> DataFrame:
+    return audits.shared_email_groups(load_cleaned(spark, root).customers)
+
+
+def conflicting_transaction_copies(spark: SparkSession, root: str) -> DataFrame:
+    return audits.conflicting_transaction_copies(read_txn_log(spark, root))
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    return audits.late_arrival_profile(read_txn_log(spark, root))
+
+
+def inactive_customers(spark: SparkSession, root: str) -> DataFrame:
+    c = load_cleaned(spark, root)
+    return audits.inactive_customers(c.customers, c.final, c.raw_txn)
+
+
+def latest_wins_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Final transactions where the last valid copy of an id wins (corrections replace)."""
+    c = load_cleaned(spark, root)
+    latest = clean_txn_op(c.raw_txn, last_wins=True)
+    return currency.final_transactions(latest, c.customers, LENIENT)
+
+
+def features_as_of_dates(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.features_as_of_dates(load_cleaned(spark, root).final)
+
+
+def churn_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.churn_transitions(features_as_of_dates(spark, root))
+
+
+def refunds_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    c = load_cleaned(spark, root)
+    return audits.refunds_by_customer(c.raw_txn, c.customers)
+
+
+def signup_to_first_purchase(spark: SparkSession, root: str) -> DataFrame:
+    c = load_cleaned(spark, root)
+    return analytics.signup_to_first_purchase(c.final, c.customers)
+
+
+def at_risk_high_value(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.at_risk_high_value(customer_features(spark, root))
+
+
+def category_trend_yoy(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.category_trend_yoy(load_cleaned(spark, root).final)
