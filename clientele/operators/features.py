@@ -27,12 +27,9 @@ def gap_days(prev: Column, cur: Column) -> Column:
 
 def with_gaps(final_txn: DataFrame) -> DataFrame:
     """Adds ``gap_days`` to every final transaction: null on a customer's first timed row
-    and on rows without a timestamp, which do not break the sequence."""
-    timed = final_txn.where(F.col("timestamp").isNotNull())
-    untimed = final_txn.where(F.col("timestamp").isNull()).withColumn("gap_days", F.lit(None).cast("long"))
-    prev = with_previous(timed, "customer_id", ["timestamp", "transaction_id"], "timestamp", "_prev_ts")
-    gapped = prev.withColumn("gap_days", gap_days(F.col("_prev_ts"), F.col("timestamp"))).drop("_prev_ts")
-    return gapped.unionByName(untimed)
+    and on rows without a timestamp, which sort first and do not break the sequence."""
+    prev = with_previous(final_txn, "customer_id", ["timestamp", "transaction_id"], "timestamp", "_prev_ts")
+    return prev.withColumn("gap_days", gap_days(F.col("_prev_ts"), F.col("timestamp"))).drop("_prev_ts")
 
 
 def interevent_gaps(final_txn: DataFrame) -> DataFrame:
@@ -43,11 +40,11 @@ def interevent_gaps(final_txn: DataFrame) -> DataFrame:
                        gap_days(F.col("_prev_ts"), F.col("timestamp")).alias("gap_days"))
 
 
-def reference_date_of(per_customer: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def reference_date_of(final_txn: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """One row with ``_ref``: the configured date, or the date of the latest transaction."""
     if settings.reference_date is not None:
-        return per_customer.sparkSession.range(1).select(F.lit(settings.reference_date).alias("_ref"))
-    return per_customer.agg(F.to_date(F.max("last_transaction_date")).alias("_ref"))
+        return final_txn.sparkSession.range(1).select(F.lit(settings.reference_date).alias("_ref"))
+    return final_txn.agg(F.to_date(F.max("timestamp")).alias("_ref"))
 
 
 def _monetary(settings: Settings) -> list[Column]:
@@ -96,9 +93,9 @@ def customer_aggregates(final_txn: DataFrame, settings: Settings = DEFAULT) -> D
     return finished.drop("_cents", "_n_eur", "_nonfinite", "_sum_f", "_avg_f", "_std_f")
 
 
-def add_recency(per_customer: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def add_recency(per_customer: DataFrame, final_txn: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Calendar-day recency to the reference date and tenure from first to last activity."""
-    ref = reference_date_of(per_customer, settings)
+    ref = reference_date_of(final_txn, settings)
     with_ref = per_customer.crossJoin(F.broadcast(ref))
     return with_ref.withColumns({
         "days_since_last_transaction":
@@ -110,7 +107,7 @@ def add_recency(per_customer: DataFrame, settings: Settings = DEFAULT) -> DataFr
 
 def customer_rfm(final_txn: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """The 15 recency, frequency, monetary, interval and preference columns per customer."""
-    return add_recency(customer_aggregates(final_txn, settings), settings).select(*RFM_COLUMNS)
+    return add_recency(customer_aggregates(final_txn, settings), final_txn, settings).select(*RFM_COLUMNS)
 
 
 def enrich_with_customers(features: DataFrame, customers: DataFrame) -> DataFrame:

@@ -57,6 +57,7 @@ def _order_statistics(vals: DataFrame, ranks: Sequence[int], n: int | None, accu
             checks += [F.count_if(F.col("v") < F.lit(lo)).alias(f"below{i}"),
                        F.count_if(F.col("v") <= F.lit(hi)).alias(f"upto{i}")]
         counts = vals.agg(*checks).first()
+        to_pick = {}
         for i, r in enumerate(pending):
             lo, hi = brackets[r]
             below, upto = counts[f"below{i}"], counts[f"upto{i}"]
@@ -64,18 +65,27 @@ def _order_statistics(vals: DataFrame, ranks: Sequence[int], n: int | None, accu
                 continue
             if lo == hi:
                 found[r] = lo
-                continue
-            found[r] = _pick_in_bracket(vals, lo, hi, r - below)
+            else:
+                to_pick[r] = (lo, hi, r - below)
+        found.update(_pick_in_brackets(vals, to_pick))
         eps *= 4
     return [found[int(r)] for r in ranks]
 
 
-def _pick_in_bracket(vals: DataFrame, lo, hi, offset: int):
-    """The value at ``offset`` among the sorted values in [lo, hi]."""
-    inside = vals.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))).groupBy("v").count()
-    cum = F.sum("count").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    row = inside.withColumn("cum", cum).where(F.col("cum") > F.lit(offset)).orderBy("v").select("v").first()
-    return row["v"]
+def _pick_in_brackets(vals: DataFrame, picks: dict) -> dict:
+    """For each rank, the value at its offset among the sorted values of its bracket (one job)."""
+    if not picks:
+        return {}
+    ranks = list(picks)
+    member = F.array(*[
+        F.when((F.col("v") >= F.lit(picks[r][0])) & (F.col("v") <= F.lit(picks[r][1])), F.lit(i))
+        for i, r in enumerate(ranks)])
+    tagged = vals.select("v", F.explode(F.filter(member, lambda x: x.isNotNull())).alias("_i"))
+    counts = tagged.groupBy("_i", "v").count()
+    offsets = F.element_at(F.array(*[F.lit(picks[r][2]) for r in ranks]), F.col("_i") + 1)
+    cum = F.sum("count").over(Window.partitionBy("_i").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    chosen = counts.withColumn("_cum", cum).where(F.col("_cum") > offsets).groupBy("_i").agg(F.min("v").alias("v"))
+    return {ranks[row["_i"]]: row["v"] for row in chosen.collect()}
 
 
 def median(df: DataFrame, col: str, n: int | None = None) -> float | None:

@@ -10,7 +10,8 @@ that is joined back.  Cold customers keep a single bucket, so they cost
 nothing extra.
 
 The hot-key list is bounded by construction (at most ``max_keys`` keys can
-each hold ``1/max_keys`` of the rows), which is what makes its broadcast safe.
+each hold ``1/max_keys`` of the rows), which is what makes it safe to ship to
+every task as a literal set.
 """
 
 from __future__ import annotations
@@ -26,20 +27,25 @@ MAX_HOT_KEYS = 1000
 BUCKET_SECONDS = 3600
 
 
-def hot_keys(df: DataFrame, key: str, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys holding at least 1/max_keys of all rows (never more than max_keys rows)."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
+def hot_keys(df: DataFrame, key: str, max_keys: int = MAX_HOT_KEYS) -> list:
+    """Keys holding at least 1/max_keys of all rows; never more than max_keys of them.
+
+    The count per key is partially aggregated before its shuffle, and the
+    result is bounded by construction, so it is returned as a plain list.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.agg(F.count(F.lit(1)).alias("_total"))
     hot = counts.crossJoin(F.broadcast(total)).where(F.col("_n") * F.lit(max_keys) >= F.col("_total"))
-    return hot.select(key, F.lit(True).alias("_hot"))
+    return [r[key] for r in hot.select(key).collect()]
 
 
 def with_buckets(df: DataFrame, key: str, ts: str, max_keys: int = MAX_HOT_KEYS,
                  width_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Adds ``_hot`` and ``_b``: the time bucket for hot keys, 0 for all others."""
     hot = hot_keys(df, key, max_keys)
-    d = df.join(F.broadcast(hot), key, "left").withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
+    is_hot = F.col(key).isin(*hot) if hot else F.lit(False)
     bucket = F.floor(epoch_seconds(F.col(ts)) / F.lit(width_seconds))
+    d = df.withColumn("_hot", is_hot)
     return d.withColumn("_b", F.when(F.col("_hot"), bucket).otherwise(F.lit(0)))
 
 
@@ -47,18 +53,22 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str, out
                   max_keys: int = MAX_HOT_KEYS, width_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Adds ``out``: ``value`` of the previous row of the same key in ``order``.
 
-    ``order[0]`` must be the zone-less timestamp that defines the buckets.
+    ``order[0]`` must be the zone-less timestamp that defines the buckets; rows
+    where it is null sort first and form their own bucket.
     """
     d = with_buckets(df, key, order[0], max_keys, width_seconds)
     w = Window.partitionBy(key, "_b").orderBy(*order)
+    last_value = F.max(value) if value == order[0] else F.max_by(F.col(value), F.struct(*order))
+    lagged = d.withColumn(out, F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    # The windowed rows are already partitioned by (key, bucket): the summary
+    # and the join back shuffle only the one-row-per-bucket summary.
     summary = (
-        d.where("_hot")
+        lagged.where("_hot")
         .groupBy(key, "_b")
-        .agg(F.max_by(F.col(value), F.struct(*order)).alias("_last"))
+        .agg(last_value.alias("_last"))
         .withColumn("_prev", F.lag("_last").over(Window.partitionBy(key).orderBy("_b")))
         .select(key, "_b", "_prev")
     )
-    lagged = d.withColumn(out, F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
     joined = lagged.join(summary, [key, "_b"], "left")
     patched = joined.withColumn(out, F.when(F.col("_first"), F.col("_prev")).otherwise(F.col(out)))
     return patched.drop("_hot", "_b", "_first", "_prev")
@@ -77,11 +87,11 @@ def with_running_totals(df: DataFrame, key: str, order: Sequence[str], sums: Map
         d = d.withColumn(f"_v_{name}", col)
     w = Window.partitionBy(key, "_b").orderBy(*order)
     frame = (w.rangeBetween if peers else w.rowsBetween)(Window.unboundedPreceding, Window.currentRow)
+    for name in sums:
+        d = d.withColumn(name, F.sum(f"_v_{name}").over(frame))
     earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     summary = d.where("_hot").groupBy(key, "_b").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
     summary = summary.select(key, "_b", *[F.sum(f"_t_{n}").over(earlier).alias(f"_o_{n}") for n in sums])
-    for name in sums:
-        d = d.withColumn(name, F.sum(f"_v_{name}").over(frame))
     joined = d.join(summary, [key, "_b"], "left")
     for name in sums:
         total = F.coalesce(F.col(name), F.lit(0)) + F.coalesce(F.col(f"_o_{name}"), F.lit(0))

@@ -51,31 +51,31 @@ def etl_without_inference(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ features
 
 def interevent_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return feat.interevent_gaps(load_cleaned(spark, root).final)
+    return feat.interevent_gaps(load_cleaned(spark, root, materialize=True).final)
 
 
 def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
-    return feat.customer_rfm(load_cleaned(spark, root).final, LENIENT)
+    return feat.customer_rfm(load_cleaned(spark, root, materialize=True).final, LENIENT)
 
 
 def spend_threshold(spark: SparkSession, root: str) -> DataFrame:
-    return flags.spend_threshold(feat.customer_rfm(load_cleaned(spark, root).final, LENIENT), LENIENT)
+    return flags.spend_threshold(feat.customer_rfm(load_cleaned(spark, root, materialize=True).final, LENIENT), LENIENT)
 
 
 def customer_flags(spark: SparkSession, root: str) -> DataFrame:
-    return flags.customer_flags(feat.customer_rfm(load_cleaned(spark, root).final, LENIENT), LENIENT)
+    return flags.customer_flags(feat.customer_rfm(load_cleaned(spark, root, materialize=True).final, LENIENT), LENIENT)
 
 
 def customer_features(spark: SparkSession, root: str) -> DataFrame:
     """The 22-column feature table built in memory from the cleaned tables."""
-    c = load_cleaned(spark, root)
+    c = load_cleaned(spark, root, materialize=True)
     return build_features(c.customers, c.final, LENIENT)[0]
 
 
 # ------------------------------------------------------------------- reports
 
 def customer_audit(spark: SparkSession, root: str) -> DataFrame:
-    c = load_cleaned(spark, root)
+    c = load_cleaned(spark, root, materialize=True)
     return quality.customer_audit(c.raw_customers, c.customers)
 
 
@@ -136,7 +136,7 @@ def quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ analytics
 
 def _rfm(spark: SparkSession, root: str) -> DataFrame:
-    return feat.customer_rfm(load_cleaned(spark, root).final, LENIENT)
+    return feat.customer_rfm(load_cleaned(spark, root, materialize=True).final, LENIENT)
 
 
 def rfm_quintile_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -152,20 +152,20 @@ def interpurchase_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def amount_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.amount_outliers(load_cleaned(spark, root).final)
+    return analytics.amount_outliers(load_cleaned(spark, root, materialize=True).final)
 
 
 def currency_country_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    c = load_cleaned(spark, root)
+    c = load_cleaned(spark, root, materialize=True)
     return analytics.currency_country_mismatch(c.final, c.customers)
 
 
 def category_affinity_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return affinity.category_affinity_pairs(load_cleaned(spark, root).final.persist())
+    return affinity.category_affinity_pairs(load_cleaned(spark, root, materialize=True).final.persist())
 
 
 def monthly_spend_rollup(spark: SparkSession, root: str) -> DataFrame:
-    c = load_cleaned(spark, root)
+    c = load_cleaned(spark, root, materialize=True)
     return analytics.monthly_spend_rollup(c.final, c.customers)
 
 
@@ -174,20 +174,20 @@ def quarterly_spend_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_customers_per_country(spark: SparkSession, root: str) -> DataFrame:
-    c = load_cleaned(spark, root)
+    c = load_cleaned(spark, root, materialize=True)
     return analytics.top_customers_per_country(feat.customer_rfm(c.final, LENIENT), c.customers)
 
 
 def running_spend(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.running_spend(load_cleaned(spark, root).final)
+    return analytics.running_spend(load_cleaned(spark, root, materialize=True).final)
 
 
 def rolling_30d_spend(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.rolling_spend(load_cleaned(spark, root).final, hours=720)
+    return analytics.rolling_spend(load_cleaned(spark, root, materialize=True).final, hours=720)
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.cohort_retention(load_cleaned(spark, root).final)
+    return analytics.cohort_retention(load_cleaned(spark, root, materialize=True).final)
 
 
 def daily_active_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -230,7 +230,7 @@ def customer_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dated_fx_conversion(spark: SparkSession, root: str) -> DataFrame:
-    return fx.dated_fx_conversion(load_cleaned(spark, root).final, read_fx_rates(spark, root))
+    return fx.dated_fx_conversion(load_cleaned(spark, root, materialize=True).final, read_fx_rates(spark, root))
 
 
 def fx_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -266,7 +266,7 @@ def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inactive_customers(spark: SparkSession, root: str) -> DataFrame:
-    c = load_cleaned(spark, root)
+    c = load_cleaned(spark, root, materialize=True)
     return audits.inactive_customers(c.customers, c.final, c.raw_txn)
 
 
@@ -278,7 +278,7 @@ def latest_wins_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def features_as_of_dates(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.features_as_of_dates(load_cleaned(spark, root).final)
+    return analytics.features_as_of_dates(load_cleaned(spark, root, materialize=True).final)
 
 
 def churn_transitions(spark: SparkSession, root: str) -> DataFrame:
@@ -291,7 +291,7 @@ def refunds_by_customer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def signup_to_first_purchase(spark: SparkSession, root: str) -> DataFrame:
-    c = load_cleaned(spark, root)
+    c = load_cleaned(spark, root, materialize=True)
     return analytics.signup_to_first_purchase(c.final, c.customers)
 
 
