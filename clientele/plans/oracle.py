@@ -11,7 +11,7 @@ from __future__ import annotations
 # Cleaned customers, cleaned transactions, inferred currencies and final
 # transactions, shared by all statements below.
 CLEANED_CTES = r"""
-WITH
+WITH RECURSIVE
 cust_norm AS (
   SELECT customer_id, upper(country) AS country,
          CASE WHEN regexp_full_match(signup_date, '\d{4}-\d{1,2}-\d{1,2}')
@@ -176,6 +176,327 @@ SELECT 'txn_log', 'timestamp',
        count(*) FILTER (WHERE ts_text IS NOT NULL AND "timestamp" IS NULL) > 0
 FROM txn_norm"""
 
+# Customers' countries joined to final rows, cents of euro amounts.
+FINAL_WITH_COUNTRY = "(SELECT f.*, c.country, CAST(round(f.amount_in_eur * 100) AS BIGINT) AS c_eur FROM final f JOIN clean_c c ON f.customer_id = c.customer_id)"
+
+CUSTOMER_PROFILE_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS total_customers, list_sort(list_distinct(list(country))) AS countries,
+       min(signup_date) AS signup_min, max(signup_date) AS signup_max,
+       CAST(count(*) FILTER (WHERE email IS NULL) AS BIGINT) AS null_emails,
+       CAST(count(*) - count(DISTINCT email) - (CASE WHEN count(*) > count(email) THEN 1 ELSE 0 END) AS BIGINT)
+         AS duplicate_emails
+FROM clean_c"""
+TRANSACTION_PROFILE_SQL = """
+SELECT 'before_inference' AS stage, CAST(count(*) AS BIGINT) AS total_transactions,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_customers,
+       list_sort(list_distinct(list(currency))) AS currencies, list_sort(list_distinct(list(category))) AS categories,
+       min("timestamp") AS timestamp_min, max("timestamp") AS timestamp_max,
+       CAST(count(*) FILTER (WHERE currency = 'NA') AS BIGINT) AS na_currency_count,
+       CAST(count(*) FILTER (WHERE category = 'NA') AS BIGINT) AS na_category_count
+FROM clean_t
+UNION ALL
+SELECT 'after_inference', CAST(count(*) AS BIGINT), CAST(count(DISTINCT customer_id) AS BIGINT),
+       list_sort(list_distinct(list(currency))), list_sort(list_distinct(list(category))),
+       min("timestamp"), max("timestamp"),
+       CAST(count(*) FILTER (WHERE currency = 'NA') AS BIGINT), CAST(count(*) FILTER (WHERE category = 'NA') AS BIGINT)
+FROM inferred"""
+FEATURE_SUMMARY_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS total_customers,
+       CAST(count(*) FILTER (WHERE f.is_high_value) AS BIGINT) AS high_value_customers,
+       CAST(count(*) FILTER (WHERE f.is_churning) AS BIGINT) AS churning_customers,
+       CAST(count(*) FILTER (WHERE f.is_churning_2) AS BIGINT) AS churning_customers_z,
+       CAST(count(*) FILTER (WHERE f.has_single_transaction) AS BIGINT) AS single_transaction_customers,
+       round(min(total_spend) * 100) / 100 AS spend_min, round(max(total_spend) * 100) / 100 AS spend_max,
+       round(avg(total_spend) * 100) / 100 AS spend_mean, round(median(total_spend) * 100) / 100 AS spend_median,
+       min(transaction_count) AS count_min, max(transaction_count) AS count_max,
+       round(avg(transaction_count) * 100) / 100 AS count_mean,
+       CAST(median(transaction_count) AS DOUBLE) AS count_median,
+       round(avg(days_since_last_transaction) * 10) / 10 AS avg_days_since_last
+FROM rfm_full r JOIN flags f ON r.customer_id = f.customer_id"""
+RFM_QUINTILE_SCORES_SQL = """
+SELECT customer_id,
+       CAST(CASE WHEN days_since_last_transaction IS NOT NULL THEN 1 + floor(5 * (
+         SELECT count(*) FROM rfm b WHERE b.days_since_last_transaction > a.days_since_last_transaction)
+         / (SELECT count(days_since_last_transaction) FROM rfm)) END AS INTEGER) AS r_score,
+       CAST(1 + floor(5 * (SELECT count(*) FROM rfm b WHERE b.transaction_count < a.transaction_count)
+         / (SELECT count(*) FROM rfm)) AS INTEGER) AS f_score,
+       CAST(1 + floor(5 * (SELECT count(*) FROM rfm b WHERE b.total_spend < a.total_spend)
+         / (SELECT count(*) FROM rfm)) AS INTEGER) AS m_score
+FROM rfm a"""
+RFM_QUINTILE_SCORES_SQL = "SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_cell FROM (" + RFM_QUINTILE_SCORES_SQL + ")"
+SPEND_CONCENTRATION_SQL = """
+, ranked AS (SELECT total_spend, row_number() OVER (ORDER BY total_spend DESC) AS pos FROM rfm),
+pcts AS (SELECT p, CAST(ceil((SELECT count(*) FROM rfm) * p / 100.0) AS BIGINT) AS k
+         FROM (VALUES (1), (5), (10), (20), (50)) t(p))
+SELECT CAST(p AS INTEGER) AS top_pct, k AS customers,
+       (SELECT sum(total_spend) FROM ranked WHERE pos <= k) / nullif((SELECT sum(total_spend) FROM rfm), 0)
+         AS spend_share
+FROM pcts"""
+INTERPURCHASE_HISTOGRAM_SQL = """
+SELECT CAST(gap_days AS BIGINT) AS gap_days, CAST(count(*) AS BIGINT) AS gaps,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
+FROM gaps WHERE gap_days IS NOT NULL GROUP BY gap_days"""
+AMOUNT_OUTLIERS_SQL = """
+SELECT transaction_id, customer_id, amount_in_eur, z_score FROM (
+  SELECT f.transaction_id, f.customer_id, f.amount_in_eur, (f.amount_in_eur - s.m) / s.s AS z_score
+  FROM final f JOIN (SELECT customer_id, avg(amount_in_eur) AS m, stddev_samp(amount_in_eur) AS s,
+                            count(amount_in_eur) AS n
+                     FROM final GROUP BY customer_id) s ON f.customer_id = s.customer_id
+  WHERE s.n >= 3 AND s.s > 0 AND f.amount_in_eur IS NOT NULL)
+WHERE abs(z_score) > 3"""
+CURRENCY_COUNTRY_MISMATCH_SQL = f"""
+SELECT country, currency, CAST(count(*) AS BIGINT) AS transactions,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customers, coalesce(sum(c_eur), 0) / 100.0 AS spend_eur
+FROM {FINAL_WITH_COUNTRY} x
+WHERE currency IS DISTINCT FROM (CASE country WHEN 'DK' THEN 'DKK' WHEN 'SE' THEN 'SEK'
+                                              WHEN 'NO' THEN 'NOK' WHEN 'FI' THEN 'EUR' END)
+GROUP BY country, currency"""
+CATEGORY_AFFINITY_PAIRS_SQL = """
+, holds AS (SELECT DISTINCT customer_id, category FROM final),
+n AS (SELECT count(DISTINCT customer_id) AS n FROM final),
+sup AS (SELECT category, count(*) AS holders FROM holds GROUP BY category
+        HAVING count(*) >= 0.01 * (SELECT n FROM n)),
+kept AS (SELECT h.* FROM holds h JOIN sup USING (category))
+SELECT a.category AS category_a, b.category AS category_b, CAST(count(*) AS BIGINT) AS customers_both,
+       CAST(any_value(sa.holders) AS BIGINT) AS customers_a, CAST(any_value(sb.holders) AS BIGINT) AS customers_b,
+       count(*) * (SELECT n FROM n) / (any_value(sa.holders) * any_value(sb.holders)) AS lift
+FROM kept a JOIN kept b ON a.customer_id = b.customer_id AND a.category < b.category
+JOIN sup sa ON sa.category = a.category JOIN sup sb ON sb.category = b.category
+GROUP BY a.category, b.category"""
+MONTHLY_SPEND_ROLLUP_SQL = f"""
+SELECT CASE WHEN grouping(country, month) = 0 THEN 'country_month'
+            WHEN grouping(country, month) = 1 THEN 'country' ELSE 'all' END AS level,
+       country, month, CAST(count(*) AS BIGINT) AS transactions,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customers, coalesce(sum(c_eur), 0) / 100.0 AS spend_eur
+FROM (SELECT *, CAST(date_trunc('month', "timestamp") AS DATE) AS month FROM {FINAL_WITH_COUNTRY} x
+      WHERE "timestamp" IS NOT NULL)
+GROUP BY ROLLUP (country, month)"""
+QUARTERLY_SPEND_PIVOT_SQL = """
+SELECT customer_id,
+""" + ",\n".join(
+    f"       coalesce(sum(CAST(round(amount_in_eur * 100) AS BIGINT)) FILTER (WHERE year(\"timestamp\") = {y} "
+    f"AND quarter(\"timestamp\") = {q}), 0) / 100.0 AS spend_{y}q{q}"
+    for y in (2023, 2024) for q in (1, 2, 3, 4)) + """
+FROM final WHERE "timestamp" IS NOT NULL GROUP BY customer_id"""
+TOP_CUSTOMERS_PER_COUNTRY_SQL = """
+SELECT * FROM (
+  SELECT c.country, r.customer_id, r.total_spend,
+         CAST(rank() OVER (PARTITION BY c.country ORDER BY r.total_spend DESC) AS BIGINT) AS rank
+  FROM rfm r JOIN clean_c c ON r.customer_id = c.customer_id) WHERE rank <= 10"""
+RUNNING_SPEND_SQL = """
+SELECT transaction_id, customer_id, "timestamp",
+       CAST(row_number() OVER w AS BIGINT) AS running_count,
+       coalesce(sum(CAST(round(amount_in_eur * 100) AS BIGINT)) OVER w, 0) / 100.0 AS running_spend_eur
+FROM final WHERE "timestamp" IS NOT NULL
+WINDOW w AS (PARTITION BY customer_id ORDER BY "timestamp", transaction_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+ROLLING_30D_SPEND_SQL = """
+, timed AS (SELECT * FROM final WHERE "timestamp" IS NOT NULL)
+SELECT a.transaction_id, a.customer_id, CAST(count(*) AS BIGINT) AS txns_30d,
+       coalesce(sum(CAST(round(b.amount_in_eur * 100) AS BIGINT)), 0) / 100.0 AS spend_30d_eur
+FROM timed a JOIN timed b ON a.customer_id = b.customer_id
+ AND b."timestamp" <= a."timestamp" AND b."timestamp" > a."timestamp" - INTERVAL 720 HOURS
+GROUP BY a.transaction_id, a.customer_id"""
+COHORT_RETENTION_SQL = """
+, act AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', "timestamp") AS DATE) AS month
+          FROM final WHERE "timestamp" IS NOT NULL),
+coh AS (SELECT customer_id, min(month) AS cohort_month FROM act GROUP BY customer_id),
+size AS (SELECT cohort_month, count(*) AS cohort_size FROM coh GROUP BY cohort_month)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS months_since,
+       CAST(any_value(s.cohort_size) AS BIGINT) AS cohort_size, CAST(count(*) AS BIGINT) AS active_customers,
+       count(*) / any_value(s.cohort_size) AS retention
+FROM act a JOIN coh c USING (customer_id) JOIN size s ON s.cohort_month = c.cohort_month
+GROUP BY c.cohort_month, a.month"""
+DAILY_ACTIVE_CUSTOMERS_SQL = """
+SELECT CAST("timestamp" AS DATE) AS day, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
+       CAST(count(*) AS BIGINT) AS transactions,
+       coalesce(sum(CAST(round(amount_in_eur * 100) AS BIGINT)), 0) / 100.0 AS spend_eur
+FROM final WHERE "timestamp" IS NOT NULL GROUP BY 1"""
+ORPHAN_TRANSACTION_LIST_SQL = """
+SELECT i.transaction_id, i.customer_id, i.amount, i.currency,
+       i.customer_id IN (SELECT customer_id FROM customer_master WHERE customer_id IS NOT NULL) AS known_customer
+FROM inferred i WHERE i.customer_id NOT IN (SELECT customer_id FROM clean_c)"""
+TXN_QUARANTINE_SQL = """
+, flagged AS (
+  SELECT *, transaction_id IS NOT NULL AND customer_id IS NOT NULL AND amount IS NOT NULL AND amount > 0 AS ok
+  FROM txn_log),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at, source_file, line_no) AS pos
+  FROM flagged WHERE ok)
+SELECT source_file, line_no, ingested_at, transaction_id, customer_id,
+       CASE WHEN transaction_id IS NULL THEN 'missing_transaction_id'
+            WHEN customer_id IS NULL THEN 'missing_customer_id'
+            WHEN amount IS NULL THEN 'missing_amount' ELSE 'non_positive_amount' END AS reason
+FROM flagged WHERE NOT ok
+UNION ALL
+SELECT source_file, line_no, ingested_at, transaction_id, customer_id,
+       CASE WHEN pos > 1 THEN 'duplicate' ELSE 'orphan' END
+FROM ranked WHERE pos > 1 OR customer_id NOT IN (SELECT customer_id FROM clean_c)"""
+CUSTOMER_QUARANTINE_SQL = """
+, flagged AS (SELECT *, customer_id IS NOT NULL AND upper(country) IN ('DK', 'FI', 'NO', 'SE') AS ok
+              FROM customer_master),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY source_file, line_no) AS pos
+           FROM flagged WHERE ok)
+SELECT source_file, line_no, customer_id, country,
+       CASE WHEN customer_id IS NULL THEN 'missing_customer_id' ELSE 'invalid_country' END AS reason
+FROM flagged WHERE NOT coalesce(ok, false)
+UNION ALL
+SELECT source_file, line_no, customer_id, country, 'duplicate' FROM ranked WHERE pos > 1"""
+DATED_FX_CONVERSION_SQL = """
+, eff AS (SELECT currency, rate_date, rate_to_eur FROM (
+            SELECT *, row_number() OVER (PARTITION BY currency, rate_date ORDER BY published_at DESC) AS pos
+            FROM fx_rates WHERE rate_to_eur IS NOT NULL) WHERE pos = 1),
+pick AS (
+  SELECT f.transaction_id, f.currency, f.amount,
+         (SELECT max(e.rate_date) FROM eff e WHERE e.currency = f.currency
+            AND e.rate_date <= CAST(f."timestamp" AS DATE)) AS rate_date
+  FROM final f)
+SELECT p.transaction_id, p.currency, p.rate_date, e.rate_to_eur,
+       round(p.amount * e.rate_to_eur * 100) / 100 AS amount_in_eur_dated
+FROM pick p LEFT JOIN eff e ON e.currency = p.currency AND e.rate_date = p.rate_date"""
+EVENTS_CTE = r"""
+, ev AS (
+  SELECT DISTINCT ON (change_id) change_id, customer_id, op, upper(country) AS country,
+         CASE WHEN regexp_full_match(signup_date, '\d{4}-\d{1,2}-\d{1,2}')
+              THEN CAST(try_strptime(signup_date, '%Y-%m-%d') AS DATE) END AS signup_date,
+         lower(email) AS email, changed_at
+  FROM customer_updates WHERE customer_id IS NOT NULL),
+events AS (SELECT * FROM ev WHERE op = 'delete' OR (op = 'upsert' AND country IN ('DK', 'FI', 'NO', 'SE'))),
+numbered AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY changed_at, change_id) AS INTEGER) AS version,
+         lead(changed_at) OVER (PARTITION BY customer_id ORDER BY changed_at, change_id) AS valid_to
+  FROM events),
+hist AS (
+  SELECT c.customer_id, 0 AS version, c.country, c.signup_date, c.email, CAST(NULL AS TIMESTAMP) AS valid_from,
+         (SELECT min(changed_at) FROM events e WHERE e.customer_id = c.customer_id) AS valid_to
+  FROM clean_c c
+  UNION ALL
+  SELECT customer_id, version, country, signup_date, email, changed_at, valid_to FROM numbered WHERE op = 'upsert')
+"""
+CUSTOMER_SCD2_HISTORY_SQL = EVENTS_CTE + """
+SELECT customer_id, CAST(version AS INTEGER) AS version, country, signup_date, email, valid_from, valid_to,
+       valid_to IS NULL AS is_current FROM hist"""
+CUSTOMER_STATE_AS_OF_SQL = EVENTS_CTE + """
+SELECT customer_id, country, signup_date, email, CAST(version AS INTEGER) AS version FROM hist
+WHERE (valid_from IS NULL OR valid_from <= TIMESTAMP '2024-01-01 00:00:00')
+  AND (valid_to IS NULL OR valid_to > TIMESTAMP '2024-01-01 00:00:00')"""
+CUSTOMER_UPSERT_MERGE_SQL = EVENTS_CTE + """
+, latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
+                                                          ORDER BY changed_at DESC, change_id DESC) AS pos
+                            FROM events) WHERE pos = 1)
+SELECT coalesce(l.customer_id, c.customer_id) AS customer_id,
+       CASE WHEN l.customer_id IS NULL THEN c.country ELSE l.country END AS country,
+       CASE WHEN l.customer_id IS NULL THEN c.signup_date ELSE l.signup_date END AS signup_date,
+       CASE WHEN l.customer_id IS NULL THEN c.email ELSE l.email END AS email,
+       l.change_id AS last_change_id
+FROM clean_c c FULL JOIN latest l ON c.customer_id = l.customer_id
+WHERE l.customer_id IS NULL OR l.op = 'upsert'"""
+SHARED_EMAIL_GROUPS_SQL = """
+SELECT email, CAST(count(*) AS BIGINT) AS customers, list_sort(list(customer_id)) AS customer_ids
+FROM clean_c WHERE email IS NOT NULL GROUP BY email HAVING count(*) >= 2"""
+CONFLICTING_TRANSACTION_COPIES_SQL = """
+SELECT transaction_id, CAST(count(*) AS BIGINT) AS copies,
+       CAST(count(DISTINCT (customer_id, amount, currency, "timestamp", category)) AS BIGINT) AS versions,
+       arg_min(source_file, (ingested_at, source_file, line_no)) AS first_file,
+       arg_max(source_file, (ingested_at, source_file, line_no)) AS last_file
+FROM txn_log WHERE transaction_id IS NOT NULL GROUP BY transaction_id
+HAVING count(DISTINCT (customer_id, amount, currency, "timestamp", category)) >= 2"""
+LATE_ARRIVAL_PROFILE_SQL = """
+SELECT CAST(date_sub('day', "timestamp", ingested_at) AS BIGINT) AS days_late, CAST(count(*) AS BIGINT) AS rows
+FROM txn_norm WHERE "timestamp" IS NOT NULL GROUP BY 1"""
+INACTIVE_CUSTOMERS_SQL = """
+SELECT c.customer_id, c.country, c.signup_date,
+       CAST((SELECT count(*) FROM txn_log t WHERE t.customer_id = c.customer_id) AS BIGINT) AS raw_transactions
+FROM clean_c c WHERE c.customer_id NOT IN (SELECT customer_id FROM final)"""
+LATEST_WINS_TRANSACTIONS_SQL = """
+, last_t AS (
+  SELECT transaction_id, customer_id, amount, currency, "timestamp", category FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at DESC, source_file DESC,
+                                                                   line_no DESC) AS rn
+    FROM txn_norm
+    WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL AND amount IS NOT NULL AND amount > 0)
+  WHERE rn = 1),
+last_i AS (
+  SELECT t.transaction_id, t.customer_id, t.amount,
+         CASE WHEN t.currency = 'NA'
+              THEN coalesce(CASE c.country WHEN 'DK' THEN 'DKK' WHEN 'SE' THEN 'SEK'
+                                           WHEN 'NO' THEN 'NOK' WHEN 'FI' THEN 'EUR' END, 'NA')
+              ELSE t.currency END AS currency, t."timestamp", t.category
+  FROM last_t t JOIN clean_c c ON t.customer_id = c.customer_id)
+SELECT *, round(amount * CASE currency WHEN 'EUR' THEN 1.0::DOUBLE WHEN 'DKK' THEN 0.134::DOUBLE
+                                       WHEN 'SEK' THEN 0.094::DOUBLE WHEN 'NOK' THEN 0.087::DOUBLE END * 100) / 100
+         AS amount_in_eur
+FROM last_i"""
+FEATURES_AS_OF_DATES_CTE = """
+, cut AS (SELECT * FROM (VALUES (DATE '2023-06-30'), (DATE '2023-12-31'), (DATE '2024-06-30'),
+                                (DATE '2024-12-31')) t(cutoff)),
+pit AS (
+  SELECT cut.cutoff, f.customer_id,
+         coalesce(sum(CAST(round(f.amount_in_eur * 100) AS BIGINT)), 0) / 100.0 AS total_spend,
+         CAST(count(*) AS BIGINT) AS transaction_count,
+         CAST(date_diff('day', CAST(max(f."timestamp") AS DATE), cut.cutoff) AS BIGINT) AS days_since_last_transaction
+  FROM final f JOIN cut ON f."timestamp" < cut.cutoff + INTERVAL 1 DAY
+  GROUP BY cut.cutoff, f.customer_id)
+"""
+FEATURES_AS_OF_DATES_SQL = FEATURES_AS_OF_DATES_CTE + """
+SELECT *, days_since_last_transaction >= 50 AS is_churning FROM pit"""
+CHURN_TRANSITIONS_SQL = FEATURES_AS_OF_DATES_CTE + """
+, pairs AS (SELECT cutoff AS from_cutoff, lead(cutoff) OVER (ORDER BY cutoff) AS to_cutoff FROM cut),
+ids AS (SELECT DISTINCT customer_id FROM pit),
+st AS (
+  SELECT p.from_cutoff, p.to_cutoff, i.customer_id,
+         coalesce((SELECT CASE WHEN a.days_since_last_transaction >= 50 THEN 'churning' ELSE 'active' END
+                   FROM pit a WHERE a.customer_id = i.customer_id AND a.cutoff = p.from_cutoff), 'absent') AS from_state,
+         coalesce((SELECT CASE WHEN a.days_since_last_transaction >= 50 THEN 'churning' ELSE 'active' END
+                   FROM pit a WHERE a.customer_id = i.customer_id AND a.cutoff = p.to_cutoff), 'absent') AS to_state
+  FROM pairs p CROSS JOIN ids i WHERE p.to_cutoff IS NOT NULL)
+SELECT from_cutoff, to_cutoff, from_state, to_state, CAST(count(*) AS BIGINT) AS customers
+FROM st WHERE NOT (from_state = 'absent' AND to_state = 'absent')
+GROUP BY ALL"""
+REFUNDS_BY_CUSTOMER_SQL = """
+, r AS (SELECT * FROM (
+          SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at, source_file, line_no) AS pos
+          FROM txn_log WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL AND amount < 0) WHERE pos = 1)
+SELECT customer_id, CASE WHEN currency IS NULL OR currency = '' THEN 'NA' ELSE upper(currency) END AS currency,
+       CAST(count(*) AS BIGINT) AS refunds, round(sum(-amount) * 100) / 100 AS refund_amount,
+       customer_id IN (SELECT customer_id FROM clean_c) AS valid_customer
+FROM r GROUP BY 1, 2"""
+FX_RATE_GAPS_SQL = """
+, span AS (SELECT currency, min(rate_date) AS s, max(rate_date) AS e FROM fx_rates GROUP BY currency),
+days AS (SELECT currency, CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+ok AS (SELECT DISTINCT currency, rate_date FROM fx_rates WHERE rate_to_eur IS NOT NULL)
+SELECT d.currency, d.day,
+       CAST(date_diff('day', (SELECT max(o.rate_date) FROM ok o WHERE o.currency = d.currency AND o.rate_date < d.day),
+                      d.day) AS INTEGER) AS days_since_rate
+FROM days d WHERE isodow(d.day) <= 5
+  AND NOT EXISTS (SELECT 1 FROM ok o WHERE o.currency = d.currency AND o.rate_date = d.day)"""
+SIGNUP_TO_FIRST_PURCHASE_SQL = """
+SELECT c.customer_id, c.signup_date, min(f."timestamp") AS first_purchase,
+       CAST(date_diff('day', c.signup_date, CAST(min(f."timestamp") AS DATE)) AS BIGINT) AS days_to_first
+FROM clean_c c JOIN final f ON f.customer_id = c.customer_id
+WHERE c.signup_date IS NOT NULL AND f."timestamp" IS NOT NULL GROUP BY c.customer_id, c.signup_date"""
+AT_RISK_HIGH_VALUE_SQL = """
+SELECT r.customer_id, c.email, c.country, r.total_spend, r.days_since_last_transaction, f.is_churning_2 AS churn_z
+FROM rfm_full r JOIN flags f ON r.customer_id = f.customer_id LEFT JOIN clean_c c ON c.customer_id = r.customer_id
+WHERE f.is_high_value AND f.is_churning"""
+CATEGORY_TREND_YOY_SQL = """
+SELECT category, s23 AS spend_2023, s24 AS spend_2024, CASE WHEN s23 <> 0 THEN s24 / s23 - 1 END AS growth FROM (
+  SELECT category,
+         coalesce(sum(CAST(round(amount_in_eur * 100) AS BIGINT)) FILTER (WHERE year("timestamp") = 2023), 0) / 100.0 AS s23,
+         coalesce(sum(CAST(round(amount_in_eur * 100) AS BIGINT)) FILTER (WHERE year("timestamp") = 2024), 0) / 100.0 AS s24
+  FROM final WHERE year("timestamp") IN (2023, 2024) GROUP BY category)"""
+DAILY_DISTINCT_EXACT_SQL = DAILY_ACTIVE_CUSTOMERS_SQL
+IDENTITY_CLUSTERS_SQL = """
+, links AS (
+  SELECT DISTINCT customer_id, lower(trim(email)) AS email FROM (
+    SELECT customer_id, email FROM clean_c
+    UNION ALL SELECT customer_id, email FROM customer_updates WHERE op = 'upsert' AND customer_id IS NOT NULL)
+  WHERE email IS NOT NULL AND trim(email) <> ''),
+edges AS (SELECT DISTINCT a.customer_id AS x, b.customer_id AS y FROM links a JOIN links b ON a.email = b.email),
+reach AS (SELECT x, y FROM edges UNION SELECT r.x, e.y FROM reach r JOIN edges e ON r.y = e.x),
+comp AS (SELECT x AS customer_id, min(y) AS cluster_id, count(DISTINCT y) AS cluster_size FROM reach GROUP BY x)
+SELECT customer_id, cluster_id, CAST(cluster_size AS BIGINT) AS cluster_size FROM comp WHERE cluster_size >= 2"""
+
 # Query name -> statement over the shared CTEs.
 STATEMENTS = {
     "clean_customers": CLEAN_CUSTOMERS_SQL,
@@ -198,11 +519,47 @@ STATEMENTS = {
     "orphan_audit": ORPHAN_AUDIT_SQL,
     "amount_stats": AMOUNT_STATS_SQL,
     "strict_parse_check": STRICT_PARSE_CHECK_SQL,
+    "customer_profile": CUSTOMER_PROFILE_SQL,
+    "transaction_profile": TRANSACTION_PROFILE_SQL,
+    "feature_summary": FEATURE_SUMMARY_SQL,
+    "spend_concentration": SPEND_CONCENTRATION_SQL,
+    "rfm_quintile_scores": RFM_QUINTILE_SCORES_SQL,
+    "interpurchase_histogram": INTERPURCHASE_HISTOGRAM_SQL,
+    "amount_outliers": AMOUNT_OUTLIERS_SQL,
+    "currency_country_mismatch": CURRENCY_COUNTRY_MISMATCH_SQL,
+    "category_affinity_pairs": CATEGORY_AFFINITY_PAIRS_SQL,
+    "monthly_spend_rollup": MONTHLY_SPEND_ROLLUP_SQL,
+    "quarterly_spend_pivot": QUARTERLY_SPEND_PIVOT_SQL,
+    "top_customers_per_country": TOP_CUSTOMERS_PER_COUNTRY_SQL,
+    "running_spend": RUNNING_SPEND_SQL,
+    "rolling_30d_spend": ROLLING_30D_SPEND_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
+    "daily_active_customers": DAILY_ACTIVE_CUSTOMERS_SQL,
+    "orphan_transaction_list": ORPHAN_TRANSACTION_LIST_SQL,
+    "txn_quarantine": TXN_QUARANTINE_SQL,
+    "customer_quarantine": CUSTOMER_QUARANTINE_SQL,
+    "dated_fx_conversion": DATED_FX_CONVERSION_SQL,
+    "customer_scd2_history": CUSTOMER_SCD2_HISTORY_SQL,
+    "customer_state_as_of": CUSTOMER_STATE_AS_OF_SQL,
+    "customer_upsert_merge": CUSTOMER_UPSERT_MERGE_SQL,
+    "shared_email_groups": SHARED_EMAIL_GROUPS_SQL,
+    "conflicting_transaction_copies": CONFLICTING_TRANSACTION_COPIES_SQL,
+    "late_arrival_profile": LATE_ARRIVAL_PROFILE_SQL,
+    "inactive_customers": INACTIVE_CUSTOMERS_SQL,
+    "latest_wins_transactions": LATEST_WINS_TRANSACTIONS_SQL,
+    "features_as_of_dates": FEATURES_AS_OF_DATES_SQL,
+    "churn_transitions": CHURN_TRANSITIONS_SQL,
+    "refunds_by_customer": REFUNDS_BY_CUSTOMER_SQL,
+    "fx_rate_gaps": FX_RATE_GAPS_SQL,
+    "signup_to_first_purchase": SIGNUP_TO_FIRST_PURCHASE_SQL,
+    "at_risk_high_value": AT_RISK_HIGH_VALUE_SQL,
+    "category_trend_yoy": CATEGORY_TREND_YOY_SQL,
+    "identity_clusters": IDENTITY_CLUSTERS_SQL,
 }
 
 
 def statement(name: str) -> str:
-    """The complete statement for one analysis."""
+    """The complete statement for one analysis (a leading comma extends the shared CTEs)."""
     return CLEANED_CTES + STATEMENTS[name]
 
 
