@@ -15,7 +15,12 @@ from clientele.operators import affinity, analytics, audits, currency, fx, histo
 from clientele.operators import features as feat
 from clientele.operators import flags
 from clientele.operators.cleaning import clean_transactions as clean_txn_op
+from clientele.plans import etl, incremental
+from clientele.plans import feature_job as feature_job_plan
 from clientele.plans.feature_job import build_features
+from clientele.runtime import scratch_path
+from clientele.schemas import FEATURES
+from clientele.sources.sinks import read_table_output
 from clientele.plans.inputs import load_cleaned
 from clientele.settings import LENIENT
 from clientele.sources import read_customer_master, read_customer_updates, read_fx_rates, read_txn_log
@@ -301,3 +306,63 @@ def at_risk_high_value(spark: SparkSession, root: str) -> DataFrame:
 
 def category_trend_yoy(spark: SparkSession, root: str) -> DataFrame:
     return analytics.category_trend_yoy(load_cleaned(spark, root).final)
+
+
+# ------------------------------------------------------------------- jobs
+
+def etl_job(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the cleaning job (lenient parsing) into a fresh folder and reads back its transactions."""
+    out = scratch_path(spark, "etl-job")
+    etl.run_etl(read_customer_master(spark, root), read_txn_log(spark, root), out, LENIENT)
+    return etl.reload_cleaned(spark, out)[1]
+
+
+def feature_job(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the cleaning job, reloads its written tables and runs the feature job on them."""
+    out = scratch_path(spark, "feature-job")
+    etl.run_etl(read_customer_master(spark, root), read_txn_log(spark, root), out, LENIENT)
+    customers, txn = etl.reload_cleaned(spark, out)
+    feature_job_plan.run_feature_job(customers, txn, out, LENIENT)
+    return read_table_output(spark, out, feature_job_plan.FEATURES_OUT, FEATURES)
+
+
+def full_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaning and feature jobs in one application, tables handed over in memory."""
+    out = scratch_path(spark, "full-job")
+    feature_job_plan.run_full_job(read_customer_master(spark, root), read_txn_log(spark, root), out, LENIENT)
+    return read_table_output(spark, out, feature_job_plan.FEATURES_OUT, FEATURES)
+
+
+def cleaned_reload_features(spark: SparkSession, root: str) -> DataFrame:
+    """Features computed from the cleaned tables written as CSV and read back with their types."""
+    out = scratch_path(spark, "reload")
+    etl.run_etl(read_customer_master(spark, root), read_txn_log(spark, root), out, LENIENT)
+    customers, txn = etl.reload_cleaned(spark, out)
+    return build_features(customers, txn, LENIENT)[0]
+
+
+def etl_rerun_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """A cleaning run stopped after writing but before committing, then run again."""
+    out = scratch_path(spark, "rerun")
+    raw_c, raw_t = read_customer_master(spark, root), read_txn_log(spark, root)
+    etl.run_etl(raw_c, raw_t, out, LENIENT, commit=False)
+    etl.run_etl(raw_c, raw_t, out, LENIENT)
+    return etl.reload_cleaned(spark, out)[1]
+
+
+def incremental_txn_load(spark: SparkSession, root: str, batch_days: int = 30) -> DataFrame:
+    """Transactions loaded in arrival batches and merged, first accepted copy kept."""
+    c = load_cleaned(spark, root, materialize=True)
+    return incremental.incremental_load(c.raw_txn, c.customers, scratch_path(spark, "incremental"), batch_days)
+
+
+def incremental_load_restart(spark: SparkSession, root: str, batch_days: int = 30) -> DataFrame:
+    """An incremental load stopped inside a batch (written, not committed) and resumed."""
+    c = load_cleaned(spark, root, materialize=True)
+    target = scratch_path(spark, "incremental-restart")
+    batches = incremental.pending_batches(c.raw_txn, batch_days)
+    half = len(batches) // 2
+    incremental.incremental_load(c.raw_txn, c.customers, target, batch_days, batches=batches[:half])
+    if half < len(batches):
+        incremental.process_batch(c.raw_txn, c.customers, target, batches[half], batch_days, commit=False)
+    return incremental.incremental_load(c.raw_txn, c.customers, target, batch_days)

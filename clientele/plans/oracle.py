@@ -510,6 +510,10 @@ STATEMENTS = {
     "customer_flags": CUSTOMER_FLAGS_SQL,
     "feature_job": CUSTOMER_FEATURES_SQL,
     "full_job": CUSTOMER_FEATURES_SQL,
+    "cleaned_reload_features": CUSTOMER_FEATURES_SQL,
+    "etl_rerun_after_stop": FINAL_TRANSACTIONS_SQL,
+    "incremental_txn_load": FINAL_TRANSACTIONS_SQL,
+    "incremental_load_restart": FINAL_TRANSACTIONS_SQL,
     "customer_audit": CUSTOMER_AUDIT_SQL,
     "transaction_audit": TRANSACTION_AUDIT_SQL,
     "country_distribution": COUNTRY_DISTRIBUTION_SQL,
