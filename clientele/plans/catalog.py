@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clientele.operators import affinity, analytics, audits, currency, fx, history, identity, quality, sampling
 from clientele.operators import features as feat
-from clientele.operators import flags
+from clientele.operators import flags, models
 from clientele.operators.cleaning import clean_transactions as clean_txn_op
 from clientele.plans import etl, incremental
 from clientele.plans import feature_job as feature_job_plan
@@ -366,3 +366,21 @@ def incremental_load_restart(spark: SparkSession, root: str, batch_days: int = 3
     if half < len(batches):
         incremental.process_batch(c.raw_txn, c.customers, target, batches[half], batch_days, commit=False)
     return incremental.incremental_load(c.raw_txn, c.customers, target, batch_days)
+
+
+# ------------------------------------------------------------------- models
+
+def kmeans_rfm_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.kmeans_segments(_rfm(spark, root).persist())
+
+
+def churn_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.churn_propensity(load_cleaned(spark, root, materialize=True).final)
+
+
+def clv_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.clv_forecast(load_cleaned(spark, root, materialize=True).final)
+
+
+def transaction_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    return models.transaction_anomaly_scores(load_cleaned(spark, root, materialize=True).final)
