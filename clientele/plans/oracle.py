@@ -497,6 +497,25 @@ reach AS (SELECT x, y FROM edges UNION SELECT r.x, e.y FROM reach r JOIN edges e
 comp AS (SELECT x AS customer_id, min(y) AS cluster_id, count(DISTINCT y) AS cluster_size FROM reach GROUP BY x)
 SELECT customer_id, cluster_id, CAST(cluster_size AS BIGINT) AS cluster_size FROM comp WHERE cluster_size >= 2"""
 
+STREAM_RUNNING_RFM_SQL = """
+SELECT customer_id, CAST(count(*) AS BIGINT) AS transaction_count,
+       coalesce(sum(CAST(round(amount_in_eur * 100) AS BIGINT)), 0) / 100.0 AS total_spend,
+       min("timestamp") AS first_transaction_date, max("timestamp") AS last_transaction_date
+FROM final GROUP BY customer_id"""
+STREAM_DAILY_COUNTRY_SPEND_SQL = f"""
+SELECT date_trunc('day', "timestamp") AS window_start, country, CAST(count(*) AS BIGINT) AS transactions,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customers, coalesce(sum(c_eur), 0) / 100.0 AS spend_eur
+FROM {FINAL_WITH_COUNTRY} x WHERE "timestamp" IS NOT NULL GROUP BY 1, 2"""
+STREAM_SESSIONS_SQL = """
+, t AS (SELECT customer_id, "timestamp", CAST(round(amount_in_eur * 100) AS BIGINT) AS c_eur,
+               lag("timestamp") OVER (PARTITION BY customer_id ORDER BY "timestamp", transaction_id) AS prev
+        FROM final WHERE "timestamp" IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR "timestamp" >= prev + INTERVAL 30 MINUTES THEN 1 ELSE 0 END)
+               OVER (PARTITION BY customer_id ORDER BY "timestamp", prev ROWS UNBOUNDED PRECEDING) AS sid FROM t)
+SELECT customer_id, min("timestamp") AS session_start, max("timestamp") AS session_end,
+       CAST(count(*) AS BIGINT) AS transactions, coalesce(sum(c_eur), 0) / 100.0 AS spend_eur
+FROM s GROUP BY customer_id, sid"""
+
 # Query name -> statement over the shared CTEs.
 STATEMENTS = {
     "clean_customers": CLEAN_CUSTOMERS_SQL,
@@ -559,6 +578,12 @@ STATEMENTS = {
     "at_risk_high_value": AT_RISK_HIGH_VALUE_SQL,
     "category_trend_yoy": CATEGORY_TREND_YOY_SQL,
     "identity_clusters": IDENTITY_CLUSTERS_SQL,
+    "stream_clean_transactions": CLEAN_TRANSACTIONS_SQL,
+    "stream_restart_from_checkpoint": CLEAN_TRANSACTIONS_SQL,
+    "stream_customer_running_rfm": STREAM_RUNNING_RFM_SQL,
+    "stream_daily_country_spend": STREAM_DAILY_COUNTRY_SPEND_SQL,
+    "stream_sessions": STREAM_SESSIONS_SQL,
+    "stream_customer_changes": CUSTOMER_UPSERT_MERGE_SQL,
 }
 
 
