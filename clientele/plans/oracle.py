@@ -74,7 +74,8 @@ pref_cur AS (
 rfm AS (
   SELECT a.customer_id,
          round(coalesce(sum(amount_in_eur), 0) * 100) / 100 AS total_spend,
-         round(avg(amount_in_eur) * 100) / 100 AS avg_transaction_amount,
+         round(sum(CAST(round(amount_in_eur * 100) AS BIGINT)) / count(amount_in_eur)) / 100
+           AS avg_transaction_amount,
          round(stddev_samp(amount_in_eur) * 100) / 100 AS std_transaction_amount,
          min(amount_in_eur) AS min_transaction_amount,
          max(amount_in_eur) AS max_transaction_amount,
