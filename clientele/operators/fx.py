@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientele.functions import round2
+from clientele.functions.money import sum_eur
 
 
 def effective_rates(fx: DataFrame) -> DataFrame:
@@ -36,14 +37,30 @@ def rate_calendar(fx: DataFrame, until: DataFrame) -> DataFrame:
                          F.last("rate_to_eur", ignorenulls=True).over(w).alias("rate_to_eur"))
 
 
-def dated_fx_conversion(final_txn: DataFrame, fx: DataFrame) -> DataFrame:
-    """Final transactions converted with the latest usable rate on or before the transaction date."""
+def with_dated_rate(final_txn: DataFrame, fx: DataFrame) -> DataFrame:
+    """Adds rate_date, rate_to_eur and amount_in_eur_dated: the latest usable rate on or before
+    the transaction date (null without a timestamp, for an unknown currency or before the first rate)."""
     until = final_txn.agg(F.to_date(F.max("timestamp")).alias("_end"))
     calendar = rate_calendar(fx, until)
     rows = final_txn.withColumn("day", F.to_date("timestamp"))
-    joined = rows.join(F.broadcast(calendar), ["currency", "day"], "left")
-    return joined.select("transaction_id", "currency", "rate_date", "rate_to_eur",
-                         round2(F.col("amount") * F.col("rate_to_eur")).alias("amount_in_eur_dated"))
+    joined = rows.join(F.broadcast(calendar), ["currency", "day"], "left").drop("day")
+    return joined.withColumn("amount_in_eur_dated", round2(F.col("amount") * F.col("rate_to_eur")))
+
+
+def dated_fx_conversion(final_txn: DataFrame, fx: DataFrame) -> DataFrame:
+    """Final transactions converted with the latest usable rate on or before the transaction date."""
+    return with_dated_rate(final_txn, fx).select(
+        "transaction_id", "currency", "rate_date", "rate_to_eur", "amount_in_eur_dated")
+
+
+def dated_fx_customer_spend(final_txn: DataFrame, fx: DataFrame) -> DataFrame:
+    """Per customer: euro spend at the fixed rates, at the dated rates, and the difference."""
+    dated = with_dated_rate(final_txn, fx)
+    agg = dated.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        sum_eur(F.col("amount_in_eur")).alias("spend_fixed_eur"),
+        sum_eur(F.col("amount_in_eur_dated")).alias("spend_dated_eur"))
+    return agg.withColumn("difference_eur", round2(F.col("spend_dated_eur") - F.col("spend_fixed_eur")))
 
 
 def fx_rate_gaps(fx: DataFrame) -> DataFrame:

@@ -238,6 +238,11 @@ def dated_fx_conversion(spark: SparkSession, root: str) -> DataFrame:
     return fx.dated_fx_conversion(load_cleaned(spark, root, materialize=True).final, read_fx_rates(spark, root))
 
 
+def dated_fx_customer_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Customer spend at fixed rates next to spend at the rates in force on each transaction date."""
+    return fx.dated_fx_customer_spend(load_cleaned(spark, root, materialize=True).final, read_fx_rates(spark, root))
+
+
 def fx_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
     return fx.fx_rate_gaps(read_fx_rates(spark, root))
 

@@ -517,6 +517,17 @@ SELECT customer_id, min("timestamp") AS session_start, max("timestamp") AS sessi
        CAST(count(*) AS BIGINT) AS transactions, coalesce(sum(c_eur), 0) / 100.0 AS spend_eur
 FROM s GROUP BY customer_id, sid"""
 
+DATED_FX_CUSTOMER_SPEND_SQL = DATED_FX_CONVERSION_SQL.replace(
+    "SELECT p.transaction_id, p.currency, p.rate_date, e.rate_to_eur,", ", dated AS (SELECT p.transaction_id, p.currency, p.rate_date, e.rate_to_eur,", 1
+) + """),
+j AS (SELECT f.customer_id, f.amount_in_eur, d.amount_in_eur_dated FROM final f JOIN dated d USING (transaction_id))
+SELECT customer_id, CAST(count(*) AS BIGINT) AS transactions,
+       coalesce(sum(CAST(round(amount_in_eur * 100) AS BIGINT)), 0) / 100.0 AS spend_fixed_eur,
+       coalesce(sum(CAST(round(amount_in_eur_dated * 100) AS BIGINT)), 0) / 100.0 AS spend_dated_eur,
+       round((coalesce(sum(CAST(round(amount_in_eur_dated * 100) AS BIGINT)), 0)
+              - coalesce(sum(CAST(round(amount_in_eur * 100) AS BIGINT)), 0))) / 100.0 AS difference_eur
+FROM j GROUP BY customer_id"""
+
 # Query name -> statement over the shared CTEs.
 STATEMENTS = {
     "clean_customers": CLEAN_CUSTOMERS_SQL,
@@ -575,6 +586,7 @@ STATEMENTS = {
     "churn_transitions": CHURN_TRANSITIONS_SQL,
     "refunds_by_customer": REFUNDS_BY_CUSTOMER_SQL,
     "fx_rate_gaps": FX_RATE_GAPS_SQL,
+    "dated_fx_customer_spend": DATED_FX_CUSTOMER_SPEND_SQL,
     "signup_to_first_purchase": SIGNUP_TO_FIRST_PURCHASE_SQL,
     "at_risk_high_value": AT_RISK_HIGH_VALUE_SQL,
     "category_trend_yoy": CATEGORY_TREND_YOY_SQL,
