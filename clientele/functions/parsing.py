@@ -1,13 +1,15 @@
 """Zone-free parsing of date and timestamp text.
 
-``try_to_timestamp`` would yield a session-zone timestamp and move wall-clock
-times that fall into a daylight-saving gap, so it only guards the parse; the
-value itself comes from ``to_timestamp_ntz``, which keeps the time as written.
+A zone-less timestamp is parsed once, as the instant it would be at UTC (the
+text gets an explicit ``+00:00`` offset, so no session time zone and no
+daylight-saving gap can move it), and that instant is turned back into the
+wall-clock time it names.  Text that is not a valid date-time gives null.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clientele.functions.time import from_instant
 from clientele.settings import DATE_FORMAT, TIMESTAMP_FORMAT
 
 
@@ -18,8 +20,8 @@ def parse_date(c: Column, fmt: str = DATE_FORMAT) -> Column:
 
 def parse_timestamp_ntz(c: Column, fmt: str = TIMESTAMP_FORMAT) -> Column:
     """A valid zone-less date-time written ``yyyy-M-d H:m:s``; null otherwise."""
-    pattern = F.lit(fmt)
-    return F.when(F.try_to_timestamp(c, pattern).isNotNull(), F.to_timestamp_ntz(c, pattern))
+    instant = F.try_to_timestamp(F.concat(c, F.lit(" +00:00")), F.lit(fmt + " xxx"))
+    return from_instant(instant)
 
 
 def is_bad_text(raw: Column, parsed: Column) -> Column:

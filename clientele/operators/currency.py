@@ -49,11 +49,27 @@ def add_amount_in_eur(txn: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     return txn.withColumn("amount_in_eur", amount_in_eur(settings))
 
 
-def final_transactions(clean_txn: DataFrame, clean_cust: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Inference (when enabled), orphan removal and euro conversion in one join."""
-    joined = with_customer_country(clean_txn, clean_cust)
+def inference_join(clean_txn: DataFrame, clean_cust: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Cleaned transactions with the customer's country (``_country``, null for orphans), the
+    cleaned currency (``_cleaned_currency``) and the currency after inference (when enabled)."""
+    joined = with_customer_country(clean_txn, clean_cust).withColumn("_cleaned_currency", F.col("currency"))
     if settings.infer_missing_currency:
         joined = joined.withColumn("currency", inferred_currency(settings))
+    return joined
+
+
+def final_from_joined(joined: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Orphans removed and euro amounts added to the output of ``inference_join``."""
     kept = joined.where(F.col("_country").isNotNull())
-    extra = [c for c in clean_txn.columns if c not in TRANSACTION_COLUMNS]
+    extra = [c for c in joined.columns if c not in TRANSACTION_COLUMNS and not c.startswith("_")]
     return add_amount_in_eur(kept.select(*TRANSACTION_COLUMNS, *extra), settings)
+
+
+def inferred_from_joined(joined: DataFrame) -> DataFrame:
+    extra = [c for c in joined.columns if c not in TRANSACTION_COLUMNS and not c.startswith("_")]
+    return joined.select(*TRANSACTION_COLUMNS, *extra)
+
+
+def final_transactions(clean_txn: DataFrame, clean_cust: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Inference (when enabled), orphan removal and euro conversion in one join."""
+    return final_from_joined(inference_join(clean_txn, clean_cust, settings), settings)

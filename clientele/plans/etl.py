@@ -12,6 +12,8 @@ does not parse fails the run before anything is written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from clientele.operators import quality
 from clientele.operators.cleaning import clean_customers, clean_transactions
-from clientele.operators.currency import final_transactions, infer_currency
+from clientele.operators.currency import final_from_joined, inference_join, inferred_from_joined
 from clientele.schemas import CLEAN_CUSTOMERS, FINAL_TRANSACTIONS
 from clientele.settings import DEFAULT, Settings
 from clientele.sources.sinks import commit_run, new_run_id, read_table_output, write_table
@@ -37,25 +39,36 @@ class EtlResult:
 
 
 def etl_reports(raw_customers: DataFrame, raw_txn: DataFrame, customers: DataFrame, txn: DataFrame,
-                inferred: DataFrame | None, final: DataFrame) -> dict[str, DataFrame]:
-    """All quality reports of the cleaning job (the inference ones only when inference ran)."""
+                inferred: DataFrame | None, final: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Builders of all quality reports (the inference ones only when inference ran).
+
+    Some reports run jobs while they are built (exact medians), so each is a
+    function and the caller decides when and where to run it.
+    """
+    after = inferred if inferred is not None else txn
     reports = {
-        "customer_audit": quality.customer_audit(raw_customers, customers),
-        "transaction_audit": quality.transaction_audit(raw_txn, txn),
-        "customer_profile": quality.customer_profile(customers),
-        "country_distribution": quality.country_distribution(customers),
-        "category_distribution": quality.category_distribution(txn),
-        "amount_stats": quality.amount_stats(txn),
+        "customer_audit": lambda: quality.customer_audit(raw_customers, customers),
+        "transaction_audit": lambda: quality.transaction_audit(raw_txn, txn),
+        "customer_profile": lambda: quality.customer_profile(customers),
+        "country_distribution": lambda: quality.country_distribution(customers),
+        "category_distribution": lambda: quality.category_distribution(txn),
+        "amount_stats": lambda: quality.amount_stats(txn),
+        "transaction_profile": lambda: quality.transaction_profile(txn, after),
+        "currency_distribution": lambda: quality.currency_distribution(txn, after),
+        "orphan_audit": lambda: quality.orphan_audit(after, customers, raw_txn, final),
     }
-    after = inferred if inferred is not None else txn
-    reports["transaction_profile"] = quality.transaction_profile(txn, after)
-    reports["currency_distribution"] = quality.currency_distribution(txn, after)
     if inferred is not None:
-        reports["inference_audit"] = quality.inference_audit(txn, inferred)
-    reports["orphan_audit"] = quality.orphan_audit(after, customers, raw_txn, final)
+        reports["inference_audit"] = lambda: quality.inference_audit(txn, inferred)
     return reports
 
 
+def run_concurrently(tasks: dict[str, Callable[[], object]], threads: int = 8) -> dict[str, object]:
+    """Runs independent Spark actions from several driver threads so their jobs overlap."""
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def run_etl(raw_customers: DataFrame, raw_txn: DataFrame, output_dir: str, settings: Settings = DEFAULT,
             run_id: str | None = None, commit: bool = True) -> EtlResult:
     """Runs the cleaning job and writes its outputs as one committed run."""
@@ -65,16 +78,28 @@ def run_etl(raw_customers: DataFrame, raw_txn: DataFrame, output_dir: str, setti
     run_id = run_id or new_run_id()
     customers = clean_customers(raw_customers, settings).persist(StorageLevel.MEMORY_AND_DISK)
     txn = clean_transactions(raw_txn).persist(StorageLevel.MEMORY_AND_DISK)
-    inferred = infer_currency(txn, customers, settings) if settings.infer_missing_currency else None
-    final = final_transactions(txn, customers, settings).persist(StorageLevel.MEMORY_AND_DISK)
-    reports = etl_reports(raw_customers, raw_txn, customers, txn, inferred, final)
-    write_table(customers, output_dir, CUSTOMERS_OUT, run_id, sort_by="customer_id")
-    write_table(final, output_dir, TRANSACTIONS_OUT, run_id, sort_by="transaction_id")
-    for name, report in reports.items():
-        write_table(report, output_dir, f"reports/{name}", run_id, fmt="parquet")
+    # One join serves inference, its reports, orphan removal and the final table.
+    joined = inference_join(txn, customers, settings).persist(StorageLevel.MEMORY_AND_DISK)
+    inferred = inferred_from_joined(joined) if settings.infer_missing_currency else None
+    final = final_from_joined(joined, settings).persist(StorageLevel.MEMORY_AND_DISK)
+    builders = etl_reports(raw_customers, raw_txn, customers, txn, inferred, final)
+
+    def report_task(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+        def task() -> DataFrame:
+            report = build()
+            write_table(report, output_dir, f"reports/{name}", run_id, fmt="parquet")
+            return report
+        return task
+
+    tasks: dict[str, Callable[[], object]] = {n: report_task(n, b) for n, b in builders.items()}
+    tasks["_customers"] = lambda: write_table(customers, output_dir, CUSTOMERS_OUT, run_id, sort_by="customer_id")
+    tasks["_transactions"] = lambda: write_table(final, output_dir, TRANSACTIONS_OUT, run_id, sort_by="transaction_id")
+    done = run_concurrently(tasks)
     if commit:
         commit_run(spark, output_dir, run_id)
     txn.unpersist()
+    joined.unpersist()
+    reports = {n: r for n, r in done.items() if not n.startswith("_")}
     return EtlResult(customers, final, reports, run_id)
 
 
