@@ -35,22 +35,6 @@ def from_cents(c: Column) -> Column:
     return c.cast("double") / F.lit(100.0)
 
 
-def exact_sum2(x: Column) -> list[Column]:
-    """Aggregates whose combination gives a rounded sum of ``x`` (see ``finish_sum2``)."""
-    return [
-        F.sum(cents(x)).alias("_cents"),
-        F.count_if(x.isNotNull() & ~_finite(x)).alias("_nonfinite"),
-        F.sum(x).alias("_float"),
-    ]
-
-
-def finish_sum2(cents_sum: Column, nonfinite: Column, float_sum: Column, zero_if_empty: bool = True) -> Column:
-    """Rounded sum: exact cents unless a non-finite value forces the float sum."""
-    exact = from_cents(cents_sum)
-    value = F.when(nonfinite > 0, round2(float_sum)).otherwise(exact)
-    return F.coalesce(value, F.lit(0.0)) if zero_if_empty else value
-
-
 def sum_eur(x: Column) -> Column:
     """Rounded sum of a column of 2-decimal euro amounts, 0.0 when all are null.
 

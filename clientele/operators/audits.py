@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientele.functions import fill_missing_code, parse_timestamp_ntz, round2
-from clientele.operators.cleaning import normalize_customers, valid_customer, valid_transaction
+from clientele.operators.cleaning import valid_transaction
 from clientele.settings import CUSTOMER_FILE_ORDER, DEFAULT, TRANSACTION_FILE_ORDER, Settings
 
 
@@ -108,7 +108,3 @@ def shared_email_groups(customers: DataFrame) -> DataFrame:
     return (customers.where(F.col("email").isNotNull()).groupBy("email")
             .agg(F.count(F.lit(1)).alias("customers"), F.sort_array(F.collect_list("customer_id")).alias("customer_ids"))
             .where(F.col("customers") >= 2))
-
-
-def customer_normalized_for_audit(raw_customers: DataFrame) -> DataFrame:
-    return normalize_customers(raw_customers).where(valid_customer())

@@ -8,8 +8,6 @@ order; they come from the skew-safe ``with_previous``.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,15 +117,3 @@ def enrich_with_customers(features: DataFrame, customers: DataFrame) -> DataFram
 def feature_table(rfm_with_flags: DataFrame, customers: DataFrame) -> DataFrame:
     """The 22-column feature table in its published column order."""
     return enrich_with_customers(rfm_with_flags, customers).select(*FEATURE_COLUMNS)
-
-
-def rfm_at_cutoff(final_txn: DataFrame, cutoff: date, settings: Settings = DEFAULT) -> DataFrame:
-    """Spend, count and recency per customer over rows before the day after ``cutoff``."""
-    rows = final_txn.where(F.col("timestamp") < F.lit(cutoff).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY"))
-    agg = rows.groupBy("customer_id").agg(*_monetary(settings), F.count(F.lit(1)).alias("transaction_count"),
-                                          F.max("timestamp").alias("_last"))
-    out = agg.withColumns(_finish_monetary(settings)).withColumn(
-        "days_since_last_transaction", F.datediff(F.lit(cutoff), F.to_date("_last")).cast("long"))
-    return out.select(F.lit(cutoff).alias("cutoff"), "customer_id", "total_spend", "transaction_count",
-                      "days_since_last_transaction",
-                      (F.col("days_since_last_transaction") >= F.lit(settings.churn_days)).alias("is_churning"))
