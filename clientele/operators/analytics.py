@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clientele.functions import cents, from_cents, lookup
 from clientele.functions.money import sum_eur
-from clientele.operators.ranking import order_statistics
+from clientele.operators.ranking import order_statistics, order_statistics_of
 from clientele.operators.sequences import with_running_totals
 from clientele.settings import DEFAULT, Settings
 
@@ -197,36 +197,37 @@ def at_risk_high_value(features: DataFrame) -> DataFrame:
 
 # -------------------------------------------------- rank-based scores
 
-def _cut_values(rfm: DataFrame, col: str, ranks: list[int]) -> list:
-    return order_statistics(rfm, col, ranks)
-
-
 def quintile_scores(rfm: DataFrame) -> DataFrame:
     """Recency, frequency and monetary scores 1..5 by quintile rank, and the r-f-m cell.
 
     A value's score is 1 + floor(5 * b / n), b counting strictly worse values.
     That equals 1 plus the number of cut values the value beats, the cut for
-    quintile j being the value at sorted index ceil(j * n / 5) - 1.
+    quintile j being the value at sorted index ceil(j * n / 5) - 1 (or, where
+    fewer days are better, at n - ceil(j * n / 5)).  All twelve cuts come from
+    one shared order-statistics pass.
     """
-    def score(col: str, larger_is_better: bool) -> Column:
-        n = rfm.where(F.col(col).isNotNull()).count()
-        if n == 0:
+    columns = {"days_since_last_transaction": False, "transaction_count": True, "total_spend": True}
+    row = rfm.agg(*[F.count(c).alias(c) for c in columns]).first()
+    counts = {c: row[c] for c in columns}
+    wanted = {}
+    for c, larger_is_better in columns.items():
+        n = counts[c]
+        if n:
+            cuts = [(j * n + 4) // 5 for j in range(1, 5)]
+            wanted[c] = [m - 1 for m in cuts] if larger_is_better else [n - m for m in cuts]
+    values = order_statistics_of(rfm, wanted, counts) if wanted else {}
+
+    def score(c: str) -> Column:
+        if c not in values:
             return F.lit(None).cast("int")
-        cuts = [(j * n + 4) // 5 for j in range(1, 5)]
-        idx = [m - 1 for m in cuts] if larger_is_better else [n - m for m in cuts]
-        values = _cut_values(rfm, col, idx)
-        beats = [(F.col(col) > F.lit(v)) if larger_is_better else (F.col(col) < F.lit(v)) for v in values]
         total = F.lit(1)
-        for b in beats:
-            total = total + b.cast("int")
-        return F.when(F.col(col).isNotNull(), total).cast("int")
-
-    scored = rfm.select(
-        "customer_id",
-        score("days_since_last_transaction", larger_is_better=False).alias("r_score"),
-        score("transaction_count", larger_is_better=True).alias("f_score"),
-        score("total_spend", larger_is_better=True).alias("m_score"),
-    )
+        for v in values[c]:
+            beats = (F.col(c) > F.lit(v)) if columns[c] else (F.col(c) < F.lit(v))
+            total = total + beats.cast("int")
+        return F.when(F.col(c).isNotNull(), total).cast("int")
+
+    scored = rfm.select("customer_id", score("days_since_last_transaction").alias("r_score"),
+                        score("transaction_count").alias("f_score"), score("total_spend").alias("m_score"))
     cell = F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string"))
     return scored.withColumn("rfm_cell", cell)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clientele.functions import is_bad_text, parse_date, parse_timestamp_ntz, round_to
 from clientele.operators.cleaning import normalize_customers
-from clientele.operators.ranking import median
+from clientele.operators.ranking import median, medians
 from clientele.settings import MISSING
 
 
@@ -142,8 +142,8 @@ def feature_summary(features: DataFrame) -> DataFrame:
         F.avg("days_since_last_transaction").alias("avg_days_since_last"),
     ).first()
     n = s["total_customers"]
-    spend_median = median(features, "total_spend", n) if n else None
-    count_median = median(features, "transaction_count", n) if n else None
+    mids = medians(features, ["total_spend", "transaction_count"], {"total_spend": n, "transaction_count": n})
+    spend_median, count_median = mids["total_spend"], mids["transaction_count"]
     row = spark.createDataFrame(
         [(s["total_customers"], s["high_value_customers"], s["churning_customers"], s["churning_customers_z"],
           s["single_transaction_customers"], s["spend_min"], s["spend_max"], s["spend_mean"], spend_median,

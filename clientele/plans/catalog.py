@@ -355,13 +355,13 @@ def etl_rerun_after_stop(spark: SparkSession, root: str) -> DataFrame:
     return etl.reload_cleaned(spark, out)[1]
 
 
-def incremental_txn_load(spark: SparkSession, root: str, batch_days: int = 30) -> DataFrame:
+def incremental_txn_load(spark: SparkSession, root: str, batch_days: int = 91) -> DataFrame:
     """Transactions loaded in arrival batches and merged, first accepted copy kept."""
     c = load_cleaned(spark, root, materialize=True)
     return incremental.incremental_load(c.raw_txn, c.customers, scratch_path(spark, "incremental"), batch_days)
 
 
-def incremental_load_restart(spark: SparkSession, root: str, batch_days: int = 30) -> DataFrame:
+def incremental_load_restart(spark: SparkSession, root: str, batch_days: int = 91) -> DataFrame:
     """An incremental load stopped inside a batch (written, not committed) and resumed."""
     c = load_cleaned(spark, root, materialize=True)
     target = scratch_path(spark, "incremental-restart")
