@@ -2,26 +2,31 @@
 
 Jobs that cut lineage or stage tables write under the cluster's shared
 checkpoint folder (``spark.checkpoint.dir``), never under a machine-local
-temporary folder.
+temporary folder.  Only a local-mode session (where the one machine is the
+whole cluster) without a configured folder gets a fresh folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the session; raises when none is configured."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by the session (set once for local sessions that name none)."""
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for intermediate tables")
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="clientele-checkpoints-"))
+        else:
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for intermediate tables")
+        root = sc.getCheckpointDir()
     return root
 
 
