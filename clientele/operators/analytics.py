@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clientele.functions import cents, from_cents, lookup
 from clientele.functions.money import sum_eur
 from clientele.operators.ranking import order_statistics, order_statistics_of
-from clientele.operators.sequences import with_running_totals
+from clientele.operators.sequences import with_previous, with_running_totals
 from clientele.settings import DEFAULT, Settings
 
 
@@ -144,6 +144,27 @@ def rolling_spend(final_txn: DataFrame, hours: int = 720) -> DataFrame:
         from_cents(F.col("_c_to") - F.col("_c_from")).alias("spend_30d_eur"))
 
 
+def customer_sessions(final_txn: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Shopping sessions: a customer's timed rows less than ``gap_minutes`` apart share a session.
+
+    A row opens a session when its gap to the previous row is at least the
+    limit; a running count of openings numbers the sessions.  Both steps use
+    the skew-safe sequence operators.
+    """
+    order = ["timestamp", "transaction_id"]
+    rows = _timed(final_txn).select("transaction_id", "customer_id", "timestamp",
+                                    cents(F.col("amount_in_eur")).alias("_c"))
+    prev = with_previous(rows, "customer_id", order, "timestamp", "_prior_ts")
+    opens = F.when(F.col("_prior_ts").isNull()
+                   | (F.col("timestamp") >= F.col("_prior_ts") + F.expr(f"INTERVAL {gap_minutes} MINUTES")), 1).otherwise(0)
+    numbered = with_running_totals(prev.withColumn("_open", opens), "customer_id", order,
+                                   {"_session": F.col("_open").cast("long")})
+    return numbered.groupBy("customer_id", "_session").agg(
+        F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
+        F.count(F.lit(1)).alias("transactions"),
+        F.coalesce(from_cents(F.sum("_c")), F.lit(0.0)).alias("spend_eur")).drop("_session")
+
+
 def interpurchase_histogram(gaps: DataFrame) -> DataFrame:
     """Number of gaps and of customers per whole-day gap length."""
     return gaps.where(F.col("gap_days").isNotNull()).groupBy("gap_days").agg(

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientele.operators.cleaning import normalize_customers
+from clientele.operators.sequences import with_next, with_running_totals
 from clientele.settings import DEFAULT, Settings
 
 STATE_COLUMNS = ("customer_id", "country", "signup_date", "email")
@@ -51,13 +52,14 @@ def scd2_history(customers: DataFrame, events: DataFrame) -> DataFrame:
 
     Version 0 is the cleaned row (valid from the beginning).  Each event closes
     the open version; an upsert opens version = number of the customer's
-    events so far, a delete opens none.
+    events so far, a delete opens none.  Numbering and the next event's time
+    come from the skew-safe sequence operators, so a customer with a huge
+    number of changes is split by time instead of landing in one task.
     """
-    w = Window.partitionBy("customer_id").orderBy("changed_at", "change_id")
-    numbered = events.withColumns({
-        "version": F.row_number().over(w).cast("int"),
-        "valid_to": F.lead("changed_at").over(w),
-    })
+    order = ["changed_at", "change_id"]
+    counted = with_running_totals(events, "customer_id", order, {"version": F.lit(1).cast("long")})
+    numbered = with_next(counted, "customer_id", order, "changed_at", "valid_to").withColumn(
+        "version", F.col("version").cast("int"))
     first_change = events.groupBy("customer_id").agg(F.min("changed_at").alias("_first"))
     base = customers.select(*STATE_COLUMNS).join(first_change, "customer_id", "left").select(
         *STATE_COLUMNS, F.lit(0).alias("version"), F.lit(None).cast("timestamp_ntz").alias("valid_from"),

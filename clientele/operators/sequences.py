@@ -25,6 +25,7 @@ from clientele.functions import epoch_seconds
 
 MAX_HOT_KEYS = 1000
 BUCKET_SECONDS = 3600
+NULL_BUCKET = -(2 ** 62)
 
 
 def hot_keys(df: DataFrame, key: str, max_keys: int = MAX_HOT_KEYS) -> list:
@@ -44,7 +45,9 @@ def with_buckets(df: DataFrame, key: str, ts: str, max_keys: int = MAX_HOT_KEYS,
     """Adds ``_hot`` and ``_b``: the time bucket for hot keys, 0 for all others."""
     hot = hot_keys(df, key, max_keys)
     is_hot = F.col(key).isin(*hot) if hot else F.lit(False)
-    bucket = F.floor(epoch_seconds(F.col(ts)) / F.lit(width_seconds))
+    # Rows without a time sort first; they get the smallest bucket so that the
+    # join back on (key, bucket) also finds them.
+    bucket = F.coalesce(F.floor(epoch_seconds(F.col(ts)) / F.lit(width_seconds)), F.lit(NULL_BUCKET))
     d = df.withColumn("_hot", is_hot)
     return d.withColumn("_b", F.when(F.col("_hot"), bucket).otherwise(F.lit(0)))
 
@@ -98,3 +101,23 @@ def with_running_totals(df: DataFrame, key: str, order: Sequence[str], sums: Map
         joined = joined.withColumn(name, total)
     drop = ["_hot", "_b"] + [f"_v_{n}" for n in sums] + [f"_o_{n}" for n in sums]
     return joined.drop(*drop)
+
+
+def with_next(df: DataFrame, key: str, order: Sequence[str], value: str, out: str,
+              max_keys: int = MAX_HOT_KEYS, width_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Adds ``out``: ``value`` of the next row of the same key in ``order`` (null on the last row)."""
+    d = with_buckets(df, key, order[0], max_keys, width_seconds)
+    w = Window.partitionBy(key, "_b").orderBy(*order)
+    first_value = F.min(value) if value == order[0] else F.min_by(F.col(value), F.struct(*order))
+    led = (d.withColumn(out, F.lead(value).over(w))
+           .withColumn("_last", F.count(F.lit(1)).over(w.rowsBetween(1, 1)) == 0))
+    summary = (
+        led.where("_hot")
+        .groupBy(key, "_b")
+        .agg(first_value.alias("_first"))
+        .withColumn("_next", F.lead("_first").over(Window.partitionBy(key).orderBy("_b")))
+        .select(key, "_b", "_next")
+    )
+    joined = led.join(summary, [key, "_b"], "left")
+    patched = joined.withColumn(out, F.when(F.col("_last"), F.col("_next")).otherwise(F.col(out)))
+    return patched.drop("_hot", "_b", "_last", "_next")

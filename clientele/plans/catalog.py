@@ -191,6 +191,11 @@ def rolling_30d_spend(spark: SparkSession, root: str) -> DataFrame:
     return analytics.rolling_spend(load_cleaned(spark, root, materialize=True).final, hours=720)
 
 
+def customer_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Shopping sessions per customer (30 minutes of inactivity end a session), computed in batch."""
+    return analytics.customer_sessions(load_cleaned(spark, root, materialize=True).final, gap_minutes=30)
+
+
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return analytics.cohort_retention(load_cleaned(spark, root, materialize=True).final)
 

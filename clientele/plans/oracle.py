@@ -596,6 +596,7 @@ STATEMENTS = {
     "stream_customer_running_rfm": STREAM_RUNNING_RFM_SQL,
     "stream_daily_country_spend": STREAM_DAILY_COUNTRY_SPEND_SQL,
     "stream_sessions": STREAM_SESSIONS_SQL,
+    "customer_sessions": STREAM_SESSIONS_SQL,
     "stream_customer_changes": CUSTOMER_UPSERT_MERGE_SQL,
 }
 

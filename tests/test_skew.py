@@ -48,3 +48,13 @@ def test_running_totals_match_window(events, peers):
     want = events.select("tid", F.coalesce(F.sum("v").over(frame), F.lit(0)).alias("s"),
                          F.count(F.lit(1)).over(frame).alias("n"))
     assert sorted(got.select("tid", "s", "n").collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("max_keys,width", [(1, 3600), (100000, 600)])
+def test_next_matches_lead(events, max_keys, width):
+    from clientele.operators.sequences import with_next
+
+    got = with_next(events, "cust", ["ts", "tid"], "ts", "nxt", max_keys=max_keys, width_seconds=width)
+    w = Window.partitionBy("cust").orderBy("ts", "tid")
+    want = events.withColumn("nxt", F.lead("ts").over(w))
+    assert sorted(got.select("tid", "nxt").collect()) == sorted(want.select("tid", "nxt").collect())
