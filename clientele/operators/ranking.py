@@ -16,7 +16,6 @@ from collections.abc import Mapping, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 ACCURACY = 10000
 
@@ -30,10 +29,7 @@ def order_statistics_of(df: DataFrame, wanted: Mapping[str, Sequence[int]],
                         counts: Mapping[str, int] | None = None, accuracy: int = ACCURACY) -> dict[str, list]:
     """For each column, the values at the given zero-based ranks of its non-null values sorted ascending."""
     cols = list(wanted)
-    integral = {c: isinstance(df.schema[c].dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType))
-                for c in cols}
-    vals = df.select(*[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)]).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    vals = df.select(*[F.col(c).alias(f"v{i}") for i, c in enumerate(cols)]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if counts is None or any(c not in counts for c in cols):
             row = vals.agg(*[F.count(f"v{i}").alias(f"n{i}") for i in range(len(cols))]).first()
@@ -44,7 +40,7 @@ def order_statistics_of(df: DataFrame, wanted: Mapping[str, Sequence[int]],
     out = {}
     for i, c in enumerate(cols):
         values = [found.get((i, int(r))) for r in wanted[c]]
-        out[c] = [None if v is None else (int(v) if integral[c] else v) for v in values]
+        out[c] = values
     return out
 
 
@@ -92,20 +88,28 @@ def _select(vals: DataFrame, cols: list[str], wanted, counts, accuracy) -> dict:
 
 
 def _pick_in_brackets(vals: DataFrame, picks: dict) -> dict:
-    """For each (column, rank), the value at its offset among the sorted values of its bracket."""
-    if not picks:
-        return {}
-    keys = list(picks)
-    members = F.array(*[
-        F.when((F.col(f"v{i}") >= F.lit(picks[(i, r)][0])) & (F.col(f"v{i}") <= F.lit(picks[(i, r)][1])),
-               F.struct(F.lit(k).alias("k"), F.col(f"v{i}").alias("v")))
-        for k, (i, r) in enumerate(keys)])
-    tagged = vals.select(F.explode(F.filter(members, lambda m: m.isNotNull())).alias("m")).select("m.k", "m.v")
-    counted = tagged.groupBy("k", "v").count()
-    offsets = F.element_at(F.array(*[F.lit(picks[key][2]) for key in keys]), F.col("k") + 1)
-    cum = F.sum("count").over(Window.partitionBy("k").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
-    chosen = counted.withColumn("_cum", cum).where(F.col("_cum") > offsets).groupBy("k").agg(F.min("v").alias("v"))
-    return {keys[row["k"]]: row["v"] for row in chosen.collect()}
+    """For each (column, rank), the value at its offset among the sorted values of its bracket.
+
+    Columns of one type share a job; values keep their own type (no rounding of
+    large integers through doubles).
+    """
+    by_type: dict[str, list] = {}
+    for key in picks:
+        by_type.setdefault(vals.schema[f"v{key[0]}"].dataType.simpleString(), []).append(key)
+    found = {}
+    for keys in by_type.values():
+        members = F.array(*[
+            F.when((F.col(f"v{i}") >= F.lit(picks[(i, r)][0])) & (F.col(f"v{i}") <= F.lit(picks[(i, r)][1])),
+                   F.struct(F.lit(k).alias("k"), F.col(f"v{i}").alias("v")))
+            for k, (i, r) in enumerate(keys)])
+        tagged = vals.select(F.explode(F.filter(members, lambda m: m.isNotNull())).alias("m")).select("m.k", "m.v")
+        counted = tagged.groupBy("k", "v").count()
+        offsets = F.element_at(F.array(*[F.lit(picks[key][2]) for key in keys]), F.col("k") + 1)
+        cum = F.sum("count").over(Window.partitionBy("k").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+        chosen = counted.withColumn("_cum", cum).where(F.col("_cum") > offsets).groupBy("k").agg(
+            F.min("v").alias("v"))
+        found.update({keys[row["k"]]: row["v"] for row in chosen.collect()})
+    return found
 
 
 def order_statistics(df: DataFrame, col: str, ranks: Sequence[int], n: int | None = None,
