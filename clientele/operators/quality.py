@@ -223,10 +223,10 @@ def quality_scorecard(raw_customers: DataFrame, raw_txn: DataFrame, clean_custom
         "repeated_transaction_id": F.coalesce(F.col("_rep"), F.lit(False)),
         "orphan_customer_id": F.col("customer_id").isNotNull() & F.col("_known").isNull(),
     }
-    return _checks_long("customer_master", cust, c_checks).unionByName(_checks_long("txn_log", txn, t_checks))
+    return _long_form("customer_master", cust, c_checks).unionByName(_long_form("txn_log", txn, t_checks))
 
 
-def _checks_long(table: str, df: DataFrame, checks: dict[str, Column]) -> DataFrame:
+def _long_form(table: str, df: DataFrame, checks: dict[str, Column]) -> DataFrame:
     wide = df.agg(F.count(F.lit(1)).alias("total_rows"),
                   *[F.count_if(F.coalesce(c, F.lit(False))).alias(name) for name, c in checks.items()])
     pairs = ", ".join(f"'{name}', `{name}`" for name in checks)
