@@ -528,6 +528,35 @@ SELECT customer_id, CAST(count(*) AS BIGINT) AS transactions,
               - coalesce(sum(CAST(round(amount_in_eur * 100) AS BIGINT)), 0))) / 100.0 AS difference_eur
 FROM j GROUP BY customer_id"""
 
+QUALITY_SCORECARD_SQL = """
+, cm AS (SELECT n.*, count(*) OVER (PARTITION BY n.customer_id) AS k FROM cust_norm n),
+tl AS (SELECT t.*, upper(t.currency) AS up, count(*) OVER (PARTITION BY t.transaction_id) AS k,
+              ("timestamp" IS NOT NULL AND NOT regexp_full_match("timestamp", '\\d{4}-\\d{1,2}-\\d{1,2} \\d{1,2}:\\d{1,2}:\\d{1,2}'))
+              OR ("timestamp" IS NOT NULL AND try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') IS NULL) AS bad_ts
+       FROM txn_log t),
+c AS (
+  SELECT 'missing_customer_id' AS check_name, count(*) FILTER (WHERE customer_id IS NULL) AS f, count(*) AS n FROM cm
+  UNION ALL SELECT 'invalid_country', count(*) FILTER (WHERE NOT coalesce(country IN ('DK', 'FI', 'NO', 'SE'), false)), count(*) FROM cm
+  UNION ALL SELECT 'bad_signup_date', count(*) FILTER (WHERE signup_text IS NOT NULL AND signup_date IS NULL), count(*) FROM cm
+  UNION ALL SELECT 'missing_email', count(*) FILTER (WHERE email IS NULL), count(*) FROM cm
+  UNION ALL SELECT 'repeated_customer_id', count(*) FILTER (WHERE customer_id IS NOT NULL AND k > 1), count(*) FROM cm),
+t AS (
+  SELECT 'missing_transaction_id' AS check_name, count(*) FILTER (WHERE transaction_id IS NULL) AS f, count(*) AS n FROM tl
+  UNION ALL SELECT 'missing_customer_id', count(*) FILTER (WHERE customer_id IS NULL), count(*) FROM tl
+  UNION ALL SELECT 'missing_amount', count(*) FILTER (WHERE amount IS NULL), count(*) FROM tl
+  UNION ALL SELECT 'non_positive_amount', count(*) FILTER (WHERE amount <= 0), count(*) FROM tl
+  UNION ALL SELECT 'missing_timestamp', count(*) FILTER (WHERE "timestamp" IS NULL), count(*) FROM tl
+  UNION ALL SELECT 'bad_timestamp', count(*) FILTER (WHERE bad_ts), count(*) FROM tl
+  UNION ALL SELECT 'missing_currency', count(*) FILTER (WHERE currency IS NULL OR currency = '' OR up = 'NA'), count(*) FROM tl
+  UNION ALL SELECT 'unknown_currency', count(*) FILTER (WHERE NOT (currency IS NULL OR currency = '' OR up = 'NA')
+                                                        AND up NOT IN ('EUR', 'DKK', 'SEK', 'NOK')), count(*) FROM tl
+  UNION ALL SELECT 'repeated_transaction_id', count(*) FILTER (WHERE transaction_id IS NOT NULL AND k > 1), count(*) FROM tl
+  UNION ALL SELECT 'orphan_customer_id', count(*) FILTER (WHERE customer_id IS NOT NULL
+                                                          AND customer_id NOT IN (SELECT customer_id FROM clean_c)), count(*) FROM tl)
+SELECT 'customer_master' AS table_name, check_name, CAST(f AS BIGINT) AS failing_rows, CAST(n AS BIGINT) AS total_rows FROM c
+UNION ALL
+SELECT 'txn_log', check_name, CAST(f AS BIGINT), CAST(n AS BIGINT) FROM t"""
+
 # Query name -> statement over the shared CTEs.
 STATEMENTS = {
     "clean_customers": CLEAN_CUSTOMERS_SQL,
@@ -591,6 +620,7 @@ STATEMENTS = {
     "at_risk_high_value": AT_RISK_HIGH_VALUE_SQL,
     "category_trend_yoy": CATEGORY_TREND_YOY_SQL,
     "identity_clusters": IDENTITY_CLUSTERS_SQL,
+    "quality_scorecard": QUALITY_SCORECARD_SQL,
     "stream_clean_transactions": CLEAN_TRANSACTIONS_SQL,
     "stream_restart_from_checkpoint": CLEAN_TRANSACTIONS_SQL,
     "stream_customer_running_rfm": STREAM_RUNNING_RFM_SQL,
