@@ -16,8 +16,8 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 from clientele.operators import quality
 from clientele.operators.cleaning import clean_customers, clean_transactions
@@ -62,10 +62,13 @@ def etl_reports(raw_customers: DataFrame, raw_txn: DataFrame, customers: DataFra
     return reports
 
 
-def run_concurrently(tasks: dict[str, Callable[[], object]], threads: int = 8) -> dict[str, object]:
+def run_concurrently(tasks: dict[str, Callable[[], object]], spark: SparkSession, threads: int = 8) -> dict[str, object]:
     """Runs independent Spark actions from several driver threads so their jobs overlap."""
+    # Worker threads inherit the caller's job group and local properties, so
+    # cancelling or labelling the caller's jobs also covers theirs.
     with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tasks)))) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        inherit = inheritable_thread_target(spark)
+        futures = {name: pool.submit(inherit(task)) for name, task in tasks.items()}
         return {name: f.result() for name, f in futures.items()}
 
 
@@ -94,7 +97,7 @@ def run_etl(raw_customers: DataFrame, raw_txn: DataFrame, output_dir: str, setti
     tasks: dict[str, Callable[[], object]] = {n: report_task(n, b) for n, b in builders.items()}
     tasks["_customers"] = lambda: write_table(customers, output_dir, CUSTOMERS_OUT, run_id, sort_by="customer_id")
     tasks["_transactions"] = lambda: write_table(final, output_dir, TRANSACTIONS_OUT, run_id, sort_by="transaction_id")
-    done = run_concurrently(tasks)
+    done = run_concurrently(tasks, spark)
     if commit:
         commit_run(spark, output_dir, run_id)
     txn.unpersist()
