@@ -37,7 +37,7 @@ def test_odd_texts_are_sharded(spark):
 
 
 def test_edit_study(spark):
-    texts = odd_texts() | {i: "\n".join(" ".join(prose(i + k, 12)) for k in range(i % 9)) for i in range(100, 400)}
+    texts = odd_texts() | {i: "\n".join(" ".join(prose(100 * i + k, 12)) for k in range(i % 9)) for i in range(100, 400)}
     docs = table(spark, texts)
     order = sorted(texts)
     for df in (merkle.edit_study(docs), merkle.with_next(docs, 40).mapInArrow(merkle._compare, merkle.edit_study(docs).schema)):
