@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.llm import exact, merkle, repeats, sharding, simhash
+from clientele.llm import exact, language, merkle, mixture, pieces, repeats, scoring, sharding, simhash
 
 EXACT_DUPLICATES_SQL = (Path(__file__).parent / "exact_duplicates.sql").read_text()
 
@@ -41,3 +42,30 @@ def byte_balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def merkle_edit_study(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, with their likeness."""
     return merkle.edit_study(documents(spark, sf_dir))
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, by a network trained on two thirds of them."""
+    return language.identify(documents(spark, sf_dir))
+
+
+def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents to train on, so that no source, language or topic outweighs the others."""
+    return mixture.mix_sources(documents(spark, sf_dir))
+
+
+def model_file() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The pieces of every document, and whether they decode to its text."""
+    docs = documents(spark, sf_dir)
+    found = pieces.encode_documents(docs, model_file())
+    return found.select("doc_id", "n_pieces", "pieces", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How probable every document is to a language model, next to plain word counts."""
+    return scoring.score_documents(documents(spark, sf_dir))
