@@ -73,7 +73,7 @@ def scd2_history(customers: DataFrame, events: DataFrame) -> DataFrame:
 
 def state_as_of(history: DataFrame, as_of: datetime) -> DataFrame:
     """The version of each customer valid at ``as_of``; deleted customers are absent."""
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     valid = ((F.col("valid_from").isNull() | (F.col("valid_from") <= t))
              & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))
     return history.where(valid).select("customer_id", "country", "signup_date", "email", "version")

@@ -1,44 +1,29 @@
-"""Customer ids linked through shared email addresses (connected components).
-
-Ids and emails form a bipartite graph.  Labels start as the id itself and
-each round takes, per email, the smallest label of its ids and then, per id,
-the smallest label of its emails -- two partially aggregated shuffles.  The
-loop stops when no label changes (at most the graph's diameter rounds); the
-label table is checkpointed to the shared checkpoint folder every round so
-lineage stays short and a lost executor only repeats one round.
-"""
+"""Customer ids linked through shared email addresses (connected components)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientele.runtime import checkpoint_root
+from clientele.operators.components import connected_components
 
 
 def email_links(customers: DataFrame, updates: DataFrame) -> DataFrame:
     """(customer_id, email) pairs from cleaned rows and upsert events, trimmed and lower-cased."""
-    norm = F.lower(F.trim(F.col("email")))
+    norm = F.lower(F.regexp_replace("email", r"^\s+|\s+$", ""))
     a = customers.select("customer_id", norm.alias("email"))
     b = updates.where((F.col("op") == "upsert") & F.col("customer_id").isNotNull()).select("customer_id", norm.alias("email"))
     return a.unionByName(b).where(F.col("email").isNotNull() & (F.col("email") != "")).distinct()
 
 
-def connected_ids(links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """customer_id -> smallest id reachable through shared emails (ids with an email only)."""
-    checkpoint_root(links.sparkSession)
-    links = links.checkpoint()
-    labels = links.select("customer_id").distinct().withColumn("label", F.col("customer_id")).checkpoint()
-    for _ in range(max_rounds):
-        per_email = links.join(labels, "customer_id").groupBy("email").agg(F.min("label").alias("label"))
-        new = (links.join(per_email, "email").groupBy("customer_id").agg(F.min("label").alias("label"))
-               .checkpoint())
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "customer_id").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+def connected_ids(links: DataFrame) -> DataFrame:
+    """customer_id -> smallest id reachable through shared emails (ids with an email only).
+
+    Per email, every id is linked to the smallest one, so a widely shared address adds one link an id.
+    """
+    lowest = links.groupBy("email").agg(F.min("customer_id").alias("low"))
+    found = connected_components(links.join(lowest, "email"), "customer_id", "low")
+    return found.select(F.col("node").alias("customer_id"), F.col("component").alias("label"))
 
 
 def identity_clusters(customers: DataFrame, updates: DataFrame) -> DataFrame:

@@ -370,11 +370,12 @@ def incremental_load_restart(spark: SparkSession, root: str, batch_days: int = 9
     """An incremental load stopped inside a batch (written, not committed) and resumed."""
     c = load_cleaned(spark, root, materialize=True)
     target = scratch_path(spark, "incremental-restart")
-    batches = incremental.pending_batches(c.raw_txn, batch_days)
-    half = len(batches) // 2
-    incremental.incremental_load(c.raw_txn, c.customers, target, batch_days, batches=batches[:half])
-    if half < len(batches):
-        incremental.process_batch(c.raw_txn, c.customers, target, batches[half], batch_days, commit=False)
+    periods = incremental.open_periods(c.raw_txn, target, batch_days)
+    half = len(periods) // 2
+    for first, last in periods[:half]:
+        incremental.load_period(c.raw_txn, c.customers, target, first, last)
+    for first, last in periods[half : half + 1]:
+        incremental.load_period(c.raw_txn, c.customers, target, first, last, commit=False)
     return incremental.incremental_load(c.raw_txn, c.customers, target, batch_days)
 
 

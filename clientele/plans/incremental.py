@@ -1,27 +1,21 @@
 """Incremental transaction loading in arrival order, with restart.
 
-Landing files are grouped into batches by the day of their arrival time
-(a file never spans batches, since all its rows share ``ingested_at``).  Each
-batch is cleaned on its own, and only transaction ids never accepted before
-are merged, so the first valid copy in file order wins across batches.  The
-accepted ids include orphans: an id whose first valid copy is an orphan stays
-lost, as in the full cleaning job.
-
-Layout under the target folder::
-
-    accepted/batch=<b>/attempt=<a>   ids accepted by the batch (orphans included)
-    rows/batch=<b>/attempt=<a>       the batch's final rows (inferred, converted)
-    _progress/<b>-<a>                commit marker, written last
-
-An attempt becomes visible only through its marker, so a batch stopped half
-way leaves nothing visible and is simply redone on resume; committed batches
-are skipped.
+Each batch takes the landing files of an arrival period that no earlier batch has committed, however
+late they turn up.  It is cleaned on its own, and only transaction ids never accepted before
+are merged, so an accepted row is never replaced.  The accepted ids include orphans: an id whose first
+valid copy is an orphan stays lost, as in the full cleaning job.
+
+A batch writes three tables and becomes visible only through its commit marker::
+
+    files      landing files it has loaded (ingested_at, source_file)
+    accepted   cleaned transactions it has accepted, orphans included
+    rows       its final transactions (inferred, converted)
+
+A batch stopped half way leaves nothing visible; its files are still open and are loaded by the next run.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,76 +23,55 @@ from clientele.functions import day_number
 from clientele.operators.cleaning import clean_transactions
 from clientele.operators.currency import final_transactions
 from clientele.settings import LENIENT, Settings
-from clientele.sources.sinks import _fs
-
-
-def batch_of(ingested_at, batch_days: int):
-    return F.floor(day_number(ingested_at) / F.lit(batch_days)).cast("long")
+from clientele.sources.batch_store import BatchStore
 
+FILE = ["ingested_at", "source_file"]
 
-def pending_batches(raw_txn: DataFrame, batch_days: int) -> list[int]:
-    """Batch numbers present in the landing data, in arrival order (one small row per batch)."""
-    rows = raw_txn.select(batch_of(F.col("ingested_at"), batch_days).alias("b")).distinct().collect()
-    return sorted(r["b"] for r in rows)
 
+def open_files(raw_txn: DataFrame, store: BatchStore) -> DataFrame:
+    """Landing files that no committed batch has loaded."""
+    files, done = raw_txn.select(*FILE).distinct(), store.read("files")
+    return files if done is None else files.join(done, FILE, "left_anti")
 
-def committed(spark: SparkSession, target: str) -> dict[int, str]:
-    """Committed batch -> attempt id."""
-    fs, folder = _fs(spark, f"{target.rstrip('/')}/_progress")
-    if not fs.exists(folder):
-        return {}
-    out = {}
-    for status in fs.listStatus(folder):
-        b, a = status.getPath().getName().split("-", 1)
-        out[int(b)] = a
-    return out
 
-
-def _paths(target: str, kind: str, done: dict[int, str]) -> list[str]:
-    return [f"{target.rstrip('/')}/{kind}/batch={b}/attempt={a}" for b, a in sorted(done.items())]
-
-
-def accepted_ids(spark: SparkSession, target: str) -> DataFrame | None:
-    paths = _paths(target, "accepted", committed(spark, target))
-    return spark.read.parquet(*paths) if paths else None
+def open_periods(raw_txn: DataFrame, target: str, batch_days: int) -> list[tuple[str, str]]:
+    """First and last arrival time of each period with open files, in order (one small row a period)."""
+    store = BatchStore(raw_txn.sparkSession, target)
+    period = F.floor(day_number(F.col("ingested_at")) / F.lit(batch_days))
+    rows = (open_files(raw_txn, store).groupBy(period.alias("period"))
+            .agg(F.min("ingested_at").cast("string").alias("first"), F.max("ingested_at").cast("string").alias("last")))
+    return [(r["first"], r["last"]) for r in sorted(rows.collect(), key=lambda r: r["period"])]
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
     """The merged final transactions of all committed batches."""
-    paths = _paths(target, "rows", committed(spark, target))
-    if not paths:
+    rows = BatchStore(spark, target).read("rows")
+    if rows is None:
         raise FileNotFoundError(f"no committed batch under {target}")
-    return spark.read.parquet(*paths)
-
-
-def process_batch(raw_txn: DataFrame, customers: DataFrame, target: str, batch: int, batch_days: int,
-                  settings: Settings = LENIENT, commit: bool = True) -> str:
-    """Cleans one batch, merges its new ids and (unless told not to) commits it; returns the attempt id."""
-    spark = raw_txn.sparkSession
-    attempt = uuid.uuid4().hex[:12]
-    rows = raw_txn.where(batch_of(F.col("ingested_at"), batch_days) == F.lit(batch))
-    cleaned = clean_transactions(rows)
-    seen = accepted_ids(spark, target)
+    return rows
+
+
+def load_period(raw_txn: DataFrame, customers: DataFrame, target: str, first: str, last: str,
+                settings: Settings = LENIENT, commit: bool = True) -> None:
+    """Loads the open files that arrived from ``first`` to ``last`` as one batch."""
+    store = BatchStore(raw_txn.sparkSession, target)
+    batch, attempt = max(store.committed(), default=-1) + 1, store.new_attempt()
+    kind = raw_txn.schema["ingested_at"].dataType
+    arrived = raw_txn.where(F.col("ingested_at").between(F.lit(first).cast(kind), F.lit(last).cast(kind)))
+    files = store.write(open_files(arrived, store), "files", batch, attempt)
+    cleaned = clean_transactions(arrived.join(files, FILE, "left_semi"))
+    seen = store.read("accepted")
     if seen is not None:
-        cleaned = cleaned.join(seen, "transaction_id", "left_anti")
-    base = target.rstrip("/")
-    cleaned.select("transaction_id").write.parquet(f"{base}/accepted/batch={batch}/attempt={attempt}")
-    accepted = spark.read.parquet(f"{base}/accepted/batch={batch}/attempt={attempt}")
-    new_rows = cleaned.join(accepted, "transaction_id", "left_semi")
-    final_transactions(new_rows, customers, settings).write.parquet(f"{base}/rows/batch={batch}/attempt={attempt}")
+        cleaned = cleaned.join(seen.select("transaction_id"), "transaction_id", "left_anti")
+    accepted = store.write(cleaned, "accepted", batch, attempt)
+    store.write(final_transactions(accepted, customers, settings), "rows", batch, attempt)
     if commit:
-        fs, marker = _fs(spark, f"{base}/_progress/{batch}-{attempt}")
-        fs.create(marker, False).close()
-    return attempt
+        store.commit(batch, attempt)
 
 
 def incremental_load(raw_txn: DataFrame, customers: DataFrame, target: str, batch_days: int = 30,
-                     settings: Settings = LENIENT, batches: list[int] | None = None) -> DataFrame:
-    """Processes every uncommitted batch (or the given ones) in arrival order; returns the target."""
-    spark = raw_txn.sparkSession
-    todo = pending_batches(raw_txn, batch_days) if batches is None else batches
-    done = committed(spark, target)
-    for b in todo:
-        if b not in done:
-            process_batch(raw_txn, customers, target, b, batch_days, settings)
-    return read_target(spark, target)
+                     settings: Settings = LENIENT) -> DataFrame:
+    """Loads every file not yet committed, period by period in arrival order; returns the target."""
+    for first, last in open_periods(raw_txn, target, batch_days):
+        load_period(raw_txn, customers, target, first, last, settings)
+    return read_target(raw_txn.sparkSession, target)

@@ -91,10 +91,14 @@ def latest_run(spark: SparkSession, output_dir: str) -> str | None:
 
 def read_table_output(spark: SparkSession, output_dir: str, table: str, schema: StructType | None = None,
                       fmt: str = "csv", run_id: str | None = None) -> DataFrame:
-    """Reads a table of the newest committed run (or of ``run_id``)."""
-    run_id = run_id or latest_run(spark, output_dir)
+    """Reads a table of the newest committed run that wrote it (or of ``run_id``)."""
     if run_id is None:
-        raise FileNotFoundError(f"no committed run under {output_dir}")
+        for run_id in reversed(committed_runs(spark, output_dir)):
+            fs, written = _fs(spark, run_path(output_dir, table, run_id))
+            if fs.exists(written):
+                break
+        else:
+            raise FileNotFoundError(f"no committed run under {output_dir} has the table {table}")
     path = run_path(output_dir, table, run_id)
     if fmt == "csv":
         reader = spark.read.options(**CSV_READ_OPTIONS)
