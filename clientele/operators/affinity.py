@@ -1,39 +1,33 @@
 """Category pairs bought by the same customers, with support and lift.
 
-Only categories held by at least ``min_support`` of the customers take part,
-which bounds their number.  Each customer becomes one row of flags, one per
-kept category, and all pair counts come from a single global aggregation of
-flag conjunctions -- no per-customer pair rows are produced.
+Customers with equal sets of categories are counted first, so pairs are formed once for each
+different set and not once for each customer.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def category_affinity_pairs(final_txn: DataFrame, min_support: float = 0.01) -> DataFrame:
-    spark = final_txn.sparkSession
+    """One row per pair of categories held together by a customer.
+
+    Only categories held by at least ``min_support`` of the customers take part, which bounds
+    the size of a set.
+    """
     holdings = final_txn.select("customer_id", "category").distinct()
-    n = final_txn.select("customer_id").distinct().count()
-    support = holdings.groupBy("category").agg(F.count(F.lit(1)).alias("holders"))
-    kept = support.where(F.col("holders") >= F.lit(min_support * n)).orderBy("category").collect()
-    cats = [r["category"] for r in kept]
-    holders = {r["category"]: r["holders"] for r in kept}
-    schema = ("category_a string, category_b string, customers_both bigint, customers_a bigint, "
-              "customers_b bigint, lift double")
-    if len(cats) < 2:
-        return spark.createDataFrame([], schema)
-    flags = holdings.where(F.col("category").isin(*cats)).groupBy("customer_id").agg(
-        *[F.max(F.col("category") == F.lit(c)).alias(f"_h{i}") for i, c in enumerate(cats)])
-    pairs = list(combinations(range(len(cats)), 2))
-    counts = flags.agg(*[F.count_if(F.col(f"_h{i}") & F.col(f"_h{j}")).alias(f"_p{i}_{j}") for i, j in pairs]).first()
-    rows = []
-    for i, j in pairs:
-        both = counts[f"_p{i}_{j}"]
-        if both:
-            a, b = cats[i], cats[j]
-            rows.append((a, b, both, holders[a], holders[b], both * n / (holders[a] * holders[b])))
-    return spark.createDataFrame(rows, schema)
+    everyone = final_txn.agg(F.count_distinct("customer_id").alias("n"))
+    kept = (holdings.groupBy("category").agg(F.count("*").alias("holders"))
+            .crossJoin(F.broadcast(everyone)).where(F.col("holders") >= F.col("n") * F.lit(min_support)))  # one row
+    sets = (holdings.join(kept.select("category"), "category").groupBy("customer_id")
+            .agg(F.array_sort(F.collect_set("category")).alias("held"))
+            .groupBy("held").agg(F.count("*").alias("customers")))
+    pairs = (sets.select("held", "customers", F.posexplode("held").alias("place", "category_a"))
+             .select("customers", "category_a", F.explode(F.expr("slice(held, place + 2, size(held))")).alias("category_b"))
+             .groupBy("category_a", "category_b").agg(F.sum("customers").alias("customers_both")))
+    a = kept.select(F.col("category").alias("category_a"), F.col("holders").alias("customers_a"), "n")
+    b = kept.select(F.col("category").alias("category_b"), F.col("holders").alias("customers_b"))
+    lift = F.col("customers_both") * F.col("n") / (F.col("customers_a") * F.col("customers_b"))
+    return pairs.join(a, "category_a").join(b, "category_b").select(
+        "category_a", "category_b", "customers_both", "customers_a", "customers_b", lift.alias("lift"))

@@ -41,10 +41,9 @@ def approx_daily_distinct_customers(final_txn: DataFrame, rsd: float = 0.01) ->
         F.approx_count_distinct("customer_id", rsd).alias("customers_approx"))
 
 
-def monthly_spend_rollup(final_txn: DataFrame, customers: DataFrame) -> DataFrame:
+def monthly_spend_rollup(with_country: DataFrame) -> DataFrame:
     """Spend, transactions and customers per (country, month), per country and overall."""
-    rows = _timed(final_txn).join(customers.select("customer_id", "country"), "customer_id")
-    rows = rows.withColumn("month", F.trunc(F.to_date("timestamp"), "month"))
+    rows = _timed(with_country).withColumn("month", F.trunc(F.to_date("timestamp"), "month"))
     agg = rows.rollup("country", "month").agg(
         F.grouping_id().alias("_g"),
         F.count(F.lit(1)).alias("transactions"),
@@ -187,11 +186,10 @@ def amount_outliers(final_txn: DataFrame, threshold: float = 3.0, min_values: in
             .where(F.abs(F.col("z_score")) > F.lit(threshold)))
 
 
-def currency_country_mismatch(final_txn: DataFrame, customers: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def currency_country_mismatch(with_country: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Transactions paid in a currency other than the home currency of the customer's country."""
-    rows = final_txn.join(customers.select("customer_id", "country"), "customer_id")
     home = lookup(settings.country_currency, F.col("country"))
-    return (rows.where(~F.coalesce(F.col("currency") == home, F.lit(False)))
+    return (with_country.where(~F.coalesce(F.col("currency") == home, F.lit(False)))
             .groupBy("country", "currency")
             .agg(F.count(F.lit(1)).alias("transactions"), F.count_distinct("customer_id").alias("customers"),
                  sum_eur(F.col("amount_in_eur")).alias("spend_eur")))

@@ -74,14 +74,24 @@ def _finish_monetary(settings: Settings) -> dict[str, Column]:
     }
 
 
+def _activity() -> list[Column]:
+    return [F.count(F.lit(1)).alias("transaction_count"), F.min("timestamp").alias("first_transaction_date"),
+            F.max("timestamp").alias("last_transaction_date")]
+
+
+def customer_totals(final_txn: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Spend, count and recency per customer: one aggregation without any ordered work."""
+    totals = final_txn.groupBy("customer_id").agg(*_monetary(settings), *_activity()).withColumns(_finish_monetary(settings))
+    return add_recency(totals, final_txn, settings).select(
+        "customer_id", "total_spend", "transaction_count", "days_since_last_transaction")
+
+
 def customer_aggregates(final_txn: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """One row per customer with every feature that does not need the reference date."""
     gapped = with_gaps(final_txn)
     agg = gapped.groupBy("customer_id").agg(
         *_monetary(settings),
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.min("timestamp").alias("first_transaction_date"),
-        F.max("timestamp").alias("last_transaction_date"),
+        *_activity(),
         F.avg("gap_days").alias("mean_interevent_days"),
         F.stddev_samp("gap_days").alias("std_interevent_days"),
         F.mode("category", deterministic=True).alias("preferred_category"),

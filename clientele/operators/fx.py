@@ -22,12 +22,12 @@ def effective_rates(fx: DataFrame) -> DataFrame:
         "currency", "rate_date", "rate_to_eur")
 
 
-def rate_calendar(fx: DataFrame, until: DataFrame) -> DataFrame:
-    """One row per currency and day from its first usable rate to ``until._end`` with the
+def rate_calendar(fx: DataFrame) -> DataFrame:
+    """One row per currency and day from its first usable rate to the last day of the rate table, with the
     latest usable rate on or before that day."""
     eff = effective_rates(fx)
-    span = eff.groupBy("currency").agg(F.min("rate_date").alias("_start"), F.max("rate_date").alias("_last"))
-    span = span.crossJoin(F.broadcast(until)).withColumn("_stop", F.greatest("_last", F.coalesce("_end", "_last")))
+    span = eff.groupBy("currency").agg(F.min("rate_date").alias("_start"))
+    span = span.crossJoin(F.broadcast(eff.agg(F.max("rate_date").alias("_stop"))))  # one row
     days = span.select("currency", F.explode(F.sequence("_start", "_stop")).alias("day"))
     joined = days.join(eff.withColumnRenamed("rate_date", "day").withColumn("rate_date", F.col("day")),
                        ["currency", "day"], "left")
@@ -40,9 +40,10 @@ def rate_calendar(fx: DataFrame, until: DataFrame) -> DataFrame:
 def with_dated_rate(final_txn: DataFrame, fx: DataFrame) -> DataFrame:
     """Adds rate_date, rate_to_eur and amount_in_eur_dated: the latest usable rate on or before
     the transaction date (null without a timestamp, for an unknown currency or before the first rate)."""
-    until = final_txn.agg(F.to_date(F.max("timestamp")).alias("_end"))
-    calendar = rate_calendar(fx, until)
-    rows = final_txn.withColumn("day", F.to_date("timestamp"))
+    calendar = rate_calendar(fx)
+    last = effective_rates(fx).agg(F.max("rate_date").alias("_last"))  # later days have the rates of this one
+    day = F.when(F.col("timestamp").isNotNull(), F.least(F.to_date("timestamp"), F.col("_last")))
+    rows = final_txn.crossJoin(F.broadcast(last)).withColumn("day", day).drop("_last")
     joined = rows.join(F.broadcast(calendar), ["currency", "day"], "left").drop("day")
     return joined.withColumn("amount_in_eur_dated", round2(F.col("amount") * F.col("rate_to_eur")))
 

@@ -47,6 +47,16 @@ def upsert_merge(customers: DataFrame, events: DataFrame) -> DataFrame:
     return out
 
 
+def transactions_with_version(final_txn: DataFrame, history: DataFrame) -> DataFrame:
+    """Final transactions with the customer version in force at their time (nulls if there is none)."""
+    t = F.col("timestamp")
+    versions = history.withColumnRenamed("customer_id", "_id")
+    in_force = ((F.col("customer_id") == F.col("_id")) & (F.col("valid_from").isNull() | (F.col("valid_from") <= t))
+                & (F.col("valid_to").isNull() | (F.col("valid_to") > t)) & t.isNotNull())
+    return final_txn.join(versions, in_force, "left").select(
+        "transaction_id", "customer_id", "timestamp", "amount_in_eur", "version", "country", "signup_date", "email")
+
+
 def scd2_history(customers: DataFrame, events: DataFrame) -> DataFrame:
     """Every version of every customer with its validity interval.
 

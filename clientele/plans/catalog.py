@@ -7,9 +7,10 @@ does not parse becomes null (the jobs in ``plans.etl`` default to strict).
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clientele.operators import affinity, analytics, audits, currency, fx, history, identity, quality, sampling
 from clientele.operators import features as feat
@@ -18,11 +19,12 @@ from clientele.operators.cleaning import clean_transactions as clean_txn_op
 from clientele.plans import etl, incremental
 from clientele.plans import feature_job as feature_job_plan
 from clientele.plans.feature_job import build_features
-from clientele.runtime import scratch_path
-from clientele.schemas import FEATURES
+from clientele.plans.merge import as_changes, current_customers, merge_changes, merge_latest
+from clientele.runtime import scratch_path, staged
+from clientele.schemas import FEATURES, FINAL_TRANSACTIONS
 from clientele.sources.sinks import read_table_output
 from clientele.plans.inputs import load_cleaned
-from clientele.settings import LENIENT
+from clientele.settings import LENIENT, TRANSACTION_FILE_ORDER
 from clientele.sources import read_customer_master, read_customer_updates, read_fx_rates, read_txn_log
 
 
@@ -49,8 +51,19 @@ def final_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def etl_without_inference(spark: SparkSession, root: str) -> DataFrame:
-    """Final transactions with currency inference switched off."""
-    return load_cleaned(spark, root, LENIENT.with_(infer_missing_currency=False)).final
+    """The cleaning job with currency inference switched off, and its written transactions."""
+    out = scratch_path(spark, "etl-without-inference")
+    settings = LENIENT.with_(infer_missing_currency=False)
+    etl.run_etl(read_customer_master(spark, root), read_txn_log(spark, root), out, settings)
+    return etl.reload_cleaned(spark, out)[1]
+
+
+def etl_with_extra_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaning job with all columns carried through, so each transaction names its file and line."""
+    out = scratch_path(spark, "etl-extra")
+    done = etl.run_etl(read_customer_master(spark, root), read_txn_log(spark, root), out, LENIENT, keep_extra=True)
+    txn = etl.reload_cleaned(spark, out, done.run_id, done.customers.schema, done.transactions.schema)[1]
+    return txn.select(*FINAL_TRANSACTIONS.names, *[c for c in txn.columns if c not in FINAL_TRANSACTIONS.names])
 
 
 # ------------------------------------------------------------------ features
@@ -64,11 +77,11 @@ def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spend_threshold(spark: SparkSession, root: str) -> DataFrame:
-    return flags.spend_threshold(feat.customer_rfm(load_cleaned(spark, root, materialize=True).final, LENIENT), LENIENT)
+    return flags.spend_threshold(_totals(spark, root), LENIENT)
 
 
 def customer_flags(spark: SparkSession, root: str) -> DataFrame:
-    return flags.customer_flags(feat.customer_rfm(load_cleaned(spark, root, materialize=True).final, LENIENT), LENIENT)
+    return flags.customer_flags(staged(customer_rfm(spark, root), "rfm"), LENIENT)
 
 
 def customer_features(spark: SparkSession, root: str) -> DataFrame:
@@ -140,16 +153,26 @@ def quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ analytics
 
-def _rfm(spark: SparkSession, root: str) -> DataFrame:
-    return feat.customer_rfm(load_cleaned(spark, root, materialize=True).final, LENIENT)
+def _totals(spark: SparkSession, root: str) -> DataFrame:
+    """Spend, count and recency per customer, written once since the analyses read it several times."""
+    return staged(feat.customer_totals(load_cleaned(spark, root, materialize=True).final, LENIENT), "totals")
 
 
 def rfm_quintile_scores(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.quintile_scores(_rfm(spark, root).persist())
+    return analytics.quintile_scores(_totals(spark, root))
+
+
+def rfm_quintile_scores_dated(spark: SparkSession, root: str) -> DataFrame:
+    """Quintile scores with spend at the exchange rates of the transaction dates."""
+    final = load_cleaned(spark, root, materialize=True).final
+    dated = fx.dated_fx_customer_spend(final, read_fx_rates(spark, root))
+    totals = feat.customer_totals(final, LENIENT).drop("total_spend").join(
+        dated.select("customer_id", F.col("spend_dated_eur").alias("total_spend")), "customer_id")
+    return analytics.quintile_scores(staged(totals, "dated-totals"))
 
 
 def spend_concentration(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.spend_concentration(_rfm(spark, root).persist())
+    return analytics.spend_concentration(_totals(spark, root))
 
 
 def interpurchase_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -161,17 +184,15 @@ def amount_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def currency_country_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    c = load_cleaned(spark, root)
-    return analytics.currency_country_mismatch(c.final, c.customers)
+    return analytics.currency_country_mismatch(load_cleaned(spark, root).final_with_country)
 
 
 def category_affinity_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return affinity.category_affinity_pairs(load_cleaned(spark, root, materialize=True).final.persist())
+    return affinity.category_affinity_pairs(load_cleaned(spark, root, materialize=True).final)
 
 
 def monthly_spend_rollup(spark: SparkSession, root: str) -> DataFrame:
-    c = load_cleaned(spark, root)
-    return analytics.monthly_spend_rollup(c.final, c.customers)
+    return analytics.monthly_spend_rollup(load_cleaned(spark, root).final_with_country)
 
 
 def quarterly_spend_pivot(spark: SparkSession, root: str) -> DataFrame:
@@ -180,7 +201,7 @@ def quarterly_spend_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 def top_customers_per_country(spark: SparkSession, root: str) -> DataFrame:
     c = load_cleaned(spark, root, materialize=True)
-    return analytics.top_customers_per_country(feat.customer_rfm(c.final, LENIENT), c.customers)
+    return analytics.top_customers_per_country(feat.customer_totals(c.final, LENIENT), c.customers)
 
 
 def running_spend(spark: SparkSession, root: str) -> DataFrame:
@@ -209,7 +230,7 @@ def approx_daily_distinct_customers(spark: SparkSession, root: str) -> DataFrame
 
 
 def approx_spend_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.approx_spend_quantiles(_rfm(spark, root))
+    return analytics.approx_spend_quantiles(_totals(spark, root))
 
 
 def approx_heavy_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -230,13 +251,20 @@ def orphan_transaction_list(spark: SparkSession, root: str) -> DataFrame:
     return audits.orphan_transaction_list(c.inferred, c.customers, c.raw_customers)
 
 
+def _rejected(spark: SparkSession, root: str, table: str) -> DataFrame:
+    out = scratch_path(spark, "rejected")
+    etl.run_etl(read_customer_master(spark, root), read_txn_log(spark, root), out, LENIENT)
+    return read_table_output(spark, out, table, fmt="parquet")
+
+
 def txn_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    c = load_cleaned(spark, root)
-    return audits.txn_quarantine(c.raw_txn, c.customers)
+    """Raw transaction rows that the cleaning job left out, as written next to its output."""
+    return _rejected(spark, root, etl.TRANSACTIONS_REJECTED)
 
 
 def customer_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return audits.customer_quarantine(read_customer_master(spark, root))
+    """Raw customer rows that the cleaning job left out, as written next to its output."""
+    return _rejected(spark, root, etl.CUSTOMERS_REJECTED)
 
 
 def dated_fx_conversion(spark: SparkSession, root: str) -> DataFrame:
@@ -265,7 +293,17 @@ def customer_state_as_of(spark: SparkSession, root: str, as_of: datetime = datet
 
 
 def customer_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
-    return history.upsert_merge(load_cleaned(spark, root).customers, _events(spark, root))
+    """The stored customer table after the change feed: cleaned customers first, then their changes."""
+    target = scratch_path(spark, "customers")
+    base = load_cleaned(spark, root).customers
+    merge_changes(as_changes(base), target)
+    return current_customers(merge_changes(_events(spark, root), target))
+
+
+def transactions_with_customer_version(spark: SparkSession, root: str) -> DataFrame:
+    """Final transactions with the customer record in force when they happened."""
+    c = load_cleaned(spark, root, materialize=True)
+    return history.transactions_with_version(c.final, history.scd2_history(c.customers, _events(spark, root)))
 
 
 def shared_email_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -286,9 +324,11 @@ def inactive_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_wins_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Final transactions where the last valid copy of an id wins (corrections replace)."""
+    """Final transactions from a stored table where a later valid copy of an id replaces the earlier one."""
     c = load_cleaned(spark, root)
-    latest = clean_txn_op(c.raw_txn, last_wins=True)
+    copies = clean_txn_op(c.raw_txn, keep=TRANSACTION_FILE_ORDER, last_wins=True)
+    latest = merge_latest(copies, scratch_path(spark, "latest"), "transactions", "transaction_id", TRANSACTION_FILE_ORDER)
+    latest = latest.drop(*TRANSACTION_FILE_ORDER)
     return currency.final_transactions(latest, c.customers, LENIENT)
 
 
@@ -336,6 +376,16 @@ def feature_job(spark: SparkSession, root: str) -> DataFrame:
     return read_table_output(spark, out, feature_job_plan.FEATURES_OUT, FEATURES)
 
 
+def feature_rerun_new_settings(spark: SparkSession, root: str) -> DataFrame:
+    """Features built again from the written tables, with another reference date and other thresholds."""
+    out = scratch_path(spark, "feature-rerun")
+    etl.run_etl(read_customer_master(spark, root), read_txn_log(spark, root), out, LENIENT)
+    other = LENIENT.with_(reference_date=date(2024, 6, 30), high_value_quantile=0.9, churn_days=90)
+    for settings in (LENIENT, other):
+        feature_job_plan.run_feature_job(*etl.reload_cleaned(spark, out), out, settings)
+    return read_table_output(spark, out, feature_job_plan.FEATURES_OUT, FEATURES)
+
+
 def full_job(spark: SparkSession, root: str) -> DataFrame:
     """Cleaning and feature jobs in one application, tables handed over in memory."""
     out = scratch_path(spark, "full-job")
@@ -382,11 +432,12 @@ def incremental_load_restart(spark: SparkSession, root: str, batch_days: int = 9
 # ------------------------------------------------------------------- models
 
 def kmeans_rfm_segments(spark: SparkSession, root: str) -> DataFrame:
-    return models.kmeans_segments(_rfm(spark, root).persist())
+    return models.kmeans_segments(_totals(spark, root))
 
 
 def churn_propensity_model(spark: SparkSession, root: str) -> DataFrame:
-    return models.churn_propensity(load_cleaned(spark, root, materialize=True).final)
+    c = load_cleaned(spark, root, materialize=True)
+    return models.churn_propensity(c.final, c.customers)
 
 
 def clv_forecast(spark: SparkSession, root: str) -> DataFrame:

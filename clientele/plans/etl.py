@@ -4,6 +4,7 @@ Outputs (one committed run under ``output_dir``):
 
 * ``customers_cleaned``: customer_id, country, signup_date, email, sorted by id;
 * ``transactions_cleaned``: final transactions with amount_in_eur, sorted by id;
+* ``customers_rejected`` and ``transactions_rejected``: the raw rows left out, each with the reason;
 * ``reports/<name>``: the quality reports as small parquet tables.
 
 In strict mode (the default) any present signup date or timestamp text that
@@ -18,9 +19,11 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clientele.operators import quality
-from clientele.operators.cleaning import clean_customers, clean_transactions
+from clientele.operators import audits, quality
+from clientele.operators.cleaning import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS, clean_customers, clean_transactions
 from clientele.operators.currency import final_from_joined, inference_join, inferred_from_joined
 from clientele.schemas import CLEAN_CUSTOMERS, FINAL_TRANSACTIONS
 from clientele.settings import DEFAULT, Settings
@@ -28,6 +31,8 @@ from clientele.sources.sinks import commit_run, new_run_id, read_table_output, w
 
 CUSTOMERS_OUT = "customers_cleaned"
 TRANSACTIONS_OUT = "transactions_cleaned"
+CUSTOMERS_REJECTED = "customers_rejected"
+TRANSACTIONS_REJECTED = "transactions_rejected"
 
 
 @dataclass
@@ -46,6 +51,7 @@ def etl_reports(raw_customers: DataFrame, raw_txn: DataFrame, customers: DataFra
     function and the caller decides when and where to run it.
     """
     after = inferred if inferred is not None else txn
+    stages = ["before_inference"] if inferred is None else ["before_inference", "after_inference"]
     reports = {
         "customer_audit": lambda: quality.customer_audit(raw_customers, customers),
         "transaction_audit": lambda: quality.transaction_audit(raw_txn, txn),
@@ -53,8 +59,8 @@ def etl_reports(raw_customers: DataFrame, raw_txn: DataFrame, customers: DataFra
         "country_distribution": lambda: quality.country_distribution(customers),
         "category_distribution": lambda: quality.category_distribution(txn),
         "amount_stats": lambda: quality.amount_stats(txn),
-        "transaction_profile": lambda: quality.transaction_profile(txn, after),
-        "currency_distribution": lambda: quality.currency_distribution(txn, after),
+        "transaction_profile": lambda: quality.transaction_profile(txn, after).where(F.col("stage").isin(stages)),
+        "currency_distribution": lambda: quality.currency_distribution(txn, after).where(F.col("stage").isin(stages)),
         "orphan_audit": lambda: quality.orphan_audit(after, customers, raw_txn, final),
     }
     if inferred is not None:
@@ -73,14 +79,20 @@ def run_concurrently(tasks: dict[str, Callable[[], object]], spark: SparkSession
 
 
 def run_etl(raw_customers: DataFrame, raw_txn: DataFrame, output_dir: str, settings: Settings = DEFAULT,
-            run_id: str | None = None, commit: bool = True) -> EtlResult:
-    """Runs the cleaning job and writes its outputs as one committed run."""
+            run_id: str | None = None, commit: bool = True, keep_extra: bool = False) -> EtlResult:
+    """Runs the cleaning job and writes its outputs as one committed run.
+
+    With ``keep_extra`` the columns that the job does not know pass through unchanged, with the values of
+    the raw row that was kept.
+    """
     spark = raw_customers.sparkSession
     if settings.strict_parsing:
         quality.enforce_strict(raw_customers, raw_txn)
     run_id = run_id or new_run_id()
-    customers = clean_customers(raw_customers, settings).persist(StorageLevel.MEMORY_AND_DISK)
-    txn = clean_transactions(raw_txn).persist(StorageLevel.MEMORY_AND_DISK)
+    extra_c = [c for c in raw_customers.columns if keep_extra and c not in CUSTOMER_COLUMNS]
+    extra_t = [c for c in raw_txn.columns if keep_extra and c not in TRANSACTION_COLUMNS]
+    customers = clean_customers(raw_customers, settings, extra_c).persist(StorageLevel.MEMORY_AND_DISK)
+    txn = clean_transactions(raw_txn, extra_t).persist(StorageLevel.MEMORY_AND_DISK)
     # One join serves inference, its reports, orphan removal and the final table.
     joined = inference_join(txn, customers, settings).persist(StorageLevel.MEMORY_AND_DISK)
     inferred = inferred_from_joined(joined) if settings.infer_missing_currency else None
@@ -97,6 +109,10 @@ def run_etl(raw_customers: DataFrame, raw_txn: DataFrame, output_dir: str, setti
     tasks: dict[str, Callable[[], object]] = {n: report_task(n, b) for n, b in builders.items()}
     tasks["_customers"] = lambda: write_table(customers, output_dir, CUSTOMERS_OUT, run_id, sort_by="customer_id")
     tasks["_transactions"] = lambda: write_table(final, output_dir, TRANSACTIONS_OUT, run_id, sort_by="transaction_id")
+    tasks["_customers_rejected"] = lambda: write_table(
+        audits.customer_quarantine(raw_customers, settings), output_dir, CUSTOMERS_REJECTED, run_id, fmt="parquet")
+    tasks["_transactions_rejected"] = lambda: write_table(
+        audits.txn_quarantine(raw_txn, customers), output_dir, TRANSACTIONS_REJECTED, run_id, fmt="parquet")
     done = run_concurrently(tasks, spark)
     if commit:
         commit_run(spark, output_dir, run_id)
@@ -106,9 +122,10 @@ def run_etl(raw_customers: DataFrame, raw_txn: DataFrame, output_dir: str, setti
     return EtlResult(customers, final, reports, run_id)
 
 
-def reload_cleaned(spark, output_dir: str, run_id: str | None = None) -> tuple[DataFrame, DataFrame]:
+def reload_cleaned(spark, output_dir: str, run_id: str | None = None, customers_schema: StructType = CLEAN_CUSTOMERS,
+                   transactions_schema: StructType = FINAL_TRANSACTIONS) -> tuple[DataFrame, DataFrame]:
     """Reads the cleaned customers and final transactions of the newest committed run,
-    typed with the cleaned schemas (dates and zone-less timestamps)."""
-    customers = read_table_output(spark, output_dir, CUSTOMERS_OUT, CLEAN_CUSTOMERS, run_id=run_id)
-    txn = read_table_output(spark, output_dir, TRANSACTIONS_OUT, FINAL_TRANSACTIONS, run_id=run_id)
+    typed with the cleaned schemas (other ones for tables written with extra columns)."""
+    customers = read_table_output(spark, output_dir, CUSTOMERS_OUT, customers_schema, run_id=run_id)
+    txn = read_table_output(spark, output_dir, TRANSACTIONS_OUT, transactions_schema, run_id=run_id)
     return customers, txn

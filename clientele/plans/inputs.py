@@ -13,9 +13,10 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clientele.operators.cleaning import clean_customers, clean_transactions
-from clientele.operators.currency import final_transactions, infer_currency
+from clientele.operators.currency import final_from_joined, final_transactions, infer_currency, inference_join
 from clientele.runtime import scratch_path
 from clientele.settings import LENIENT, Settings
 from clientele.sources import read_customer_master, read_txn_log
@@ -42,6 +43,12 @@ class Cleaned:
             return final_transactions(self.transactions, self.customers, self.settings)
         return self._final
 
+    @property
+    def final_with_country(self) -> DataFrame:
+        """The final transactions with the customer's country, from the one join that also infers currencies."""
+        joined = inference_join(self.transactions, self.customers, self.settings)
+        return final_from_joined(joined.withColumn("country", F.col("_country")), self.settings)
+
     def materialized(self) -> Cleaned:
         """The same tables with cleaned customers and final transactions written once as
         parquet under the shared checkpoint folder and read back (columns prune, filters push)."""

@@ -377,6 +377,11 @@ hist AS (
 CUSTOMER_SCD2_HISTORY_SQL = EVENTS_CTE + """
 SELECT customer_id, CAST(version AS INTEGER) AS version, country, signup_date, email, valid_from, valid_to,
        valid_to IS NULL AS is_current FROM hist"""
+TRANSACTIONS_WITH_CUSTOMER_VERSION_SQL = EVENTS_CTE + """
+SELECT f.transaction_id, f.customer_id, f."timestamp", f.amount_in_eur, CAST(h.version AS INTEGER) AS version,
+       h.country, h.signup_date, h.email
+FROM final f LEFT JOIN hist h ON h.customer_id = f.customer_id AND f."timestamp" IS NOT NULL
+  AND (h.valid_from IS NULL OR h.valid_from <= f."timestamp") AND (h.valid_to IS NULL OR h.valid_to > f."timestamp")"""
 CUSTOMER_STATE_AS_OF_SQL = EVENTS_CTE + """
 SELECT customer_id, country, signup_date, email, CAST(version AS INTEGER) AS version FROM hist
 WHERE (valid_from IS NULL OR valid_from <= TIMESTAMP '2024-01-01 00:00:00')
@@ -528,6 +533,27 @@ SELECT customer_id, CAST(count(*) AS BIGINT) AS transactions,
               - coalesce(sum(CAST(round(amount_in_eur * 100) AS BIGINT)), 0))) / 100.0 AS difference_eur
 FROM j GROUP BY customer_id"""
 
+RFM_QUINTILE_SCORES_DATED_SQL = DATED_FX_CUSTOMER_SPEND_SQL.replace("\nSELECT customer_id,", "\n, spend AS (SELECT customer_id,", 1) + """),
+scores AS (
+  SELECT r.customer_id, r.days_since_last_transaction AS d,
+         1 + 5 * (rank() OVER (ORDER BY r.transaction_count) - 1) // count(*) OVER () AS f_score,
+         1 + 5 * (rank() OVER (ORDER BY s.spend_dated_eur) - 1) // count(*) OVER () AS m_score
+  FROM rfm r JOIN spend s USING (customer_id)),
+recent AS (
+  SELECT customer_id, 1 + 5 * (rank() OVER (ORDER BY d DESC) - 1) // count(*) OVER () AS r_score
+  FROM scores WHERE d IS NOT NULL)
+SELECT customer_id, CAST(r_score AS INTEGER) AS r_score, CAST(f_score AS INTEGER) AS f_score,
+       CAST(m_score AS INTEGER) AS m_score, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_cell
+FROM scores LEFT JOIN recent USING (customer_id)"""
+ETL_WITH_EXTRA_COLUMNS_SQL = """
+SELECT f.transaction_id, f.customer_id, f.amount, f.currency, f."timestamp", f.category, f.amount_in_eur,
+       k.source_file, k.line_no, k.ingested_at
+FROM final f JOIN (
+  SELECT transaction_id, source_file, line_no, ingested_at,
+         row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at, source_file, line_no) AS rn
+  FROM txn_norm WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL AND amount > 0) k
+ON k.transaction_id = f.transaction_id AND k.rn = 1"""
+
 QUALITY_SCORECARD_SQL = """
 , cm AS (SELECT n.*, count(*) OVER (PARTITION BY n.customer_id) AS k FROM cust_norm n),
 tl AS (SELECT t.*, upper(t.currency) AS up, count(*) OVER (PARTITION BY t.transaction_id) AS k,
@@ -587,6 +613,9 @@ STATEMENTS = {
     "transaction_profile": TRANSACTION_PROFILE_SQL,
     "feature_summary": FEATURE_SUMMARY_SQL,
     "spend_concentration": SPEND_CONCENTRATION_SQL,
+    "rfm_quintile_scores_dated": RFM_QUINTILE_SCORES_DATED_SQL,
+    "etl_with_extra_columns": ETL_WITH_EXTRA_COLUMNS_SQL,
+    "transactions_with_customer_version": TRANSACTIONS_WITH_CUSTOMER_VERSION_SQL,
     "rfm_quintile_scores": RFM_QUINTILE_SCORES_SQL,
     "interpurchase_histogram": INTERPURCHASE_HISTOGRAM_SQL,
     "amount_outliers": AMOUNT_OUTLIERS_SQL,

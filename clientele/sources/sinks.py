@@ -17,7 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# CSV options that keep text and times exactly: no trimming, microseconds kept.
+# CSV options that keep text and times exactly: no trimming, microseconds kept, nulls told from
+# empty texts, line breaks inside quotes.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -26,6 +27,8 @@ CSV_WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
     "emptyValue": '""',
+    "nullValue": r"\N",
+    "lineSep": "\n",
 }
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -34,6 +37,9 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
     "dateFormat": "yyyy-MM-dd",
+    "nullValue": r"\N",
+    "lineSep": "\n",
+    "multiLine": "true",
     "mode": "FAILFAST",
 }
 

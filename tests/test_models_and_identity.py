@@ -11,8 +11,13 @@ from tests.fixtures import CUSTOMER_SCHEMA
 
 
 @pytest.fixture(scope="module")
-def final(spark):
-    return catalog.load_cleaned(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), materialize=True).final
+def cleaned(spark):
+    return catalog.load_cleaned(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), materialize=True)
+
+
+@pytest.fixture(scope="module")
+def final(cleaned):
+    return cleaned.final
 
 
 def test_kmeans_segments_are_a_fixed_point(spark, final):
@@ -27,8 +32,9 @@ def test_kmeans_segments_are_a_fixed_point(spark, final):
     assert ((nearest == pts["segment"].values) | (own - d.min(axis=1) <= 1e-9)).all()
 
 
-def test_churn_model_beats_majority_on_held_out_customers(spark, final):
-    train, _, _ = models.churn_training_set(final, 90)
+def test_churn_model_beats_majority_on_held_out_customers(cleaned):
+    train, score, _ = models.churn_training_set(cleaned.final, cleaned.customers, 90)
+    assert score.count() == cleaned.customers.count()
     fit_part, test_part = train.randomSplit([0.7, 0.3], seed=3)
     model = models.churn_model(fit_part)
     scored = model.transform(test_part)

@@ -8,6 +8,7 @@ from clientele.operators.identity import connected_ids
 from clientele.plans.etl import reload_cleaned, run_etl
 from clientele.plans.feature_job import run_full_job
 from clientele.plans.incremental import incremental_load
+from clientele.plans.merge import as_changes, current_customers, merge_changes
 from clientele.plans.inputs import load_cleaned
 from clientele.settings import LENIENT
 from clientele.sources.csv import read_job_inputs
@@ -58,3 +59,29 @@ def test_a_long_chain_of_shared_addresses_is_one_cluster(spark):
     links = [(i, f"m{i + k}") for i in range(300) for k in (0, 1)]
     rows = connected_ids(spark.createDataFrame(links, "customer_id long, email string")).collect()
     assert {(r.customer_id, r.label) for r in rows} == {(i, 0) for i in range(300)}
+
+
+def test_texts_survive_the_written_tables(spark, tmp_path):
+    # Made-up texts that CSV files could damage.
+    texts = ["", None, "a\nb", "a\r\nb", 'say "x", y', "\\", " pad ", "NA"]
+    rows = [(i, "SE", "2023-01-01", t) for i, t in enumerate(texts)]
+    run_etl(customers_df(spark, rows), txn_df(spark), str(tmp_path), LENIENT)
+    kept = {r.customer_id: r.email for r in reload_cleaned(spark, str(tmp_path))[0].collect()}
+    assert kept == {i: t if t is None else t.lower() for i, t in enumerate(texts)}
+
+
+def test_late_and_repeated_changes_leave_newer_rows_alone(spark, tmp_path):
+    def changes(*rows):
+        return spark.createDataFrame([(c, op, "SE", None, email, at, n) for c, op, email, at, n in rows],
+                                     "customer_id long, op string, country string, signup_date date, email string, "
+                                     "at string, change_id long").withColumn("changed_at", F.col("at").cast("timestamp_ntz"))
+
+    base = spark.createDataFrame([(1, "SE", None, "a"), (2, "SE", None, "b"), (3, "SE", None, "c")],
+                                 "customer_id long, country string, signup_date date, email string")
+    new = changes((1, "upsert", "a2", "2024-01-02", 5), (2, "delete", None, "2024-01-02", 6), (4, "upsert", "d", "2024-01-01", 1))
+    late = changes((1, "upsert", "a1", "2024-01-01", 9), (2, "upsert", "b1", "2024-01-01", 2))
+    merge_changes(as_changes(base), str(tmp_path))
+    for delivery in (new, late, new):
+        stored = merge_changes(delivery, str(tmp_path))
+        assert {(r.customer_id, r.email, r.last_change_id) for r in current_customers(stored).collect()} == {
+            (1, "a2", 5), (3, "c", None), (4, "d", 1)}
