@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientele.llm.gated import GatedModel
@@ -55,6 +55,30 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(map(pa.array, merged())), ["word", "kind", "n"])
 
 
+def _boundary(rows: DataFrame, part: Column, room: int) -> tuple[int | None, int]:
+    """Taking parts from the highest down, the first that exceeds ``room`` rows (None: all fit), and the room left."""
+    for row in sorted(rows.groupBy(part.alias("part")).agg(F.count("*").alias("size")).collect(), reverse=True):
+        if row["size"] > room:
+            return row["part"], room
+        room -= row["size"]
+    return None, room
+
+
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The words with the highest counts, nearly ``most`` and never more.
+
+    A histogram of the counts' logarithms gives the lowest count to take; of the words about as
+    frequent as that, those with the highest hashes fill the room left.  So no task sorts its
+    words or sends any that are not taken.
+    """
+    level, slot = F.floor(64 * F.log("n")), F.pmod("word", F.lit(1024))
+    lowest, room = _boundary(counts, level, most)
+    if lowest is None:
+        return counts
+    edge, _ = _boundary(counts.where(level == lowest), slot, room)
+    return counts.where((level > lowest) | ((level == lowest) & (slot > edge)))
+
+
 @dataclass
 class Lexicon:
     """The frequent words sorted by hash, with count and token of the model (-1: none); totals by kind."""
@@ -67,7 +91,8 @@ class Lexicon:
 
     @classmethod
     def of(cls, counts: DataFrame, frequent: int, modelled: int) -> Lexicon:
-        top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(frequent).toPandas()
+        top = most_frequent(counts.where(F.col("word") != END), frequent).toPandas()
+        top = top.sort_values(["n", "word"], ascending=[False, True])
         end = counts.where(F.col("word") == END).toPandas()["n"].sum()
         word, n = np.r_[END, top["word"].to_numpy(np.int64)], np.r_[end, top["n"].to_numpy(np.int64)]
         token = np.where(np.arange(len(word)) < modelled, np.arange(len(word)), -1)

@@ -7,7 +7,7 @@ import numpy as np
 
 from clientele.llm import queries
 from clientele.llm.gated import GatedModel
-from clientele.llm.scoring import score_documents
+from clientele.llm.scoring import most_frequent, score_documents
 from tests.llm.rows import odd_texts, prose, table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -51,3 +51,13 @@ def test_the_model_tells_more_than_counts(spark, sf001):
     rows = [r for r in queries.language_model_scores(spark, sf001).collect() if r.held_out]
     per_token = [sum(getattr(r, c) for r in rows) / sum(r.n_tokens for r in rows) for c in ("base_score", "score")]
     assert per_token[1] > per_token[0] + 0.05, per_token
+
+
+def test_the_most_frequent_words_are_taken(spark):
+    counts = [(i * 7919, 0, 1 + 100_000 // (i + 1) ** 2) for i in range(5000)]
+    df = spark.createDataFrame(counts, "word long, kind long, n long")
+    for most in (0, 10, 1000, 5000):
+        taken = {r.word: r.n for r in most_frequent(df, most).collect()}
+        assert 0.9 * most <= len(taken) <= most
+        left = [n for word, _, n in counts if word not in taken]
+        assert not taken or not left or min(taken.values()) >= 0.98 * max(left) - 1
