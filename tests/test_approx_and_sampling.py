@@ -22,7 +22,7 @@ def test_daily_distinct_within_bound(spark, root):
 
 
 def test_spend_quantiles_rank_error(spark, root):
-    rfm = catalog._rfm(spark, root).persist()
+    rfm = catalog.customer_rfm(spark, root).persist()
     spends = sorted(r["total_spend"] for r in rfm.select("total_spend").collect())
     n = len(spends)
     for row in analytics.approx_spend_quantiles(rfm).collect():

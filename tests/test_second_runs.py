@@ -5,6 +5,7 @@ import csv
 from pyspark.sql import functions as F
 
 from clientele.operators.identity import connected_ids
+from clientele.plans import catalog
 from clientele.plans.etl import reload_cleaned, run_etl
 from clientele.plans.feature_job import run_full_job
 from clientele.plans.incremental import incremental_load
@@ -85,3 +86,12 @@ def test_late_and_repeated_changes_leave_newer_rows_alone(spark, tmp_path):
         stored = merge_changes(delivery, str(tmp_path))
         assert {(r.customer_id, r.email, r.last_change_id) for r in current_customers(stored).collect()} == {
             (1, "a2", 5), (3, "c", None), (4, "d", 1)}
+
+
+def test_features_built_again_with_other_settings(spark, sf0001):
+    before, after = ({r.customer_id: r.asDict() for r in query(spark, sf0001).collect()}
+                     for query in (catalog.feature_job, catalog.feature_rerun_new_settings))
+    assert before.keys() == after.keys()
+    changed = {c for i, row in after.items() for c in row if row[c] != before[i][c]}
+    assert "days_since_last_transaction" in changed
+    assert changed <= {"days_since_last_transaction", "is_high_value", "is_churning", "is_churning_2"}
