@@ -14,7 +14,7 @@ def duplicate_groups(docs: DataFrame, runs: int = 64, fan_in: int = 8) -> DataFr
     """One row per document: doc_id, keep_id, group_size, kept and text_sha256.
 
     Texts are equal when identical byte by byte; null counts as empty.  Of equal texts
-    the row with the largest doc_id is kept.
+    the row with the largest doc_id is kept (every row that has it, if rows are repeated).
 
     Documents are dealt to ``runs`` runs.  Each run is reduced to one entry per digest, then
     ``fan_in`` neighbouring runs are merged at a time until one is left.  However many

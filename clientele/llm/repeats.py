@@ -91,7 +91,7 @@ def _without_repeats(length: int):
                 covered[first[i]] += 1
                 covered[first[i + 1]] -= 1
             for i, found in enumerate(part["windows"]):
-                if found.is_valid:
+                if found.is_valid and len(found):
                     hashes = words.hashes() if hashes is None else hashes
                     at = np.arange(first[i], first[i + 1] - length + 1)
                     at = at[np.isin(span_hashes(hashes, at, at + length, 2).view(np.int64), found.values.to_numpy())]
@@ -123,13 +123,14 @@ def remove_repeats(docs: DataFrame, length: int = 50, seed_words: int = 10) -> D
     A word goes if it lies in a run of ``length`` words that also occurs in a document
     with a smaller doc_id.  Returns doc_id, n_words, n_removed, repeats (maximal runs of
     removed words: start, end) and kept (the other words, joined by one space).  Null
-    and empty texts have no words; texts shorter than ``length`` stay whole.
+    and empty texts have no words; texts shorter than ``length`` stay whole.  Every row gives one row,
+    repeated rows equal ones; rows without a doc_id stay whole.
     """
     texts = docs.select("doc_id", "text")
     digest = texts.groupBy(F.md5("text").alias("digest")).agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     digest = staged(digest.where("digest IS NOT NULL AND n > 1"), "copied-texts")
     copies = staged(texts.select("doc_id", F.md5("text").alias("digest")).join(digest, "digest")
-                    .where("doc_id > first").select("doc_id"), "copies")
+                    .where("doc_id > first").select("doc_id", "digest"), "copies")
 
     anchors = staged(texts.mapInArrow(_anchors(length, seed_words), "doc_id long, anchor long"), "anchors")
     anchors = anchors.join(copies, "doc_id", "left_anti")
@@ -142,9 +143,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, seed_words: int = 10) -> D
     origin = staged(windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                     .where("low < high").select("anchor", "window", "low"), "repeated-windows")
     repeated = (windows.join(origin, ["anchor", "window"]).where("doc_id > low")
-                .groupBy("doc_id").agg(F.collect_list("window").alias("windows"), F.lit(False).alias("copy")))
-    repeated = repeated.unionByName(copies.select("doc_id", F.lit(None).cast("array<long>").alias("windows"),
-                                                  F.lit(True).alias("copy")))
-    marked = texts.join(repeated, "doc_id", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
+                .select("doc_id", "window").unionByName(copies, allowMissingColumns=True)
+                .groupBy("doc_id").agg(F.collect_list("window").alias("windows"), F.collect_set("digest").alias("copied")))
+    marked = texts.join(repeated, "doc_id", "left").withColumn("copy", F.expr(
+        "CASE WHEN size(copied) > 0 THEN coalesce(array_contains(copied, md5(text)), false) ELSE false END"))
     return marked.mapInArrow(_without_repeats(length), (
         "doc_id long, n_words long, n_removed long, repeats array<struct<start: long, end: long>>, kept string"))

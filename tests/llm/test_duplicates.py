@@ -81,6 +81,15 @@ def test_exact_duplicates(spark, sf001):
         con.execute(queries.EXACT_DUPLICATES_SQL).fetchall())
 
 
+def test_repeated_rows_and_missing_ids_give_a_row_each(spark):
+    a, b = " ".join(prose(7, 80)), " ".join(prose(8, 80))
+    docs = table(spark, {1: a, 2: a, 3: b + " " + a})
+    odd = docs.union(docs).union(docs.where("doc_id = 3").selectExpr("cast(null AS long)", *docs.columns[1:]))
+    rows = remove_repeats(odd).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in rows) == [
+        (0, 160, 0), (1, 80, 0), (1, 80, 0), (2, 80, 80), (2, 80, 80), (3, 160, 80), (3, 160, 80)]
+
+
 def test_empty_table(spark):
     empty = table(spark, {})
     assert not remove_repeats(empty).collect() and not near_duplicates(empty).collect() and not duplicate_groups(empty).collect()
