@@ -127,3 +127,16 @@ def enrich_with_customers(features: DataFrame, customers: DataFrame) -> DataFram
 def feature_table(rfm_with_flags: DataFrame, customers: DataFrame) -> DataFrame:
     """The 22-column feature table in its published column order."""
     return enrich_with_customers(rfm_with_flags, customers).select(*FEATURE_COLUMNS)
+
+
+COMPARED = ("total_spend", "transaction_count", "is_high_value", "is_churning")
+
+
+def feature_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Customers of ``after`` who are missing from ``before`` ("new") or differ in a COMPARED column ("changed")."""
+    old = before.select("customer_id", F.lit(True).alias("known"), *[F.col(c).alias(f"{c}_before") for c in COMPARED])
+    both = after.select("customer_id", *[F.col(c).alias(f"{c}_after") for c in COMPARED]).join(old, "customer_id", "left")
+    same = [F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after")) for c in COMPARED]
+    return (both.where(F.col("known").isNull() | ~(same[0] & same[1] & same[2] & same[3]))
+            .select("customer_id", F.when(F.col("known"), "changed").otherwise("new").alias("change"),
+                    *[f"{c}_{when}" for c in COMPARED for when in ("before", "after")]))

@@ -393,6 +393,17 @@ def full_job(spark: SparkSession, root: str) -> DataFrame:
     return read_table_output(spark, out, feature_job_plan.FEATURES_OUT, FEATURES)
 
 
+def feature_changes_between_runs(spark: SparkSession, root: str, run_at: str = "2024-10-01 00:00:00") -> DataFrame:
+    """What changed for customers between a full job over the files that arrived before ``run_at`` and one over all."""
+    raw_c, raw_t = read_customer_master(spark, root), read_txn_log(spark, root)
+    arrived, runs = F.col("ingested_at") < F.lit(run_at).cast("timestamp_ntz"), []
+    for txn in (raw_t.where(arrived), raw_t):
+        out = scratch_path(spark, "feature-changes")
+        feature_job_plan.run_full_job(raw_c, txn, out, LENIENT)
+        runs.append(read_table_output(spark, out, feature_job_plan.FEATURES_OUT, FEATURES))
+    return feat.feature_changes(*runs)
+
+
 def cleaned_reload_features(spark: SparkSession, root: str) -> DataFrame:
     """Features computed from the cleaned tables written as CSV and read back with their types."""
     out = scratch_path(spark, "reload")

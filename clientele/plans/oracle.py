@@ -583,6 +583,17 @@ SELECT 'customer_master' AS table_name, check_name, CAST(f AS BIGINT) AS failing
 UNION ALL
 SELECT 'txn_log', check_name, CAST(f AS BIGINT), CAST(n AS BIGINT) FROM t"""
 
+_COMPARED = ("total_spend", "transaction_count", "is_high_value", "is_churning")
+FEATURE_CHANGES_SQL = f""",
+earlier AS (
+{CLEANED_CTES.replace("FROM txn_log)", "FROM txn_log WHERE ingested_at < TIMESTAMP '2024-10-01 00:00:00')")}
+{CUSTOMER_FEATURES_SQL}),
+later AS ({CUSTOMER_FEATURES_SQL})
+SELECT a.customer_id, CASE WHEN b.customer_id IS NULL THEN 'new' ELSE 'changed' END AS change,
+       {", ".join(f"b.{c} AS {c}_before, a.{c} AS {c}_after" for c in _COMPARED)}
+FROM later a LEFT JOIN earlier b ON a.customer_id = b.customer_id
+WHERE b.customer_id IS NULL OR {" OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _COMPARED)}"""
+
 # Query name -> statement over the shared CTEs.
 STATEMENTS = {
     "clean_customers": CLEAN_CUSTOMERS_SQL,
@@ -596,6 +607,7 @@ STATEMENTS = {
     "customer_flags": CUSTOMER_FLAGS_SQL,
     "feature_job": CUSTOMER_FEATURES_SQL,
     "full_job": CUSTOMER_FEATURES_SQL,
+    "feature_changes_between_runs": FEATURE_CHANGES_SQL,
     "cleaned_reload_features": CUSTOMER_FEATURES_SQL,
     "etl_rerun_after_stop": FINAL_TRANSACTIONS_SQL,
     "incremental_txn_load": FINAL_TRANSACTIONS_SQL,

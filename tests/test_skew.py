@@ -27,13 +27,13 @@ def events(spark):
 
 
 def test_hot_keys_are_bounded(events):
-    assert hot_keys(events, "cust", max_keys=3) == [1]
-    assert len(hot_keys(events, "cust", max_keys=1000)) <= 1000
+    assert hot_keys(events, "cust", max_keys=3, min_rows=1) == hot_keys(events, "cust", min_rows=500) == [1]
+    assert len(hot_keys(events, "cust", min_rows=1)) == 60 and not hot_keys(events, "cust")
 
 
-@pytest.mark.parametrize("max_keys,width", [(1, 3600), (100000, 600), (1000, 86400)])
-def test_previous_matches_lag(events, max_keys, width):
-    got = with_previous(events, "cust", ["ts", "tid"], "ts", "prev", max_keys=max_keys, width_seconds=width)
+@pytest.mark.parametrize("min_rows,width", [(10_000, 3600), (1, 600), (500, 86400)])
+def test_previous_matches_lag(events, min_rows, width):
+    got = with_previous(events, "cust", ["ts", "tid"], "ts", "prev", min_rows=min_rows, width_seconds=width)
     w = Window.partitionBy("cust").orderBy("ts", "tid")
     want = events.withColumn("prev", F.lag("ts").over(w))
     assert sorted(got.select("tid", "prev").collect()) == sorted(want.select("tid", "prev").collect())
@@ -42,7 +42,7 @@ def test_previous_matches_lag(events, max_keys, width):
 @pytest.mark.parametrize("peers", [False, True])
 def test_running_totals_match_window(events, peers):
     got = with_running_totals(events, "cust", ["ts", "tid"] if not peers else ["ts"], {"s": F.col("v"), "n": F.lit(1)},
-                              peers=peers, max_keys=100000, width_seconds=900)
+                              peers=peers, min_rows=1, width_seconds=900)
     w = Window.partitionBy("cust").orderBy(*(["ts", "tid"] if not peers else ["ts"]))
     frame = (w.rangeBetween if peers else w.rowsBetween)(Window.unboundedPreceding, Window.currentRow)
     want = events.select("tid", F.coalesce(F.sum("v").over(frame), F.lit(0)).alias("s"),
@@ -50,11 +50,11 @@ def test_running_totals_match_window(events, peers):
     assert sorted(got.select("tid", "s", "n").collect()) == sorted(want.collect())
 
 
-@pytest.mark.parametrize("max_keys,width", [(1, 3600), (100000, 600)])
-def test_next_matches_lead(events, max_keys, width):
+@pytest.mark.parametrize("min_rows,width", [(10_000, 3600), (1, 600)])
+def test_next_matches_lead(events, min_rows, width):
     from clientele.operators.sequences import with_next
 
-    got = with_next(events, "cust", ["ts", "tid"], "ts", "nxt", max_keys=max_keys, width_seconds=width)
+    got = with_next(events, "cust", ["ts", "tid"], "ts", "nxt", min_rows=min_rows, width_seconds=width)
     w = Window.partitionBy("cust").orderBy("ts", "tid")
     want = events.withColumn("nxt", F.lead("ts").over(w))
     assert sorted(got.select("tid", "nxt").collect()) == sorted(want.select("tid", "nxt").collect())
