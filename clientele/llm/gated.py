@@ -22,6 +22,27 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+class Moments:
+    """Adam's running means of gradients and of their squares."""
+
+    def __init__(self, size: int):
+        self.first, self.second, self.step = np.zeros(size, np.float32), np.zeros(size, np.float32), 0
+
+    def change(self, grads: np.ndarray, rate: float) -> np.ndarray:
+        self.step += 1
+        self.first *= np.float32(0.9)
+        self.first += np.float32(0.1) * grads
+        self.second *= np.float32(0.999)
+        grads *= grads
+        grads *= np.float32(0.001)
+        self.second += grads
+        out = np.sqrt(self.second, out=grads)
+        out += np.float32(1e-8)
+        np.divide(self.first, out, out=out)
+        out *= np.float32(rate * np.sqrt(1 - 0.999**self.step) / (1 - 0.9**self.step))
+        return out
+
+
 class GatedModel:
     """``words`` tokens in classes of CLASS neighbours, and ``kinds`` tokens that stand for all other words."""
 
@@ -29,16 +50,30 @@ class GatedModel:
         r = np.random.default_rng(seed)
         self.words, self.hidden = words, hidden
         self.groups = -(-words // CLASS)
-        draw = lambda *shape: (0.1 * r.standard_normal(shape)).astype(np.float32)
-        self.given = draw(words + kinds, 3 * hidden)
-        self.recur = draw(hidden, 3 * hidden)
-        self.to_class, self.class_bias = draw(hidden, self.groups + kinds), np.zeros(self.groups + kinds, np.float32)
-        self.to_word, self.word_bias = draw(self.groups, hidden, CLASS), np.zeros((self.groups, CLASS), np.float32)
+        self.shapes = [(words + kinds, 3 * hidden), (hidden, 3 * hidden), (hidden, self.groups + kinds),
+                       (self.groups, hidden, CLASS), (self.groups + kinds,), (self.groups, CLASS)]
+        drawn = sum(int(np.prod(s)) for s in self.shapes[:4])
+        self.weights = np.zeros(sum(int(np.prod(s)) for s in self.shapes), np.float32)
+        self.weights[:drawn] = 0.1 * r.standard_normal(drawn)
         if words % CLASS:
-            self.word_bias[-1, words % CLASS :] = -1e9
+            self.parts(self.weights)[5][-1, words % CLASS :] = -1e9
+        self.load(self.weights)
+
+    def parts(self, flat: np.ndarray) -> list[np.ndarray]:
+        """Views of a vector of all weights (or of their gradients), one for each layer."""
+        cuts = np.cumsum([int(np.prod(s)) for s in self.shapes])[:-1]
+        return [x.reshape(s) for x, s in zip(np.split(flat, cuts), self.shapes)]
+
+    def load(self, weights: np.ndarray) -> None:
+        self.weights = weights.astype(np.float32)
+        self.given, self.recur, self.to_class, self.to_word, self.class_bias, self.word_bias = self.parts(self.weights)
+
+    def __getstate__(self) -> dict:
+        return {k: getattr(self, k) for k in ("words", "hidden", "groups", "shapes", "weights")}
 
-    def parameters(self) -> list[np.ndarray]:
-        return [self.given, self.recur, self.to_class, self.class_bias, self.to_word, self.word_bias]
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self.load(self.weights)
 
     def step(self, state: np.ndarray, token: np.ndarray):
         """The state after ``token``, and the gates (for training)."""
@@ -79,9 +114,9 @@ class GatedModel:
             states.append(state)
             state, gates = self.step(state, token)
             kept.append(gates)
-        flat, h, weight = tokens.ravel(), np.concatenate(states), real.ravel().astype(np.float32) / max(1, real.sum())
-        grads = [np.zeros_like(p) for p in self.parameters()]
-        given, recur, to_class, class_bias, to_word, word_bias = grads
+        flat, h, weight = tokens.ravel(), np.concatenate(states), real.ravel() * np.float32(1 / max(1, int(real.sum())))
+        grads = np.zeros_like(self.weights)
+        given, recur, to_class, to_word, class_bias, word_bias = self.parts(grads)
         group = self._class_of(flat)
         d = _softmax(h @ self.to_class + self.class_bias)
         d[np.arange(len(d)), group] -= 1
@@ -97,23 +132,23 @@ class GatedModel:
             word_bias[g] = d.sum(axis=0)
             back[at] += d @ self.to_word[g].T
         back = back.reshape(*tokens.shape, n)
-        later = np.zeros_like(state)
+        later, to_x, to_h = np.zeros_like(state), np.empty((*tokens.shape, 3 * n), np.float32), np.empty((*tokens.shape, 3 * n), np.float32)
         for t in range(len(tokens) - 1, -1, -1):
             (gates, new, inner), before = kept[t], states[t]
             z, r = gates[:, :n], gates[:, n:]
             d_new = later * (1 - z) * (1 - new * new)
-            d_x = np.concatenate([later * (before - new) * z * (1 - z), d_new * inner * r * (1 - r), d_new], axis=1)
-            d_h = np.concatenate([d_x[:, : 2 * n], d_new * r], axis=1)
-            np.add.at(given, tokens[t], d_x)
-            recur += before.T @ d_h
-            later = (later * z + d_h @ self.recur.T) * ~fresh[t][:, None] + 0
-            later += back[t] * ~fresh[t][:, None]
+            d_x, d_h = to_x[t], to_h[t]
+            d_x[:, :n], d_x[:, n : 2 * n], d_x[:, 2 * n :] = later * (before - new) * z * (1 - z), d_new * inner * r * (1 - r), d_new
+            d_h[:, : 2 * n], d_h[:, 2 * n :] = d_x[:, : 2 * n], d_new * r
+            later = (later * z + d_h @ self.recur.T + back[t]) * ~fresh[t][:, None]
+        recur += h.T @ to_h.reshape(-1, 3 * n)
+        order = np.argsort(flat, kind="stable")
+        begin = np.flatnonzero(np.r_[True, np.diff(flat[order]) != 0])
+        given[flat[order[begin]]] = np.add.reduceat(to_x.reshape(-1, 3 * n)[order], begin)
         return grads, state
 
-    def fit(self, texts: list[np.ndarray], epochs: int = 4, streams: int = 64, window: int = 32, rate: float = 4e-3):
-        """Adam over truncated windows; ``texts`` are laid end to end in parallel streams."""
-        if not texts:
-            return self
+    def fit(self, texts: list[np.ndarray], moments: Moments, rate: float = 4e-3, streams: int = 64, window: int = 32) -> None:
+        """One pass of Adam over truncated windows; ``texts`` are laid end to end in parallel streams."""
         flat = np.concatenate(texts)
         fresh = np.zeros(len(flat), bool)
         fresh[np.cumsum([0, *map(len, texts[:-1])])] = True
@@ -121,19 +156,11 @@ class GatedModel:
         fill = streams * length - len(flat)
         lay = lambda x, with_: np.r_[x, np.full(fill, with_, x.dtype)].reshape(streams, length).T
         real, flat, fresh = lay(np.ones(len(flat), bool), False), lay(flat, 0), lay(fresh, True)
-        first, second = ([np.zeros_like(p) for p in self.parameters()] for _ in range(2))
-        step, total = 0, epochs * (length // window)
-        for _ in range(epochs):
-            state = np.zeros((streams, self.hidden), np.float32)
-            for t in range(0, length, window):
-                at, step = slice(t, t + window), step + 1
-                grads, state = self.gradients(state, flat[at], fresh[at], real[at])
-                pace = rate * (1 - 0.9 * step / total) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-                for p, g, m, v in zip(self.parameters(), grads, first, second):
-                    m += 0.1 * (g - m)
-                    v += 0.001 * (g * g - v)
-                    p -= np.float32(pace) * m / (np.sqrt(v) + np.float32(1e-8))
-        return self
+        state = np.zeros((streams, self.hidden), np.float32)
+        for t in range(0, length, window):
+            at = slice(t, t + window)
+            grads, state = self.gradients(state, flat[at], fresh[at], real[at])
+            self.weights -= moments.change(grads, rate)
 
     def score(self, flat: np.ndarray, edges: np.ndarray, window: int = 32) -> np.ndarray:
         """Sum of the natural log probabilities of each text ``flat[edges[i]:edges[i + 1]]``.

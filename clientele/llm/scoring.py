@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientele.llm.gated import GatedModel
+from clientele.llm.gated import GatedModel, Moments
 from clientele.llm.words import slices, split_words
 from clientele.runtime import staged
 
@@ -24,6 +25,8 @@ KINDS = 8
 #: Stands for the end of a text among the hashes of words.
 END = 0
 _HELD = 4_000_000
+#: Weights that are averaged together.
+_PIECE = 64
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,20 +115,62 @@ class Lexicon:
         return np.where(found, self.n[at], -1), np.where(token < 0, self.words + kind, token).astype(np.int32)
 
 
-def train(docs: DataFrame, lexicon: Lexicon, passages: int = 3000, characters: int = 2000) -> GatedModel:
-    """Learns from one passage each of about ``passages`` documents (a text no longer than it is taken whole)."""
-    count = max(1, docs.count())
-    place = F.expr(f"1 + pmod(xxhash64(doc_id, 3), greatest(1, char_length(text) - {characters - 1}))").cast("int")
-    drawn = (docs.where(F.expr("pmod(xxhash64(doc_id, 2), 1000000)") < 1e6 * passages / count)
-             .select("doc_id", F.coalesce(F.substring("text", place, F.lit(characters)), F.lit("")).alias("text"),
-                     F.coalesce(place + characters > F.char_length("text"), F.lit(True)).alias("ended"))
-             .limit(2 * passages).toPandas().sort_values("doc_id"))
-    texts = []
-    for text, ended in zip(drawn["text"], drawn["ended"]):
-        word, kind, _ = _tokens(pa.array([text]))
-        token = lexicon.look_up(word, kind)[1]
-        texts.append(token if ended else token[:-1])
-    return GatedModel(lexicon.words, KINDS).fit([t for t in texts if len(t)])
+def _learn(model: GatedModel, rate: float):
+    """One pass over the texts of a partition; returns its weights in pieces, with the number of tokens learned."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moments, held, size, total = Moments(len(model.weights)), [], 0, 0
+        for batch in batches:
+            for tokens in batch["tokens"]:
+                held.append(np.frombuffer(tokens.as_buffer(), np.int32))
+                size += len(held[-1])
+                if size > _HELD // 4:
+                    model.fit(held, moments, rate)
+                    held, size, total = [], 0, total + size
+        if held:
+            model.fit(held, moments, rate)
+            total += size
+        if total:
+            pieces = [model.weights[i : i + _PIECE].tobytes() for i in range(0, len(model.weights), _PIECE)]
+            yield pa.record_batch([pa.array(range(len(pieces)), pa.int64()), pa.array([total] * len(pieces), pa.int64()),
+                                   pa.array(pieces, pa.binary())], ["piece", "n", "weights"])
+
+    return run
+
+
+def _mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of each piece of the weights, by the number of tokens."""
+    sums: dict[int, tuple[int, np.ndarray]] = {}
+    for batch in batches:
+        for piece, n, weights in zip(*(column.to_pylist() for column in batch.columns)):
+            before, total = sums.get(piece, (0, 0.0))
+            sums[piece] = before + n, total + n * np.frombuffer(weights, np.float32).astype(np.float64)
+    yield pa.record_batch([pa.array(list(sums), pa.int64()), pa.array(
+        [(total / n).astype(np.float32).tobytes() for n, total in sums.values()], pa.binary())], ["piece", "weights"])
+
+
+def train(docs: DataFrame, lexicon: Lexicon, rounds: int = 4, rate: float = 4e-3) -> GatedModel:
+    """Learns from every text as a whole, ``rounds`` times.
+
+    In each round all partitions start from the same weights and learn from their own texts; the mean of
+    what they end with, by their numbers of tokens, starts the next round.  Only the model reaches the driver.
+    """
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for batch in batches for p in slices(batch)):
+            word, kind, edges = _tokens(part["text"])
+            token = lexicon.look_up(word, kind)[1]
+            yield pa.record_batch([pa.array([token[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())], ["tokens"])
+
+    model = GatedModel(lexicon.words, KINDS)
+    texts = docs.select("text").mapInArrow(known, "tokens binary").persist(StorageLevel.DISK_ONLY)
+    for i in range(rounds):
+        learned = texts.mapInArrow(_learn(model, rate * (1 - 0.9 * i / rounds)), "piece long, n long, weights binary")
+        means = (learned.repartition("piece").sortWithinPartitions("piece", "n", "weights")
+                 .mapInArrow(_mean, "piece long, weights binary").collect())
+        if means:
+            model.load(np.frombuffer(b"".join(r["weights"] for r in sorted(means)), np.float32))
+    texts.unpersist()
+    return model
 
 
 def _score(lexicon: Lexicon, model: GatedModel):

@@ -7,7 +7,7 @@ import numpy as np
 
 from clientele.llm import queries
 from clientele.llm.gated import GatedModel
-from clientele.llm.scoring import most_frequent, score_documents
+from clientele.llm.scoring import Lexicon, most_frequent, score_documents, train
 from tests.llm.rows import odd_texts, prose, table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -61,3 +61,14 @@ def test_the_most_frequent_words_are_taken(spark):
         assert 0.9 * most <= len(taken) <= most
         left = [n for word, _, n in counts if word not in taken]
         assert not taken or not left or min(taken.values()) >= 0.98 * max(left) - 1
+
+
+def test_the_model_learns_from_every_text_to_its_end(spark):
+    counts = spark.createDataFrame([(0, 0, 40), *((i, 0, 40) for i in range(1, 9))], "word long, kind long, n long")
+    lexicon = Lexicon.of(counts, 100, 100)
+    texts = {i: " ".join(prose(i, 900)) for i in range(40)}
+    weights = train(table(spark, texts).coalesce(2), lexicon, rounds=1).weights
+    for i in (0, 17, 39):
+        other = texts | {i: texts[i] + " ß"}
+        assert not np.array_equal(weights, train(table(spark, other).coalesce(2), lexicon, rounds=1).weights)
+    assert np.array_equal(weights, train(table(spark, texts).coalesce(2), lexicon, rounds=1).weights)
