@@ -213,7 +213,7 @@ def score_documents(docs: DataFrame, frequent: int = 100_000, modelled: int = 20
     seventh of the documents (crc32 of the doc_id as text, modulo 7, is 2) is held out from all
     learning.  With c the count of a token, N of all and V of different ones in the others, a token's
     base probability is (c + 1) / (N + V + 1).  Returns doc_id, held_out, n_tokens, n_known (c > 0),
-    train_tokens (N), base_score and score.
+    train_tokens (N), base_score and score for every row, also if its doc_id is null or repeated.
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     texts = docs.select("doc_id", "text")
@@ -224,11 +224,12 @@ def score_documents(docs: DataFrame, frequent: int = 100_000, modelled: int = 20
     lexicon = Lexicon.of(counts, frequent, modelled)
     model = train(learned, lexicon)
     scored = staged(texts.mapInArrow(_score(lexicon, model), (
-        "doc_id long, n_tokens long, known long, logs double, model double, rare array<long>")), "scores")
-    rare = (scored.select("doc_id", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word")
-            .groupBy("doc_id").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("add")))
+        "doc_id long, n_tokens long, known long, logs double, model double, rare array<long>"))
+        .withColumn("row", F.monotonically_increasing_id()), "scores")
+    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word")
+            .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("add")))
     more, add = F.coalesce("more", F.lit(0)), F.coalesce("add", F.lit(0.0))
-    return scored.drop("rare").join(rare, "doc_id", "left").select(
+    return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id", held_out.alias("held_out"), "n_tokens", (F.col("known") + more).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + add - F.col("n_tokens") * F.log10(F.lit(float(total + different + 1)))).alias("base_score"),

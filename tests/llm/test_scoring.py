@@ -72,3 +72,11 @@ def test_the_model_learns_from_every_text_to_its_end(spark):
         other = texts | {i: texts[i] + " ß"}
         assert not np.array_equal(weights, train(table(spark, other).coalesce(2), lexicon, rounds=1).weights)
     assert np.array_equal(weights, train(table(spark, texts).coalesce(2), lexicon, rounds=1).weights)
+
+
+def test_rows_without_an_id_of_their_own_are_scored_one_by_one(spark):
+    texts = [(i, " ".join(prose(i, 60))) for i in range(20)] + [(1, "w1 w2 w3"), (1, "w4 w5"), (None, "w6 w7 w8 w9")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    few, all_ = (sorted((r.doc_id is None, r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6))
+                        for r in score_documents(docs, frequent, 10).collect()) for frequent in (40, 100_000))
+    assert few == all_ and len(few) == len(texts) and few[-1][2:4] == (5, 5)
