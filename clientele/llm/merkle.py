@@ -8,7 +8,7 @@ divisible by 8, so that long texts without blank lines have branches too.
 
 A fingerprint is written as ``root;section;section...`` and a section as
 ``digest,paragraph,paragraph...``: 32 hex digits for the root, 8 for a section or a paragraph,
-followed in a paragraph by 4 for each leaf.
+followed in a paragraph by 8 for each leaf.  With fewer, unrelated leaves of long texts would agree by chance.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def fingerprints(texts: pa.Array) -> list[str]:
     cuts = np.unique(np.r_[_leaf_ends(words, values, np.unique(np.r_[lines, offsets])), lines, offsets])
     begin, end = cuts[:-1], cuts[1:]
     leaf = span_hashes(values, begin, end)
-    raw, short = leaf.astype("<u8").tobytes(), (leaf >> np.uint64(48)).astype(">u2").tobytes().hex()
+    raw, short = leaf.astype("<u8").tobytes(), (leaf >> np.uint64(32)).astype(">u4").tobytes().hex()
     paragraph = np.searchsorted(cuts, np.unique(np.r_[lines, offsets])).tolist()
     edges = np.searchsorted(paragraph, np.searchsorted(cuts, offsets)).tolist()
     out = []
@@ -56,7 +56,7 @@ def fingerprints(texts: pa.Array) -> list[str]:
             x, y = paragraph[i], paragraph[i + 1]
             digest = blake2b(raw[8 * x : 8 * y], digest_size=16).digest()
             inner.update(digest)
-            branch.append(digest[:4].hex() + short[4 * x : 4 * y])
+            branch.append(digest[:4].hex() + short[8 * x : 8 * y])
             if i == b - 1 or digest[0] % 8 == 0 or end[y - 1] - begin[x] == 1:
                 sections.append((inner.digest(), branch))
                 branch, inner = [], blake2b(digest_size=16)
@@ -66,7 +66,7 @@ def fingerprints(texts: pa.Array) -> list[str]:
 
 
 def leaves(fingerprint: str) -> list[str]:
-    return [p[i : i + 4] for s in fingerprint.split(";")[1:] for p in s.split(",")[1:] for i in range(8, len(p), 4)]
+    return [p[i : i + 8] for s in fingerprint.split(";")[1:] for p in s.split(",")[1:] for i in range(8, len(p), 8)]
 
 
 def likeness(a: str, b: str) -> float:

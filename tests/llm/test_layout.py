@@ -59,3 +59,8 @@ def test_differing_branches_locate_an_edit():
     changed = lines[:37] + ["something else"] + lines[38:]
     a, b = merkle.fingerprints(pa.array(["\n".join(lines), "\n".join(changed)]))
     assert merkle.changed_paragraphs(a, b) == [37] and not merkle.changed_paragraphs(a, a)
+
+
+def test_long_unrelated_texts_are_not_alike():
+    a, b = merkle.fingerprints(pa.array([" ".join(prose(seed, 100_000, 10**9)) for seed in (1, 2)]))
+    assert merkle.likeness(a, b) < 0.001
