@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.llm import exact, language, merkle, mixture, pieces, repeats, scoring, sharding, simhash
+from clientele.llm import collocations, exact, language, merges, merkle, mixture, pieces, repeats, scoring, sharding, simhash
 
 EXACT_DUPLICATES_SQL = (Path(__file__).parent / "exact_duplicates.sql").read_text()
 
@@ -69,3 +69,14 @@ def sentence_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How probable every document is to a language model, next to plain word counts."""
     return scoring.score_documents(documents(spark, sf_dir))
+
+
+def phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of two and three words that each language uses most tellingly."""
+    return collocations.collocations(documents(spark, sf_dir), least=10, covered=50, first=2000)
+
+
+def word_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The byte-pair tokens of every document, and what they decode to."""
+    found = merges.encode_documents(documents(spark, sf_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

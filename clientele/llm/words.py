@@ -93,13 +93,13 @@ class Words:
         return span_hashes(mix(np.arange(256, dtype=np.uint64))[self.data], self.start, self.end)
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
+def split_words(texts: pa.Array, lower: bool = False, separator: np.ndarray = SEPARATOR) -> Words:
     """The words of each text; ``lower`` turns A-Z, and no other letters, into a-z."""
     data, offsets = text_bytes(texts)
     if lower:
         data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~SEPARATOR[data]
+    inside[:-1] = ~separator[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     begins[offsets] = inside[offsets]
