@@ -31,13 +31,16 @@ class WordIndex:
     """The rows of a shard: positions sorted by the next three numbers.  0 stands for a break."""
 
     def __init__(self, numbers: np.ndarray):
-        ahead = np.r_[numbers, 0, 0]
-        self.order = np.lexsort((ahead[2:], ahead[1:-1], numbers))
+        n, ahead = len(numbers), np.r_[numbers, 0, 0]
+        if n and int(numbers.max()) < 1 << 21:
+            self.order = np.argsort(numbers << 42 | ahead[1:-1] << 21 | ahead[2:])
+        else:
+            self.order = np.lexsort((ahead[2:], ahead[1:-1], numbers))
         self.numbers = ahead
         self.head = numbers[self.order]
         #: For each row, the row of the position before it; rows with the same word before them keep their order.
-        self.step = np.empty(len(numbers), np.int64)
-        self.step[np.argsort(numbers[self.order - 1], kind="stable")] = np.arange(len(numbers))
+        self.step = np.empty(n, np.int64)
+        self.step[np.sort(numbers[self.order - 1] << 32 | np.arange(n)) & 0xFFFFFFFF] = np.arange(n)
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """The intervals (start, end) of all pairs of words: those of single words, extended by one word to the right."""
@@ -64,20 +67,31 @@ class WordIndex:
         return which[real], begin[real], stop[real]
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, first their lowest bytes, then the next ones, compressed."""
+    return pa.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 4).T), "zstd", asbytes=True)
+
+
+def _unpacked(packed: pa.Buffer, n: int) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(pa.decompress(packed, 4 * n, "zstd"), np.uint8).reshape(4, n).T).view("<i4").ravel()
+
+
 def _shards(most: int):
-    """Texts to shards of about ``most`` words: their word numbers (32 bits each, 0 for a break), and what these stand for."""
+    """Texts to shards of about ``most`` words: their word numbers (packed; 0 for a break), and what these stand for."""
 
     def shard(held: list, number: int) -> pa.RecordBatch:
         words = pa.chunked_array([w for w, *_ in held]).combine_chunks().dictionary_encode()
         langs = pa.chunked_array([lang for _, lang, _ in held]).combine_chunks().dictionary_encode()
         both = langs.indices.to_numpy().astype(np.int64) << 40 | words.indices.to_numpy()
         kinds, which, n = np.unique(both, return_inverse=True, return_counts=True)
+        order = np.argsort(-n, kind="stable")  # low numbers for frequent words leave the high bytes empty
+        which, kinds, n = np.argsort(order)[which], kinds[order], n[order]
         numbers = np.insert((which + 1).astype("<i4"), np.flatnonzero(np.concatenate([b for *_, b in held])) + 1, 0)
         vocabulary = pa.StructArray.from_arrays([langs.dictionary.take(pa.array(kinds >> 40)), words.dictionary.take(
             pa.array(kinds & (1 << 40) - 1)), pa.array(n)], ["lang", "word", "n"])
-        return pa.record_batch([pa.array([(TaskContext.get().partitionId() << 32) + number]), pa.array([numbers.tobytes()]),
+        return pa.record_batch([pa.array([(TaskContext.get().partitionId() << 32) + number]), pa.array([len(numbers)]), pa.array([_packed(numbers)]),
                                 pa.ListArray.from_arrays(pa.array([0, len(vocabulary)], pa.int32()), vocabulary)],
-                               ["shard", "numbers", "vocabulary"])
+                               ["shard", "size", "numbers", "vocabulary"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, number = [], 0, 0
@@ -103,7 +117,7 @@ def _shards(most: int):
 
 def _indexed(row: dict) -> tuple[WordIndex, np.ndarray]:
     """The index over a shard's frequent words (all others are breaks), and their ids in the whole corpus."""
-    numbers = np.frombuffer(row["numbers"], "<i4")
+    numbers = _unpacked(row["numbers"], row["size"].as_py())
     place, ids = row["place"].values.to_numpy(), row["id"].values.to_numpy()
     short = np.zeros(int(numbers.max()) + 1, np.int64)
     short[place + 1] = np.arange(1, len(ids) + 1)
@@ -156,17 +170,19 @@ def collocations(docs: DataFrame, least: int = 10, covered: int = 50, first: int
     shard) changes nothing but memory and speed.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    shards = staged(texts.mapInArrow(_shards(shard), f"shard long, numbers binary, vocabulary {_VOCABULARY}"), "shards")
+    shards = staged(texts.mapInArrow(_shards(shard), f"shard long, size long, numbers binary, vocabulary {_VOCABULARY}"), "shards")
     entries = shards.select("shard", F.posexplode("vocabulary").alias("place", "entry")).select("shard", "place", "entry.*")
     words = staged(entries.groupBy("lang", "word").agg(F.sum("n").alias("f")).withColumn("id", F.monotonically_increasing_id()), "words")
     frequent = words.where(F.col("f") >= least)
     told = (entries.join(frequent, ["lang", "word"]).groupBy("shard").agg(F.collect_list(F.struct("place", "id")).alias("known"))
             .select("shard", F.col("known.place").alias("place"), F.col("known.id").alias("id")))
-    indexed = staged(shards.select("shard", "numbers").join(told, "shard"), "told-shards")
+    indexed = staged(shards.select("shard", "size", "numbers").join(told, "shard"), "told-shards")
 
-    in_shard = staged(indexed.mapInArrow(_pairs, "shard long, x long, y long, n long"), "pairs-in-shards")
-    pairs = staged(in_shard.groupBy("x", "y").agg(F.sum("n").alias("f")).where(F.col("f") >= least), "pairs")
-    known = (in_shard.join(pairs, ["x", "y"]).groupBy("shard").agg(F.collect_list(F.struct("x", "y")).alias("pairs"))
+    total = F.sum("n").over(Window.partitionBy("x", "y"))  # a pair has one row in each shard at most
+    in_shard = staged(indexed.mapInArrow(_pairs, "shard long, x long, y long, n long")
+                      .select("shard", "x", "y", total.alias("f")).where(F.col("f") >= least), "pairs-in-shards")
+    pairs = staged(in_shard.groupBy("x", "y").agg(F.first("f").alias("f")), "pairs")
+    known = (in_shard.groupBy("shard").agg(F.collect_list(F.struct("x", "y")).alias("pairs"))
              .select("shard", F.col("pairs.x").alias("x"), F.col("pairs.y").alias("y")))
     triples = staged(indexed.join(known, "shard").mapInArrow(_triples, "x long, y long, z long, n long")
                      .groupBy("x", "y", "z").agg(F.sum("n").alias("a")).where(F.col("a") >= least), "triples")
