@@ -131,31 +131,29 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shard's pairs of frequent words; ``place`` is their place among them."""
     for row in (r for batch in batches for r in _rows(batch)):
         index, ids = _indexed(row)
         start, end = index.pairs()
         x, y = index.words(start, 2)
-        yield pa.record_batch([pa.array(np.full(len(x), row["shard"].as_py())), pa.array(ids[x]), pa.array(ids[y]),
-                               pa.array(end - start)], ["shard", "x", "y", "n"])
+        yield pa.record_batch([pa.array(np.full(len(x), row["shard"].as_py())), pa.array(np.arange(len(x))), pa.array(ids[x]),
+                               pa.array(ids[y]), pa.array(end - start)], ["shard", "place", "x", "y", "n"])
 
 
 def _triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shard's triples whose two pairs are frequent: those of the pairs at ``pairs``, extended by one word to the left."""
     for row in (r for batch in batches for r in _rows(batch)):
         index, ids = _indexed(row)
-        order = np.argsort(ids)  # the break's id comes first
-        number = lambda name: order[np.searchsorted(ids, row[name].values.to_numpy(), sorter=order)]
-        frequent = np.sort(number("x") << 32 | number("y"))
-
-        def kept(x, y):
-            at = np.minimum(np.searchsorted(frequent, x << 32 | y), len(frequent) - 1)
-            return frequent[at] == x << 32 | y
-
         start, end = index.pairs()
-        these = kept(*index.words(start, 2))
-        _, start, end = index.extend_left(start[these], end[these])
+        these = np.sort(row["pairs"].values.to_numpy())
+        start, end = start[these], end[these]
+        x, y = index.words(start, 2)
+        frequent = x << 32 | y  # in order, as the intervals are
+        _, start, end = index.extend_left(start, end)
         x, y, z = index.words(start, 3)
-        these = kept(x, y)
-        yield pa.record_batch([*(pa.array(ids[w[these]]) for w in (x, y, z)), pa.array((end - start)[these])], ["x", "y", "z", "n"])
+        at = np.minimum(np.searchsorted(frequent, x << 32 | y), len(frequent) - 1)
+        kept = frequent[at] == x << 32 | y if len(at) else np.zeros(0, bool)
+        yield pa.record_batch([*(pa.array(ids[w[kept]]) for w in (x, y, z)), pa.array((end - start)[kept])], ["x", "y", "z", "n"])
 
 
 def collocations(docs: DataFrame, least: int = 10, covered: int = 50, first: int = 2000, shard: int = 1 << 20) -> DataFrame:
@@ -171,19 +169,23 @@ def collocations(docs: DataFrame, least: int = 10, covered: int = 50, first: int
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     shards = staged(texts.mapInArrow(_shards(shard), f"shard long, size long, numbers binary, vocabulary {_VOCABULARY}"), "shards")
-    entries = shards.select("shard", F.posexplode("vocabulary").alias("place", "entry")).select("shard", "place", "entry.*")
-    words = staged(entries.groupBy("lang", "word").agg(F.sum("n").alias("f")).withColumn("id", F.monotonically_increasing_id()), "words")
-    frequent = words.where(F.col("f") >= least)
-    told = (entries.join(frequent, ["lang", "word"]).groupBy("shard").agg(F.collect_list(F.struct("place", "id")).alias("known"))
-            .select("shard", F.col("known.place").alias("place"), F.col("known.id").alias("id")))
-    indexed = staged(shards.select("shard", "size", "numbers").join(told, "shard"), "told-shards")
-
-    total = F.sum("n").over(Window.partitionBy("x", "y"))  # a pair has one row in each shard at most
-    in_shard = staged(indexed.mapInArrow(_pairs, "shard long, x long, y long, n long")
-                      .select("shard", "x", "y", total.alias("f")).where(F.col("f") >= least), "pairs-in-shards")
-    pairs = staged(in_shard.groupBy("x", "y").agg(F.first("f").alias("f")), "pairs")
-    known = (in_shard.groupBy("shard").agg(F.collect_list(F.struct("x", "y")).alias("pairs"))
-             .select("shard", F.col("pairs.x").alias("x"), F.col("pairs.y").alias("y")))
+    # Words and pairs have one row for each shard that holds them.  One shuffle brings these together: for the sum, and
+    # for the id of a word, which is the number of the first of its rows.
+    entries = shards.select("shard", F.posexplode("vocabulary").alias("place", "entry")).select(
+        "shard", "place", "entry.*", F.monotonically_increasing_id().alias("row"))
+    same = Window.partitionBy("lang", "word")
+    told = staged(entries.withColumns({"f": F.sum("n").over(same), "id": F.min("row").over(same)}).where(F.col("f") >= least).select(
+        "shard", "place", "id", *(F.when(F.col("row") == F.col("id"), F.col(c)).alias(c) for c in ("lang", "word", "f"))), "told-words")
+    frequent = told.where("f IS NOT NULL")
+    indexed = shards.select("shard", "size", "numbers").join(told.groupBy("shard").agg(F.collect_list(F.struct("place", "id")).alias("known")), "shard")
+    indexed = indexed.select("shard", "size", "numbers", F.col("known.place").alias("place"), F.col("known.id").alias("id"))
+
+    same = Window.partitionBy("x", "y")
+    in_shard = staged(indexed.mapInArrow(_pairs, "shard long, place long, x long, y long, n long").withColumns(
+        {"f": F.sum("n").over(same), "first": F.min("shard").over(same)}).where(F.col("f") >= least).select(
+        "shard", "place", *(F.when(F.col("shard") == F.col("first"), F.col(c)).alias(c) for c in ("x", "y", "f"))), "told-pairs")
+    pairs = in_shard.where("f IS NOT NULL").select("x", "y", "f")
+    known = in_shard.groupBy("shard").agg(F.collect_list(F.col("place").cast("int")).alias("pairs"))
     triples = staged(indexed.join(known, "shard").mapInArrow(_triples, "x long, y long, z long, n long")
                      .groupBy("x", "y", "z").agg(F.sum("n").alias("a")).where(F.col("a") >= least), "triples")
 
@@ -201,5 +203,5 @@ def collocations(docs: DataFrame, least: int = 10, covered: int = 50, first: int
         F.when(first_cut["score"] <= second_cut["score"], first_cut).otherwise(second_cut).alias("cut"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = two.union(three).select("lang", "phrase", "a", "cut.*").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= first)
-    totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
+    totals = entries.groupBy("lang").agg(F.sum("n").alias("n"))
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
