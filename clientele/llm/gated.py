@@ -59,6 +59,16 @@ class GatedModel:
             self.parts(self.weights)[5][-1, words % CLASS :] = -1e9
         self.load(self.weights)
 
+    def begin_with(self, counts: np.ndarray) -> None:
+        """Sets the biases so that, before any learning, each token is as probable as its count says."""
+        n = np.maximum(counts, 0.5).astype(np.float64)
+        known = np.zeros(self.groups * CLASS)
+        known[: self.words] = n[: self.words]
+        known = known.reshape(self.groups, CLASS)
+        self.class_bias[:] = np.log(np.r_[known.sum(axis=1), n[self.words :]] / n.sum())
+        with np.errstate(divide="ignore"):
+            self.word_bias[:] = np.maximum(np.log(known / known.sum(axis=1, keepdims=True)), -1e9)
+
     def parts(self, flat: np.ndarray) -> list[np.ndarray]:
         """Views of a vector of all weights (or of their gradients), one for each layer."""
         cuts = np.cumsum([int(np.prod(s)) for s in self.shapes])[:-1]
@@ -147,9 +157,13 @@ class GatedModel:
         given[flat[order[begin]]] = np.add.reduceat(to_x.reshape(-1, 3 * n)[order], begin)
         return grads, state
 
-    def fit(self, texts: list[np.ndarray], moments: Moments, rate: float = 4e-3, streams: int = 64, window: int = 32) -> None:
-        """One pass of Adam over truncated windows; ``texts`` are laid end to end in parallel streams."""
+    def fit(self, texts: list[np.ndarray], moments: Moments, rate: float = 4e-3, window: int = 32) -> None:
+        """One pass of Adam over truncated windows; ``texts`` are laid end to end in parallel streams.
+
+        Few tokens are laid in few streams, so that there are still about 64 steps to learn from them.
+        """
         flat = np.concatenate(texts)
+        streams = int(np.clip(len(flat) // (64 * window), 16, 512))
         fresh = np.zeros(len(flat), bool)
         fresh[np.cumsum([0, *map(len, texts[:-1])])] = True
         length = -(-len(flat) // (streams * window)) * window

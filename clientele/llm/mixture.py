@@ -21,16 +21,30 @@ TOPIC = """CASE WHEN text IS NULL OR text = '' THEN 'none' WHEN contains(text, '
 WHEN contains(text, 'icense') THEN 'legal' WHEN contains(text, '|') OR contains(text, '#') THEN 'markup' ELSE 'prose' END"""
 
 
+def _within_reach(sums: DataFrame, wanted: float) -> DataFrame:
+    """``sums`` (sum, part) with ``target``: ``wanted`` in proportion to the parts, but nothing gets more than its sum.
+
+    What some can't give is handed on to the others, until all of it is placed.
+    """
+    scale, before = 0.0, None
+    while scale != before:
+        full = F.col("sum") <= F.lit(scale) * F.col("part")
+        given, parts = sums.agg(F.sum(F.when(full, F.col("sum"))), F.sum(F.when(~full, F.col("part")))).first()
+        before, scale = scale, max(scale, (wanted - (given or 0.0)) / parts) if parts else scale
+    return sums.withColumn("target", F.least("sum", F.lit(scale) * F.col("part")))
+
+
 def calibrate(cells: DataFrame, share: float, temper: float, targets: Mapping[str, Mapping[str, float]],
               margins=MARGINS, tolerance: float = 1e-3) -> DataFrame:
     """``cells`` (the margins' columns and tokens) with ``weight``: the tokens to draw from each cell.
 
     Weights add up to ``share`` of all tokens.  By each margin they are in proportion to the stated
     ``targets``, or without these to the tokens to the power ``temper``.  No cell gives more than it
-    has: where that keeps a target out of reach, the cell gives all and the others make up for it.
+    has: where a value of a margin can't reach its target, it gives all and the others' targets make up for it.
     Ends when no weight moves by more than ``tolerance`` of itself any more.
     """
     spark = cells.sparkSession
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
     state = cells.withColumn("weight", F.col("tokens") * F.lit(share))
     for m in margins:
         sums = cells.groupBy(m).agg(F.sum("tokens").cast("double").alias("sum"))
@@ -39,9 +53,8 @@ def calibrate(cells: DataFrame, share: float, temper: float, targets: Mapping[st
             sums = sums.join(stated, m, "left").fillna(0.0, "part")
         else:
             sums = sums.withColumn("part", F.pow("sum", F.lit(temper)))
-        whole = sums.agg(F.sum("part").alias("parts"), F.sum("sum").alias("all"))
-        sums = sums.crossJoin(F.broadcast(whole))  # one row
-        state = state.join(sums.select(m, F.expr(f"{share}D * all * try_divide(part, parts)").alias(f"target_{m}")), m)
+        target = _within_reach(staged(sums, "margin"), share * total)
+        state = state.join(target.select(m, F.col("target").alias(f"target_{m}")), m)
     state = staged(state, "mixture")
     moved = None
     while moved is None or moved > tolerance:
@@ -71,5 +84,5 @@ def mix_sources(docs: DataFrame, share: float = 0.8, temper: float = 0.8,
     weights = calibrate(cells, share, temper, targets or {})
     chance = weights.select(*MARGINS, F.coalesce(F.expr("try_divide(weight, tokens)"), F.lit(0.0)).alias("probability"))
     draw = F.expr(f"shiftrightunsigned(xxhash64(doc_id, {int(seed)}), 11) / double(9007199254740992)")
-    return rows.join(chance, list(MARGINS)).select(
+    return rows.join(chance, list(MARGINS)).withColumn("probability", F.expr("IF(tokens > 0, probability, 0D)")).select(
         "doc_id", *MARGINS, "tokens", "probability", (draw < F.col("probability")).alias("drawn"))

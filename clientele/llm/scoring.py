@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,6 +106,11 @@ class Lexicon:
         order = np.argsort(word)
         return cls(word[order], n[order], token[order], int((token >= 0).sum()), total)
 
+    def token_counts(self) -> np.ndarray:
+        """How often each token of the model was met: the frequent words, then the kinds of all others."""
+        own = self.token >= 0
+        return np.r_[self.n[own][np.argsort(self.token[own])], self.kind_total]
+
     def look_up(self, word: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count (-1: not among the frequent words) and token of the model for each word."""
         at = np.minimum(np.searchsorted(self.word, word), len(self.word) - 1)
@@ -149,11 +153,12 @@ def _mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         [(total / n).astype(np.float32).tobytes() for n, total in sums.values()], pa.binary())], ["piece", "weights"])
 
 
-def train(docs: DataFrame, lexicon: Lexicon, rounds: int = 4, rate: float = 4e-3) -> GatedModel:
-    """Learns from every text as a whole, ``rounds`` times.
+def train(docs: DataFrame, lexicon: Lexicon, rounds: int = 3, rate: float = 6e-3) -> GatedModel:
+    """Learns from every text as a whole, once.
 
-    In each round all partitions start from the same weights and learn from their own texts; the mean of
-    what they end with, by their numbers of tokens, starts the next round.  Only the model reaches the driver.
+    The model begins with the words' own frequencies.  The texts are dealt to ``rounds`` rounds.  In each, all partitions
+    start from the same weights and learn from their own texts; the mean of what they end with, by their numbers of tokens,
+    starts the next round.  Only the model reaches the driver.
     """
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch)):
@@ -162,14 +167,14 @@ def train(docs: DataFrame, lexicon: Lexicon, rounds: int = 4, rate: float = 4e-3
             yield pa.record_batch([pa.array([token[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())], ["tokens"])
 
     model = GatedModel(lexicon.words, KINDS)
-    texts = docs.select("text").mapInArrow(known, "tokens binary").persist(StorageLevel.DISK_ONLY)
+    model.begin_with(lexicon.token_counts())
+    part = F.pmod(F.xxhash64("text"), F.lit(rounds))
     for i in range(rounds):
-        learned = texts.mapInArrow(_learn(model, rate * (1 - 0.9 * i / rounds)), "piece long, n long, weights binary")
+        learned = docs.select("text").where(F.coalesce(part, F.lit(0)) == i).mapInArrow(known, "tokens binary").mapInArrow(_learn(model, rate * (1 - 0.9 * i / rounds)), "piece long, n long, weights binary")
         means = (learned.repartition("piece").sortWithinPartitions("piece", "n", "weights")
                  .mapInArrow(_mean, "piece long, weights binary").collect())
         if means:
             model.load(np.frombuffer(b"".join(r["weights"] for r in sorted(means)), np.float32))
-    texts.unpersist()
     return model
 
 

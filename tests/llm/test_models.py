@@ -1,6 +1,7 @@
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 
 from clientele.llm import language, mixture, pieces, queries
@@ -70,6 +71,32 @@ def test_weights_meet_the_targets(spark):
         assert abs(sum(x.weight for x in rows if x.source == s) / (0.02 * total * root / sum(roots.values())) - 1) < 0.01
 
 
+def test_raking_agrees_with_a_plain_one_and_hands_on_what_is_missing(spark):
+    """One source and one topic have less than their targets."""
+    r = np.random.default_rng(4)
+    tokens = r.integers(50_000, 60_000, (4, 3, 2)).astype(float)
+    tokens[3] /= 40
+    tokens[:, :, 1] /= 5
+    cells = [(f"s{i}", f"l{j}", f"t{k}", int(tokens[i, j, k])) for i in range(4) for j in range(3) for k in range(2)]
+    tokens = np.floor(tokens)
+    targets = []
+    for axis in range(3):
+        sums = tokens.sum(axis=tuple(a for a in range(3) if a != axis))
+        low, high = 0.0, 1e9
+        for _ in range(200):
+            low, high = (mid, high) if np.minimum(sums, (mid := (low + high) / 2) * sums**0.5).sum() < 0.5 * tokens.sum() else (low, mid)
+        targets.append(np.minimum(sums, high * sums**0.5))
+    weights = 0.5 * tokens
+    for _ in range(500):
+        for axis, target in enumerate(targets):
+            sums = weights.sum(axis=tuple(a for a in range(3) if a != axis), keepdims=True)
+            weights = np.minimum(tokens, weights * target.reshape([-1 if a == axis else 1 for a in range(3)]) / sums)
+    got = mixture.calibrate(spark.createDataFrame(cells, "source string, lang string, topic string, tokens long"), 0.5, 0.5, {}, tolerance=1e-5).collect()
+    for x in got:
+        assert abs(x.weight / weights[int(x.source[1]), int(x.lang[1]), int(x.topic[1])] - 1) < 0.01
+    assert abs(sum(x.weight for x in got) / tokens.sum() - 0.5) < 0.005
+
+
 def test_drawn_documents_follow_their_probability(spark):
     texts = odd_texts() | {i: " ".join(prose(i, 5 + i % 40)) + (" a@b" if i % 7 == 0 else "") for i in range(100, 3000)}
     rows = mixture.mix_sources(table(spark, texts), 0.5).collect()

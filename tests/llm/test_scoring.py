@@ -30,6 +30,31 @@ def test_probabilities_add_up_and_the_state_is_carried():
     assert np.allclose(got, expected, rtol=1e-4)
 
 
+def test_gradients_agree_with_differences():
+    model, r = GatedModel(70, 2, 4, seed=3), np.random.default_rng(1)
+    tokens, fresh = r.integers(0, 72, (6, 5)), r.random((6, 5)) < 0.2
+    fresh[0] = True
+    real = r.random((6, 5)) < 0.9
+
+    def loss():
+        state, total = np.zeros((5, 4), np.float32), 0.0
+        for token, first, counts in zip(tokens, fresh, real):
+            state = np.where(first[:, None], np.float32(0), state)
+            total -= (model.log_probability(state, token).astype(np.float64) * counts).sum()
+            state = model.step(state, token)[0]
+        return total / real.sum()
+
+    grads = model.gradients(np.zeros((5, 4), np.float32), tokens, fresh, real)[0]
+    model.weights *= 1  # the layers are views of this vector
+    for i in np.argsort(-np.abs(grads))[::25][:40]:
+        before, ends = model.weights[i], []
+        for step in (1e-2, -1e-2):
+            model.weights[i] = before + step
+            ends.append(loss())
+        model.weights[i] = before
+        assert abs((ends[0] - ends[1]) / 2e-2 - grads[i]) < 2e-3 + 0.02 * abs(grads[i])
+
+
 def test_base_scores_match_counts_of_all_words(spark):
     texts = odd_texts() | {i: " ".join(prose(i, 5 + i % 90, 20 * i)) for i in range(30, 200)}
     tokens = {i: WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None] for i, t in texts.items()}
