@@ -47,6 +47,12 @@ def upsert_merge(customers: DataFrame, events: DataFrame) -> DataFrame:
     return out
 
 
+def deleted_customers(events: DataFrame) -> DataFrame:
+    """Customers whose latest event is a deletion, with its time (``deleted_at``)."""
+    latest = events.groupBy("customer_id").agg(F.max_by(F.struct("op", "changed_at"), F.struct("changed_at", "change_id")).alias("_e"))
+    return latest.where("_e.op = 'delete'").select("customer_id", F.col("_e.changed_at").alias("deleted_at"))
+
+
 def transactions_with_version(final_txn: DataFrame, history: DataFrame) -> DataFrame:
     """Final transactions with the customer version in force at their time (nulls if there is none)."""
     t = F.col("timestamp")

@@ -12,13 +12,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.operators import affinity, analytics, audits, currency, fx, history, identity, quality, sampling
+from clientele.operators import affinity, analytics, audits, backtest, currency, fx, history, identity, quality, recommend, sampling
 from clientele.operators import features as feat
 from clientele.operators import flags, models
 from clientele.operators.cleaning import clean_transactions as clean_txn_op
 from clientele.plans import etl, incremental
 from clientele.plans import feature_job as feature_job_plan
+from clientele.plans.erasure import erase_customers
 from clientele.plans.feature_job import build_features
+from clientele.plans.refresh import keep_features_current
 from clientele.plans.merge import as_changes, current_customers, merge_changes, merge_latest
 from clientele.runtime import scratch_path, staged
 from clientele.schemas import FEATURES, FINAL_TRANSACTIONS
@@ -440,6 +442,31 @@ def incremental_load_restart(spark: SparkSession, root: str, batch_days: int = 9
     return incremental.incremental_load(c.raw_txn, c.customers, target, batch_days)
 
 
+def customer_erasure(spark: SparkSession, root: str) -> DataFrame:
+    """Customers deleted in the change feed erased from all that a full job has written, and how many rows that were."""
+    out = scratch_path(spark, "erasure")
+    feature_job_plan.run_full_job(read_customer_master(spark, root), read_txn_log(spark, root), out, LENIENT)
+    return erase_customers(spark, out, history.deleted_customers(_events(spark, root)))
+
+
+def churn_rule_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well each churn flag, set at past dates, foretold who would not buy in the next 90 days."""
+    return backtest.churn_rule_backtest(load_cleaned(spark, root).final)
+
+
+def category_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Categories that each customer may like and hasn't bought yet."""
+    return recommend.recommend_categories(load_cleaned(spark, root).final)
+
+
+def incremental_feature_refresh(spark: SparkSession, root: str, batch_days: int = 122) -> DataFrame:
+    """The feature table kept current over all batches of landing files, the last one delivered twice."""
+    c, target = load_cleaned(spark, root), scratch_path(spark, "features-kept-current")
+    customers = staged(c.customers, "customers")
+    keep_features_current(c.raw_txn, customers, target, batch_days)
+    return keep_features_current(c.raw_txn, customers, target, batch_days)
+
+
 # ------------------------------------------------------------------- models
 
 def kmeans_rfm_segments(spark: SparkSession, root: str) -> DataFrame:

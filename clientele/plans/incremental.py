@@ -16,6 +16,8 @@ A batch stopped half way leaves nothing visible; its files are still open and ar
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,8 +54,12 @@ def read_target(spark: SparkSession, target: str) -> DataFrame:
 
 
 def load_period(raw_txn: DataFrame, customers: DataFrame, target: str, first: str, last: str,
-                settings: Settings = LENIENT, commit: bool = True) -> None:
-    """Loads the open files that arrived from ``first`` to ``last`` as one batch."""
+                settings: Settings = LENIENT, commit: bool = True,
+                then: Callable[[BatchStore, int, str, DataFrame], None] | None = None) -> None:
+    """Loads the open files that arrived from ``first`` to ``last`` as one batch.
+
+    ``then`` may write further tables from the batch's final transactions; they are committed with it.
+    """
     store = BatchStore(raw_txn.sparkSession, target)
     batch, attempt = max(store.committed(), default=-1) + 1, store.new_attempt()
     kind = raw_txn.schema["ingested_at"].dataType
@@ -64,7 +70,9 @@ def load_period(raw_txn: DataFrame, customers: DataFrame, target: str, first: st
     if seen is not None:
         cleaned = cleaned.join(seen.select("transaction_id"), "transaction_id", "left_anti")
     accepted = store.write(cleaned, "accepted", batch, attempt)
-    store.write(final_transactions(accepted, customers, settings), "rows", batch, attempt)
+    rows = store.write(final_transactions(accepted, customers, settings), "rows", batch, attempt)
+    if then:
+        then(store, batch, attempt, rows)
     if commit:
         store.commit(batch, attempt)
 

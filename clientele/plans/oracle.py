@@ -594,6 +594,40 @@ SELECT a.customer_id, CASE WHEN b.customer_id IS NULL THEN 'new' ELSE 'changed'
 FROM later a LEFT JOIN earlier b ON a.customer_id = b.customer_id
 WHERE b.customer_id IS NULL OR {" OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _COMPARED)}"""
 
+CHURN_RULE_BACKTEST_SQL = """,
+cuts AS (SELECT unnest([DATE '2023-06-30', DATE '2023-12-31', DATE '2024-06-30']) AS cutoff),
+seen AS (
+  SELECT cutoff, customer_id, "timestamp",
+         date_sub('day', lag("timestamp") OVER (PARTITION BY cutoff, customer_id ORDER BY "timestamp", transaction_id), "timestamp") AS gap
+  FROM final JOIN cuts ON "timestamp" < cutoff + INTERVAL 1 DAY),
+latest AS (
+  SELECT cutoff, customer_id, date_diff('day', CAST(max("timestamp") AS DATE), cutoff) AS quiet, avg(gap) AS mean, stddev_samp(gap) AS dev
+  FROM seen GROUP BY cutoff, customer_id),
+told AS (
+  SELECT a.*, NOT EXISTS (SELECT 1 FROM final f WHERE f.customer_id = a.customer_id
+                          AND CAST(f."timestamp" AS DATE) BETWEEN cutoff + 1 AND cutoff + 90) AS away FROM latest a),
+ruled AS (
+  SELECT cutoff, 'is_churning' AS rule, quiet >= 50 AS flag, away FROM told
+  UNION ALL SELECT cutoff, 'is_churning_2', quiet > mean + 2 * dev, away FROM told)
+SELECT cutoff, rule, count(flag) AS customers, count(*) FILTER (flag) AS flagged, count(*) FILTER (flag IS NOT NULL AND away) AS stayed_away,
+       count(*) FILTER (flag AND away) AS flagged_stayed_away,
+       count(*) FILTER (flag AND away) / nullif(count(*) FILTER (flag), 0) AS precision,
+       count(*) FILTER (flag AND away) / nullif(count(*) FILTER (flag IS NOT NULL AND away), 0) AS recall
+FROM ruled GROUP BY cutoff, rule"""
+CUSTOMER_ERASURE_SQL = EVENTS_CTE + f"""
+, gone AS (SELECT customer_id, changed_at AS deleted_at FROM (
+             SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, change_id DESC) AS pos FROM events)
+           WHERE pos = 1 AND op = 'delete'),
+held_back AS (
+  SELECT customer_id FROM ({CLEANED_CTES} {TXN_QUARANTINE_SQL})
+  UNION ALL SELECT customer_id FROM ({CLEANED_CTES} {CUSTOMER_QUARANTINE_SQL}))
+SELECT g.customer_id, g.deleted_at,
+       (SELECT count(*) FROM clean_c x WHERE x.customer_id = g.customer_id) AS customer_rows,
+       (SELECT count(*) FROM final x WHERE x.customer_id = g.customer_id) AS transaction_rows,
+       (SELECT count(*) FROM rfm x WHERE x.customer_id = g.customer_id) AS feature_rows,
+       (SELECT count(*) FROM held_back x WHERE x.customer_id = g.customer_id) AS quarantine_rows
+FROM gone g"""
+
 # Query name -> statement over the shared CTEs.
 STATEMENTS = {
     "clean_customers": CLEAN_CUSTOMERS_SQL,
@@ -607,6 +641,9 @@ STATEMENTS = {
     "customer_flags": CUSTOMER_FLAGS_SQL,
     "feature_job": CUSTOMER_FEATURES_SQL,
     "full_job": CUSTOMER_FEATURES_SQL,
+    "incremental_feature_refresh": CUSTOMER_FEATURES_SQL,
+    "customer_erasure": CUSTOMER_ERASURE_SQL,
+    "churn_rule_backtest": CHURN_RULE_BACKTEST_SQL,
     "feature_changes_between_runs": FEATURE_CHANGES_SQL,
     "cleaned_reload_features": CUSTOMER_FEATURES_SQL,
     "etl_rerun_after_stop": FINAL_TRANSACTIONS_SQL,
