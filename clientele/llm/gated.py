@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import numpy as np
 
-CLASS = 64
+CLASS = 32
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
-    z = np.exp(z - z.max(axis=1, keepdims=True))
-    z /= z.sum(axis=1, keepdims=True)
+    """The probabilities for each row of ``z``, which is overwritten.  Beyond 80 either way values count as 80."""
+    np.clip(z, -80, 80, out=z)
+    np.exp(z, out=z)
+    z /= (z @ np.ones(z.shape[1], z.dtype))[:, None]
     return z
 
 
@@ -46,7 +48,7 @@ class Moments:
 class GatedModel:
     """``words`` tokens in classes of CLASS neighbours, and ``kinds`` tokens that stand for all other words."""
 
-    def __init__(self, words: int, kinds: int, hidden: int = 32, seed: int = 0):
+    def __init__(self, words: int, kinds: int, hidden: int = 16, seed: int = 0):
         r = np.random.default_rng(seed)
         self.words, self.hidden = words, hidden
         self.groups = -(-words // CLASS)

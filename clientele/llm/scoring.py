@@ -24,6 +24,8 @@ KINDS = 8
 #: Stands for the end of a text among the hashes of words.
 END = 0
 _HELD = 4_000_000
+#: Bytes of text that are split at once; their arrays then fit into a processor's cache.
+_SLICE = 1 << 18
 #: Weights that are averaged together.
 _PIECE = 64
 
@@ -46,7 +48,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word, first, which = np.unique(word, return_index=True, return_inverse=True)
         return word, kind[first], np.bincount(which, n).astype(np.int64)
 
-    for part in (p for batch in batches for p in slices(batch)):
+    for part in (p for batch in batches for p in slices(batch, max_bytes=_SLICE)):
         word, kind, _ = _tokens(part["text"])
         held.append((word, kind, np.ones(len(word), np.int64)))
         if sum(len(x[0]) for x in held) > _HELD:
@@ -161,7 +163,7 @@ def train(docs: DataFrame, lexicon: Lexicon, rounds: int = 3, rate: float = 6e-3
     starts the next round.  Only the model reaches the driver.
     """
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for batch in batches for p in slices(batch)):
+        for part in (p for batch in batches for p in slices(batch, max_bytes=_SLICE)):
             word, kind, edges = _tokens(part["text"])
             token = lexicon.look_up(word, kind)[1]
             yield pa.record_batch([pa.array([token[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())], ["tokens"])
@@ -193,7 +195,7 @@ def _score(lexicon: Lexicon, model: GatedModel):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for part in (p for batch in batches for p in slices(batch)):
+        for part in (p for batch in batches for p in slices(batch, max_bytes=_SLICE)):
             word, kind, edges = _tokens(part["text"])
             n, token = lexicon.look_up(word, kind)
             log = np.log10(np.maximum(n, 0) + 1)
@@ -211,7 +213,7 @@ def _score(lexicon: Lexicon, model: GatedModel):
     return run
 
 
-def score_documents(docs: DataFrame, frequent: int = 100_000, modelled: int = 2048) -> DataFrame:
+def score_documents(docs: DataFrame, frequent: int = 100_000, modelled: int = 1024) -> DataFrame:
     """Log10 probability of every text (doc_id, text) by the model (score) and by word counts (base_score).
 
     A text's tokens are its words, A-Z as a-z, and one end; null and empty texts have the end alone.  A
