@@ -80,8 +80,7 @@ def _shards(most: int):
     """Texts to shards of about ``most`` words: their word numbers (packed; 0 for a break), and what these stand for."""
 
     def shard(held: list, number: int) -> pa.RecordBatch:
-        words = pa.chunked_array([w for w, *_ in held]).combine_chunks().dictionary_encode()
-        langs = pa.chunked_array([lang for _, lang, _ in held]).combine_chunks().dictionary_encode()
+        words, langs = (pa.chunked_array(x).unify_dictionaries().combine_chunks() for x in list(zip(*held))[:2])
         both = langs.indices.to_numpy().astype(np.int64) << 40 | words.indices.to_numpy()
         kinds, which, n = np.unique(both, return_inverse=True, return_counts=True)
         order = np.argsort(-n, kind="stable")  # low numbers for frequent words leave the high bytes empty
@@ -95,7 +94,7 @@ def _shards(most: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, number = [], 0, 0
-        for part in (p for batch in batches for p in slices(batch)):
+        for part in (p for batch in batches for p in slices(batch, max_bytes=1 << 18)):
             found = split_words(part["text"], lower=True, separator=SEPARATOR | STOPS)
             if not len(found.start):
                 continue
@@ -104,7 +103,8 @@ def _shards(most: int):
             strings = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(found.data))
             row, stops = found.row(), np.r_[0, np.cumsum(STOPS[found.data])]
             ends = np.r_[(row[1:] != row[:-1]) | (stops[found.start[1:]] != stops[found.end[:-1]]), True]
-            held.append((strings.take(pa.array(np.arange(0, len(edges), 2))).cast(pa.string()), part["lang"].take(pa.array(row)), ends))
+            held.append((strings.take(pa.array(np.arange(0, len(edges), 2))).cast(pa.string()).dictionary_encode(),
+                         part["lang"].dictionary_encode().take(pa.array(row)), ends))
             size += len(row)
             if size >= most:
                 yield shard(held, number)
@@ -156,7 +156,7 @@ def _triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([*(pa.array(ids[w[kept]]) for w in (x, y, z)), pa.array((end - start)[kept])], ["x", "y", "z", "n"])
 
 
-def collocations(docs: DataFrame, least: int = 10, covered: int = 50, first: int = 2000, shard: int = 1 << 20) -> DataFrame:
+def collocations(docs: DataFrame, least: int = 10, covered: int = 50, first: int = 2000, shard: int = 1 << 19) -> DataFrame:
     """The most telling phrases of each language in ``docs`` (lang, text).
 
     A-Z count as a-z.  Phrases have two or three words of one piece of text and occur at least ``least`` times.  Cut in two, a phrase
