@@ -24,6 +24,7 @@ from clientele.runtime import staged
 
 #: . , ; : ! ? and line breaks end a piece; no phrase crosses them.
 STOPS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
+_HELD = 1_000_000
 _VOCABULARY = "array<struct<lang: string, word: string, n: long>>"
 
 
@@ -140,8 +141,25 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                pa.array(ids[y]), pa.array(end - start)], ["shard", "place", "x", "y", "n"])
 
 
+def _added_up(found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Triples of several shards with their counts: one row for each different triple."""
+    x, y, z, n = (np.concatenate(c) for c in zip(*found))
+    order = np.lexsort((z, y, x))
+    x, y, z, n = x[order], y[order], z[order], n[order]
+    first = np.flatnonzero(np.r_[True, (np.diff(x) != 0) | (np.diff(y) != 0) | (np.diff(z) != 0)][: len(x)])
+    return x[first], y[first], z[first], np.add.reduceat(n, first) if len(first) else n
+
+
 def _triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A shard's triples whose two pairs are frequent: those of the pairs at ``pairs``, extended by one word to the left."""
+    """The triples whose two pairs are frequent: those of the pairs at ``pairs``, extended by one word to the left.
+
+    Counts of a task's shards are added up before they leave it, as far as ``_HELD`` rows allow.
+    """
+    held: list[tuple[np.ndarray, ...]] = []
+
+    def given(rows: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        return pa.record_batch(list(map(pa.array, rows)), ["x", "y", "z", "n"])
+
     for row in (r for batch in batches for r in _rows(batch)):
         index, ids = _indexed(row)
         start, end = index.pairs()
@@ -153,7 +171,13 @@ def _triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         x, y, z = index.words(start, 3)
         at = np.minimum(np.searchsorted(frequent, x << 32 | y), len(frequent) - 1)
         kept = frequent[at] == x << 32 | y if len(at) else np.zeros(0, bool)
-        yield pa.record_batch([*(pa.array(ids[w[kept]]) for w in (x, y, z)), pa.array((end - start)[kept])], ["x", "y", "z", "n"])
+        held.append((*(ids[w[kept]] for w in (x, y, z)), (end - start)[kept]))
+        if sum(len(rows[0]) for rows in held) > _HELD:
+            held = [_added_up(held)]
+            if len(held[0][0]) > _HELD // 2:
+                yield given(held.pop())
+    if held:
+        yield given(_added_up(held))
 
 
 def collocations(docs: DataFrame, least: int = 10, covered: int = 50, first: int = 2000, shard: int = 1 << 19) -> DataFrame:
