@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.operators import affinity, analytics, audits, backtest, currency, fx, history, identity, quality, recommend, sampling
+from clientele.operators import affinity, analytics, audits, backtest, currency, fx, history, identity, periods, quality, recommend, sampling, waiting
 from clientele.operators import features as feat
 from clientele.operators import flags, models
 from clientele.operators.cleaning import clean_transactions as clean_txn_op
@@ -20,6 +20,7 @@ from clientele.plans import etl, incremental
 from clientele.plans import feature_job as feature_job_plan
 from clientele.plans.erasure import erase_customers
 from clientele.plans.feature_job import build_features
+from clientele.plans.persons import PERSON_FEATURES, write_person_features
 from clientele.plans.refresh import keep_features_current
 from clientele.plans.merge import as_changes, current_customers, merge_changes, merge_latest
 from clientele.runtime import scratch_path, staged
@@ -223,6 +224,21 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return analytics.cohort_retention(load_cleaned(spark, root, materialize=True).final)
 
 
+def time_to_next_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """How long each cohort's customers wait until they buy again, those still waiting included."""
+    return waiting.time_to_next_purchase(load_cleaned(spark, root, materialize=True).final)
+
+
+def monthly_spend_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """What new, returned, lost, growing and shrinking customers add to each month's change of spend."""
+    return waiting.monthly_spend_bridge(load_cleaned(spark, root, materialize=True).final)
+
+
+def active_customers_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct customers and median purchase of weeks, 30 days and months, from daily summaries stored once."""
+    return periods.active_customers(staged(periods.daily_summaries(load_cleaned(spark, root).final), "daily-summaries"))
+
+
 def daily_active_customers(spark: SparkSession, root: str) -> DataFrame:
     return analytics.daily_active_customers(load_cleaned(spark, root).final)
 
@@ -378,6 +394,13 @@ def feature_job(spark: SparkSession, root: str) -> DataFrame:
     return read_table_output(spark, out, feature_job_plan.FEATURES_OUT, FEATURES)
 
 
+def features_per_person(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table with the ids that share email addresses taken as one person."""
+    c, out = load_cleaned(spark, root, materialize=True), scratch_path(spark, "person-features")
+    write_person_features(c.customers, c.final, identity.identity_clusters(c.customers, read_customer_updates(spark, root)), out, LENIENT)
+    return read_table_output(spark, out, PERSON_FEATURES, fmt="parquet")
+
+
 def feature_rerun_new_settings(spark: SparkSession, root: str) -> DataFrame:
     """Features built again from the written tables, with another reference date and other thresholds."""
     out = scratch_path(spark, "feature-rerun")

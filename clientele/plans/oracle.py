@@ -308,6 +308,28 @@ SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEG
        count(*) / any_value(s.cohort_size) AS retention
 FROM act a JOIN coh c USING (customer_id) JOIN size s ON s.cohort_month = c.cohort_month
 GROUP BY c.cohort_month, a.month"""
+TIME_TO_NEXT_PURCHASE_SQL = """
+, w AS (SELECT min("timestamp") OVER (PARTITION BY customer_id) AS began, "timestamp" AS t,
+               lead("timestamp") OVER (PARTITION BY customer_id ORDER BY "timestamp", transaction_id) AS next,
+               max("timestamp") OVER () AS latest FROM final WHERE "timestamp" IS NOT NULL),
+l AS (SELECT CAST(date_trunc('month', began) AS DATE) AS cohort_month, date_sub('day', t, coalesce(next, latest)) AS days,
+             count(*) AS n, count(next) AS ended FROM w GROUP BY ALL),
+r AS (SELECT *, sum(n) OVER (PARTITION BY cohort_month ORDER BY days DESC) AS waiting FROM l)
+SELECT cohort_month, days, CAST(waiting AS BIGINT) AS waiting, ended,
+       product(1 - ended / waiting) OVER (PARTITION BY cohort_month ORDER BY days) AS still_waiting
+FROM r WHERE ended > 0"""
+MONTHLY_SPEND_BRIDGE_SQL = """
+, s AS (SELECT customer_id, CAST(date_trunc('month', "timestamp") AS DATE) AS month,
+               coalesce(sum(CAST(round(amount_in_eur * 100) AS BIGINT)), 0) AS c
+        FROM final WHERE "timestamp" IS NOT NULL GROUP BY ALL),
+shifted AS (SELECT customer_id, CAST(month + INTERVAL 1 MONTH AS DATE) AS month, c FROM s
+            WHERE month < (SELECT max(month) FROM s)),
+began AS (SELECT customer_id, min(month) AS first FROM s GROUP BY customer_id),
+k AS (SELECT month, coalesce(s.c, 0) - coalesce(p.c, 0) AS d,
+             CASE WHEN s.c IS NULL THEN 'lost' WHEN month = first THEN 'new' WHEN p.c IS NULL THEN 'returned'
+                  WHEN s.c > p.c THEN 'more' WHEN s.c < p.c THEN 'less' ELSE 'same' END AS kind
+      FROM s FULL JOIN shifted p USING (customer_id, month) JOIN began USING (customer_id))
+SELECT month, kind, count(*) AS customers, sum(d) / 100.0 AS change_eur FROM k GROUP BY ALL"""
 DAILY_ACTIVE_CUSTOMERS_SQL = """
 SELECT CAST("timestamp" AS DATE) AS day, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
        CAST(count(*) AS BIGINT) AS transactions,
@@ -676,6 +698,8 @@ STATEMENTS = {
     "running_spend": RUNNING_SPEND_SQL,
     "rolling_30d_spend": ROLLING_30D_SPEND_SQL,
     "cohort_retention": COHORT_RETENTION_SQL,
+    "time_to_next_purchase": TIME_TO_NEXT_PURCHASE_SQL,
+    "monthly_spend_bridge": MONTHLY_SPEND_BRIDGE_SQL,
     "daily_active_customers": DAILY_ACTIVE_CUSTOMERS_SQL,
     "orphan_transaction_list": ORPHAN_TRANSACTION_LIST_SQL,
     "txn_quarantine": TXN_QUARANTINE_SQL,
