@@ -19,9 +19,14 @@ from pyspark.sql import functions as F
 from clientele.llm.words import slices, text_bytes
 
 WINDOW = 256
+#: Letters, and signs such as fractions and raised digits, which are told apart afterwards.
 _LETTER = re.compile(r"[^\W\d_]")
 
 
+def has_letter(text: str | None) -> bool:
+    return any(found[0].isalpha() for found in _LETTER.finditer(text or ""))
+
+
 @dataclass
 class ByteNetwork:
     """``embedding``: byte to vector; ``filters``: (widest * vector, filter); then the softmax.
@@ -142,7 +147,7 @@ def predict(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch)):
-            lettered = np.array([bool(network and t and _LETTER.search(t)) for t in part["text"].to_pylist()])
+            lettered = np.array([bool(network) and has_letter(t) for t in part["text"].to_pylist()])
             windows, row, real = windows_of(part["text"])
             total = np.zeros((len(lettered), len(network.labels) if network else 1))
             for i in range(0, len(row) if network else 0, 32):

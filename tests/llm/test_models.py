@@ -105,3 +105,8 @@ def test_drawn_documents_follow_their_probability(spark):
     assert abs(drawn / sum(r.tokens * r.probability for r in rows if r.doc_id >= 100) - 1) < 0.1
     assert any(r.probability < 0.9 for r in rows) and not any(r.drawn for r in rows if not r.tokens)
     assert not mixture.mix_sources(table(spark, {})).collect()
+
+
+def test_numeric_signs_are_no_letters():
+    assert not any(map(language.has_letter, [None, "", "12 _ !", "½", "² ³ ①", "Ⅷ"]))
+    assert all(map(language.has_letter, ["½ a", "ø", "語", "1ª"]))
