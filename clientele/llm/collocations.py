@@ -120,6 +120,8 @@ def _indexed(row: dict) -> tuple[WordIndex, np.ndarray]:
     """The index over a shard's frequent words (all others are breaks), and their ids in the whole corpus."""
     numbers = _unpacked(row["numbers"], row["size"].as_py())
     place, ids = row["place"].values.to_numpy(), row["id"].values.to_numpy()
+    order = np.argsort(place)  # a shuffle may hand the words over in another order each time; pairs are told by their place
+    place, ids = place[order], ids[order]
     short = np.zeros(int(numbers.max()) + 1, np.int64)
     short[place + 1] = np.arange(1, len(ids) + 1)
     numbers = short[numbers]

@@ -2,9 +2,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from clientele.llm.collocations import collocations
+from clientele.llm.collocations import _indexed, _packed, collocations
 from tests.llm.rows import odd_texts, table
 
 
@@ -42,3 +44,14 @@ def test_phrases_are_those_of_a_plain_count(spark, shard):
         rows = collocations(table(spark, texts, langs), least, covered, first, shard).collect()
         assert sorted(map(tuple, rows)) == plain(texts, langs, least, covered, first)
     assert not collocations(table(spark, {})).collect()
+
+
+def test_pairs_keep_their_place_when_a_shuffle_reorders_the_words():
+    numbers = np.array([1, 2, 3, 1, 2, 0, 3, 1, 0], "<i4")
+
+    def pairs(*order):
+        known = {"place": pa.array([[i for i in order]])[0], "id": pa.array([[10 * i for i in order]])[0]}
+        index, ids = _indexed({"numbers": pa.py_buffer(_packed(numbers)), "size": pa.scalar(len(numbers)), **known})
+        return [tuple(p) for p in zip(*(ids[w] for w in index.words(index.pairs()[0], 2)))]
+
+    assert pairs(0, 1, 2) == pairs(2, 0, 1) == [(0, 10), (10, 20), (20, 0)]
