@@ -15,18 +15,18 @@ def _first_flag(df: DataFrame, key: str, order) -> DataFrame:
     return df.withColumn("_pos", F.row_number().over(w))
 
 
-def txn_quarantine(raw_txn: DataFrame, customers: DataFrame) -> DataFrame:
+def txn_quarantine(raw_txn: DataFrame, copies: DataFrame) -> DataFrame:
     """Every raw transaction row that does not become a final row, with the first reason.
 
     Reasons in order: missing_transaction_id, missing_customer_id,
     missing_amount, non_positive_amount, duplicate (an earlier valid row has
     the id), orphan (the kept row's customer is not a cleaned customer).
+
+    ``copies`` holds the valid rows with ``_pos``, their place among the copies of their id, and the
+    customer's ``_country``, null when the customer is not a cleaned customer.
     """
-    known = customers.select("customer_id", F.lit(True).alias("_known"))
-    valid = raw_txn.where(valid_transaction())
-    ranked = _first_flag(valid, "transaction_id", list(TRANSACTION_FILE_ORDER)).join(known, "customer_id", "left")
-    valid_reason = F.when(F.col("_pos") > 1, "duplicate").when(F.col("_known").isNull(), "orphan")
-    rejected_valid = ranked.withColumn("reason", valid_reason).where(F.col("reason").isNotNull())
+    valid_reason = F.when(F.col("_pos") > 1, "duplicate").when(F.col("_country").isNull(), "orphan")
+    rejected_valid = copies.withColumn("reason", valid_reason).where(F.col("reason").isNotNull())
     invalid = raw_txn.where(~F.coalesce(valid_transaction(), F.lit(False))).withColumn(
         "reason",
         F.when(F.col("transaction_id").isNull(), "missing_transaction_id")

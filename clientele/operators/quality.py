@@ -119,6 +119,11 @@ def orphan_audit(inferred_txn: DataFrame, clean_customers: DataFrame, raw_txn: D
                  final_txn: DataFrame) -> DataFrame:
     """True orphans next to all rows removed (raw rows minus final rows)."""
     orphans = inferred_txn.join(clean_customers.select("customer_id"), "customer_id", "left_anti")
+    return removal_audit(orphans, raw_txn, final_txn)
+
+
+def removal_audit(orphans: DataFrame, raw_txn: DataFrame, final_txn: DataFrame) -> DataFrame:
+    """The counts of ``orphan_audit`` where the orphans are already known."""
     o = orphans.agg(F.count(F.lit(1)).alias("orphan_rows"))
     f = final_txn.agg(F.count(F.lit(1)).alias("final_rows"))
     r = raw_txn.agg(F.count(F.lit(1)).alias("_raw"))

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clientele.operators import audits, quality
-from clientele.operators.cleaning import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS, clean_customers, clean_transactions
+from clientele.operators.cleaning import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS, clean_customers, transaction_copies
 from clientele.operators.currency import final_from_joined, inference_join, inferred_from_joined
 from clientele.schemas import CLEAN_CUSTOMERS, FINAL_TRANSACTIONS
-from clientele.settings import DEFAULT, Settings
+from clientele.settings import DEFAULT, TRANSACTION_FILE_ORDER, Settings
 from clientele.sources.sinks import commit_run, new_run_id, read_table_output, write_table
 
 CUSTOMERS_OUT = "customers_cleaned"
@@ -44,7 +44,7 @@ class EtlResult:
 
 
 def etl_reports(raw_customers: DataFrame, raw_txn: DataFrame, customers: DataFrame, txn: DataFrame,
-                inferred: DataFrame | None, final: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+                inferred: DataFrame | None, orphans: DataFrame, final: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """Builders of all quality reports (the inference ones only when inference ran).
 
     Some reports run jobs while they are built (exact medians), so each is a
@@ -61,7 +61,7 @@ def etl_reports(raw_customers: DataFrame, raw_txn: DataFrame, customers: DataFra
         "amount_stats": lambda: quality.amount_stats(txn),
         "transaction_profile": lambda: quality.transaction_profile(txn, after).where(F.col("stage").isin(stages)),
         "currency_distribution": lambda: quality.currency_distribution(txn, after).where(F.col("stage").isin(stages)),
-        "orphan_audit": lambda: quality.orphan_audit(after, customers, raw_txn, final),
+        "orphan_audit": lambda: quality.removal_audit(orphans, raw_txn, final),
     }
     if inferred is not None:
         reports["inference_audit"] = lambda: quality.inference_audit(txn, inferred)
@@ -92,12 +92,15 @@ def run_etl(raw_customers: DataFrame, raw_txn: DataFrame, output_dir: str, setti
     extra_c = [c for c in raw_customers.columns if keep_extra and c not in CUSTOMER_COLUMNS]
     extra_t = [c for c in raw_txn.columns if keep_extra and c not in TRANSACTION_COLUMNS]
     customers = clean_customers(raw_customers, settings, extra_c).persist(StorageLevel.MEMORY_AND_DISK)
-    txn = clean_transactions(raw_txn, extra_t).persist(StorageLevel.MEMORY_AND_DISK)
-    # One join serves inference, its reports, orphan removal and the final table.
-    joined = inference_join(txn, customers, settings).persist(StorageLevel.MEMORY_AND_DISK)
+    # The transactions are arranged twice, by id and by customer.  This one table then serves all that
+    # follows: both sides of inference, the reports, the final rows and the rejected ones.
+    copies = transaction_copies(raw_txn, list(dict.fromkeys([*extra_t, *TRANSACTION_FILE_ORDER])))
+    copies = inference_join(copies, customers, settings).persist(StorageLevel.MEMORY_AND_DISK)
+    joined = copies.where("_pos = 1").select(*TRANSACTION_COLUMNS, *extra_t, "_country", "_cleaned_currency")
+    txn = inferred_from_joined(joined.withColumn("currency", F.col("_cleaned_currency")))
     inferred = inferred_from_joined(joined) if settings.infer_missing_currency else None
-    final = final_from_joined(joined, settings).persist(StorageLevel.MEMORY_AND_DISK)
-    builders = etl_reports(raw_customers, raw_txn, customers, txn, inferred, final)
+    final = final_from_joined(joined, settings)
+    builders = etl_reports(raw_customers, raw_txn, customers, txn, inferred, joined.where("_country IS NULL"), final)
 
     def report_task(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
         def task() -> DataFrame:
@@ -112,12 +115,10 @@ def run_etl(raw_customers: DataFrame, raw_txn: DataFrame, output_dir: str, setti
     tasks["_customers_rejected"] = lambda: write_table(
         audits.customer_quarantine(raw_customers, settings), output_dir, CUSTOMERS_REJECTED, run_id, fmt="parquet")
     tasks["_transactions_rejected"] = lambda: write_table(
-        audits.txn_quarantine(raw_txn, customers), output_dir, TRANSACTIONS_REJECTED, run_id, fmt="parquet")
+        audits.txn_quarantine(raw_txn, copies), output_dir, TRANSACTIONS_REJECTED, run_id, fmt="parquet")
     done = run_concurrently(tasks, spark)
     if commit:
         commit_run(spark, output_dir, run_id)
-    txn.unpersist()
-    joined.unpersist()
     reports = {n: r for n, r in done.items() if not n.startswith("_")}
     return EtlResult(customers, final, reports, run_id)
 

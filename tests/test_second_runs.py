@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from clientele.operators.identity import connected_ids
 from clientele.plans import catalog
+from clientele.operators.audits import txn_quarantine
 from clientele.plans.etl import reload_cleaned, run_etl
 from clientele.plans.feature_job import run_full_job
 from clientele.plans.incremental import incremental_load
@@ -95,3 +96,17 @@ def test_features_built_again_with_other_settings(spark, sf0001):
     changed = {c for i, row in after.items() for c in row if row[c] != before[i][c]}
     assert "days_since_last_transaction" in changed
     assert changed <= {"days_since_last_transaction", "is_high_value", "is_churning", "is_churning_2"}
+
+
+def test_rejected_rows_come_from_the_arranged_transactions(spark, tmp_path):
+    copies = spark.createDataFrame([(1, 7, 1, "SE"), (1, 7, 2, "SE"), (2, 8, 1, None)], "transaction_id long, customer_id long, _pos int, _country string")
+    copies = copies.selectExpr("*", "'f' AS source_file", "2L AS line_no", "timestamp_ntz'2024-07-01' AS ingested_at")
+    rejected = txn_quarantine(txn_df(spark).where("transaction_id = 61"), copies)
+    assert {(r.transaction_id, r.reason) for r in rejected.collect()} == {(1, "duplicate"), (2, "orphan"), (61, "missing_amount")}
+    assert "Exchange" not in rejected._jdf.queryExecution().executedPlan().toString()
+
+
+def test_written_tables_are_compressed(spark, tmp_path):
+    run_etl(customers_df(spark), txn_df(spark), str(tmp_path), LENIENT)
+    files = list((tmp_path / "transactions_cleaned").rglob("part-*"))
+    assert files and all(f.name.endswith(".csv.gz") for f in files)
