@@ -68,10 +68,11 @@ def country_distribution(clean_customers: DataFrame) -> DataFrame:
 
 
 def _txn_profile(df: DataFrame, stage: str) -> DataFrame:
-    return df.agg(
+    # Counted apart: next to other aggregates, a distinct count carries all their buffers along for each customer.
+    customers = df.select("customer_id").where("customer_id IS NOT NULL").distinct()
+    profile = df.agg(
         F.lit(stage).alias("stage"),
         F.count(F.lit(1)).alias("total_transactions"),
-        F.count_distinct("customer_id").alias("unique_customers"),
         F.sort_array(F.collect_set("currency")).alias("currencies"),
         F.sort_array(F.collect_set("category")).alias("categories"),
         F.min("timestamp").alias("timestamp_min"),
@@ -79,6 +80,9 @@ def _txn_profile(df: DataFrame, stage: str) -> DataFrame:
         F.count_if(F.col("currency") == F.lit(MISSING)).alias("na_currency_count"),
         F.count_if(F.col("category") == F.lit(MISSING)).alias("na_category_count"),
     )
+    return profile.crossJoin(customers.agg(F.count(F.lit(1)).alias("unique_customers"))).select(
+        "stage", "total_transactions", "unique_customers", "currencies", "categories", "timestamp_min", "timestamp_max",
+        "na_currency_count", "na_category_count")
 
 
 def transaction_profile(clean_txn: DataFrame, inferred_txn: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clientele.operators import audits, quality
-from clientele.operators.cleaning import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS, clean_customers, transaction_copies
-from clientele.operators.currency import final_from_joined, inference_join, inferred_from_joined
+from clientele.operators.cleaning import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS, clean_customers, filter_transactions, normalize_transactions, number_copies
+from clientele.operators.currency import final_from_joined, inferred_currency, with_customer_country
 from clientele.schemas import CLEAN_CUSTOMERS, FINAL_TRANSACTIONS
 from clientele.settings import DEFAULT, TRANSACTION_FILE_ORDER, Settings
 from clientele.sources.sinks import commit_run, new_run_id, read_table_output, write_table
@@ -92,15 +92,15 @@ def run_etl(raw_customers: DataFrame, raw_txn: DataFrame, output_dir: str, setti
     extra_c = [c for c in raw_customers.columns if keep_extra and c not in CUSTOMER_COLUMNS]
     extra_t = [c for c in raw_txn.columns if keep_extra and c not in TRANSACTION_COLUMNS]
     customers = clean_customers(raw_customers, settings, extra_c).persist(StorageLevel.MEMORY_AND_DISK)
-    # The transactions are arranged twice, by id and by customer.  This one table then serves all that
-    # follows: both sides of inference, the reports, the final rows and the rejected ones.
-    copies = transaction_copies(raw_txn, list(dict.fromkeys([*extra_t, *TRANSACTION_FILE_ORDER])))
-    copies = inference_join(copies, customers, settings).persist(StorageLevel.MEMORY_AND_DISK)
-    joined = copies.where("_pos = 1").select(*TRANSACTION_COLUMNS, *extra_t, "_country", "_cleaned_currency")
-    txn = inferred_from_joined(joined.withColumn("currency", F.col("_cleaned_currency")))
-    inferred = inferred_from_joined(joined) if settings.infer_missing_currency else None
-    final = final_from_joined(joined, settings)
-    builders = etl_reports(raw_customers, raw_txn, customers, txn, inferred, joined.where("_country IS NULL"), final)
+    # The transactions are arranged twice, by customer and then by id.  This one table serves all that
+    # follows: both sides of inference, the reports, the rejected rows and the final ones, which it has in order.
+    valid = filter_transactions(normalize_transactions(raw_txn)).select(
+        *TRANSACTION_COLUMNS, *dict.fromkeys([*extra_t, *TRANSACTION_FILE_ORDER]))
+    copies = number_copies(with_customer_country(valid, customers)).persist(StorageLevel.MEMORY_AND_DISK)
+    txn = copies.where("_pos = 1").select(*TRANSACTION_COLUMNS, *extra_t, "_country")
+    inferred = txn.withColumn("currency", inferred_currency(settings)) if settings.infer_missing_currency else None
+    final = final_from_joined(txn if inferred is None else inferred, settings)
+    builders = etl_reports(raw_customers, raw_txn, customers, txn, inferred, txn.where("_country IS NULL"), final)
 
     def report_task(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
         def task() -> DataFrame:
@@ -111,7 +111,7 @@ def run_etl(raw_customers: DataFrame, raw_txn: DataFrame, output_dir: str, setti
 
     tasks: dict[str, Callable[[], object]] = {n: report_task(n, b) for n, b in builders.items()}
     tasks["_customers"] = lambda: write_table(customers, output_dir, CUSTOMERS_OUT, run_id, sort_by="customer_id")
-    tasks["_transactions"] = lambda: write_table(final, output_dir, TRANSACTIONS_OUT, run_id, sort_by="transaction_id")
+    tasks["_transactions"] = lambda: write_table(final.sortWithinPartitions("transaction_id"), output_dir, TRANSACTIONS_OUT, run_id)
     tasks["_customers_rejected"] = lambda: write_table(
         audits.customer_quarantine(raw_customers, settings), output_dir, CUSTOMERS_REJECTED, run_id, fmt="parquet")
     tasks["_transactions_rejected"] = lambda: write_table(

@@ -1,12 +1,15 @@
 """Jobs that run again: later deliveries, features over written tables, CSV files as input."""
 
 import csv
+import gzip
 
 from pyspark.sql import functions as F
 
 from clientele.operators.identity import connected_ids
 from clientele.plans import catalog
 from clientele.operators.audits import txn_quarantine
+from clientele.operators.cleaning import number_copies
+from clientele.operators.quality import transaction_profile
 from clientele.plans.etl import reload_cleaned, run_etl
 from clientele.plans.feature_job import run_full_job
 from clientele.plans.incremental import incremental_load
@@ -106,6 +109,34 @@ def test_rejected_rows_come_from_the_arranged_transactions(spark, tmp_path):
     assert "Exchange" not in rejected._jdf.queryExecution().executedPlan().toString()
 
 
+def test_numbered_transactions_are_in_order_of_their_ids(spark):
+    rows = spark.range(200).selectExpr("(id * 37) % 100 AS transaction_id", "'f' AS source_file", "id AS line_no", "timestamp_ntz'2024-07-01' AS ingested_at")
+    numbered = number_copies(rows)
+    assert numbered._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert numbered.groupBy("_pos").count().orderBy("_pos").collect() == [(1, 100), (2, 100)]
+    ids = [r.transaction_id for r in numbered.sortWithinPartitions("transaction_id").collect()]
+    assert ids == sorted(ids)
+
+
+def test_written_transactions_ascend_over_all_files(spark, tmp_path):
+    txn = txn_df(spark, [(i * 37 % 1000, 1, 5.0, "EUR", None, "food") for i in range(1000)]).repartition(4)
+    run_etl(customers_df(spark), txn, str(tmp_path), LENIENT)
+    ids = []
+    for file in sorted((tmp_path / "transactions_cleaned").rglob("part-*")):
+        with gzip.open(file, "rt") as f:
+            ids += [int(r["transaction_id"]) for r in csv.DictReader(f)]
+    assert ids == list(range(1000))
+
+
+def test_profile_counts_customers_apart_from_other_aggregates(spark):
+    txn = spark.createDataFrame([(1, "EUR"), (1, "SEK"), (2, "EUR"), (None, "EUR")], "customer_id long, currency string")
+    txn = txn.selectExpr("*", "'food' AS category", "timestamp_ntz'2024-07-01' AS timestamp")
+    profile = transaction_profile(txn, txn)
+    assert {(r.total_transactions, r.unique_customers, tuple(r.currencies)) for r in profile.collect()} == {(4, 2, ("EUR", "SEK"))}
+    plan = profile._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not [line for line in plan if "keys=[customer_id" in line and "collect_set" in line]
+
+
 def test_written_tables_are_compressed(spark, tmp_path):
     run_etl(customers_df(spark), txn_df(spark), str(tmp_path), LENIENT)
     files = list((tmp_path / "transactions_cleaned").rglob("part-*"))
