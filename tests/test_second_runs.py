@@ -9,6 +9,7 @@ from clientele.operators.identity import connected_ids
 from clientele.plans import catalog
 from clientele.operators.audits import txn_quarantine
 from clientele.operators.cleaning import number_copies
+from clientele.operators.features import customer_rfm
 from clientele.operators.quality import transaction_profile
 from clientele.plans.etl import reload_cleaned, run_etl
 from clientele.plans.feature_job import run_full_job
@@ -128,6 +129,14 @@ def test_written_transactions_ascend_over_all_files(spark, tmp_path):
     assert ids == list(range(1000))
 
 
+def test_features_do_not_need_transaction_ids(spark):
+    # Two purchases of one moment: whichever comes first, the gaps are 0 and 2 days.
+    rows = [(1, f"2024-01-0{d} 10:00:00", 5.0, "food", "EUR") for d in (1, 3, 1)]
+    txn = spark.createDataFrame(rows, "customer_id long, t string, amount_in_eur double, category string, currency string")
+    row = customer_rfm(txn.withColumn("timestamp", F.col("t").cast("timestamp_ntz")), LENIENT).first()
+    assert (row.transaction_count, row.mean_interevent_days, row.total_spend) == (3, 1.0, 15.0)
+
+
 def test_profile_counts_customers_apart_from_other_aggregates(spark):
     txn = spark.createDataFrame([(1, "EUR"), (1, "SEK"), (2, "EUR"), (None, "EUR")], "customer_id long, currency string")
     txn = txn.selectExpr("*", "'food' AS category", "timestamp_ntz'2024-07-01' AS timestamp")
