@@ -16,7 +16,7 @@ from clientele.settings import LENIENT
 from clientele.sources.batch_store import BatchStore
 from clientele.streaming.changes import CustomerChangeStream, change_stream, UPDATES_SCHEMA
 from clientele.streaming.consumers import DailyCountrySpend, RunningRfm, Sessions
-from clientele.streaming.transactions import TransactionStream, landing_stream, run_to_end
+from clientele.streaming.transactions import TransactionStream, landing_stream, never_accepted, run_to_end
 from tests.fixtures import CUSTOMER_SCHEMA, TXN_SCHEMA
 
 # Made-up landing rows: 6 landing files arriving hourly; ids repeat across files,
@@ -132,6 +132,18 @@ def test_consumers_equal_batch_results(spark, tmp_path, landing, customers):
     ]
 
 
+def test_accepted_ids_are_not_looked_up_by_broadcast(spark, landing):
+    cleaned, limit = clean_transactions(landing[1]), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        new = never_accepted(cleaned, cleaned.where("transaction_id <= 5"))
+        assert "BroadcastExchange" not in new._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert _rows(new, ["transaction_id"]) == [(6,), (7,), (8,), (9,), (10,)]
+
+
 def test_change_stream_equals_merge(spark, tmp_path, customers):
     t0 = datetime(2024, 1, 1)
     # Made-up change events, delivered out of order and once twice.
