@@ -104,14 +104,10 @@ class Sessions(Consumer):
     def __init__(self, gap_minutes: int = 30):
         self.gap = gap_minutes
 
-    def current(self, store: BatchStore, before: int | None = None) -> DataFrame | None:
-        added = store.read("sessions_added", before=before)
-        if added is None:
-            return None
-        retired = store.read("sessions_retired", before=before)
-        if retired is not None:
-            added = added.join(retired, ["customer_id", "session_start", "added_batch"], "left_anti")
-        return added
+    @staticmethod
+    def _not_retired(store: BatchStore, sessions: DataFrame, before: int | None = None) -> DataFrame:
+        keys, retired = ["customer_id", "session_start", "added_batch"], store.read("sessions_retired", before=before)
+        return sessions if retired is None else sessions.join(retired.select(*keys), keys, "left_anti")
 
     def update(self, store: BatchStore, final_rows: DataFrame, batch: int, attempt: str) -> None:
         new = final_rows.where(F.col("timestamp").isNotNull()).select(
@@ -120,12 +116,14 @@ class Sessions(Consumer):
             F.lit(None).cast("long").alias("added_batch"))
         reach = new.groupBy("customer_id").agg(
             (F.min("session_start") - F.expr(f"INTERVAL {self.gap} MINUTES")).alias("_from"))
-        existing = self.current(store, before=batch)
-        if existing is not None:
-            affected = existing.join(F.broadcast(reach), "customer_id").where(F.col("session_end") >= F.col("_from"))
-            affected = affected.select(*SESSION_COLUMNS, "added_batch")
-            store.write(affected.select("customer_id", "session_start", "added_batch"), "sessions_retired", batch, attempt)
-            pieces = new.unionByName(affected)
+        added = store.read("sessions_added", before=batch)
+        if added is not None:
+            # Sessions within reach are few.  Written first, they alone are compared with the retired ones;
+            # within one query Spark would compare all sessions.
+            near = added.join(F.broadcast(reach), "customer_id").where(F.col("session_end") >= F.col("_from"))
+            near = store.write(near.select(*SESSION_COLUMNS, "added_batch"), "sessions_near", batch, attempt)
+            near = store.write(self._not_retired(store, near, before=batch), "sessions_retired", batch, attempt)
+            pieces = new.unionByName(near)
         else:
             pieces = new
         w = Window.partitionBy("customer_id").orderBy("session_start", "session_end")
@@ -141,6 +139,5 @@ class Sessions(Consumer):
                     "sessions_added", batch, attempt)
 
     def view(self, store: BatchStore) -> DataFrame:
-        cur = self.current(store)
-        return cur.select("customer_id", "session_start", "session_end", "transactions",
-                          from_cents(F.col("cents")).alias("spend_eur"))
+        return self._not_retired(store, store.read("sessions_added")).select(
+            "customer_id", "session_start", "session_end", "transactions", from_cents(F.col("cents")).alias("spend_eur"))

@@ -132,6 +132,21 @@ def test_consumers_equal_batch_results(spark, tmp_path, landing, customers):
     ]
 
 
+def test_sessions_compare_only_those_within_reach_with_retired_ones(spark, tmp_path):
+    store, sessions, start = BatchStore(spark, str(tmp_path)), Sessions(30), datetime(2024, 3, 1, 8, 0)
+    for batch, minutes in enumerate(([0, 300], [20], [320, 900])):
+        rows = spark.createDataFrame([(1, start + timedelta(minutes=m), 1.0) for m in minutes],
+                                     "customer_id bigint, timestamp timestamp_ntz, amount_in_eur double")
+        attempt = store.new_attempt()
+        sessions.update(store, rows, batch, attempt)
+        store.commit(batch, attempt)
+    ends = [start + timedelta(minutes=m) for m in (0, 300, 300)]
+    # The session at 300 minutes lies within reach of the second batch's row, too, and is merged anew.
+    assert _rows(store.read("sessions_retired"), ["session_end", "transactions"]) == [(e, 1) for e in ends]
+    assert _rows(sessions.view(store), ["session_start", "transactions"]) == [
+        (start, 2), (start + timedelta(minutes=300), 2), (start + timedelta(minutes=900), 1)]
+
+
 def test_accepted_ids_are_not_looked_up_by_broadcast(spark, landing):
     cleaned, limit = clean_transactions(landing[1]), "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(limit)
