@@ -6,7 +6,7 @@ import gzip
 from pyspark.sql import functions as F
 
 from clientele.operators.identity import connected_ids
-from clientele.plans import catalog
+from clientele.plans import catalog, inputs
 from clientele.operators.audits import txn_quarantine
 from clientele.operators.cleaning import number_copies
 from clientele.operators.features import customer_rfm
@@ -36,6 +36,14 @@ def test_files_that_arrive_later_in_a_loaded_period_are_not_lost(spark, sf0001,
             assert sorted(map(str, whole.select(*c.final.columns).collect())) == expected
 
 
+def test_incremental_loads_clean_transactions_only_by_batch(spark, sf0001, monkeypatch):
+    expected = sorted(map(str, catalog.final_transactions(spark, sf0001).collect()))
+    # Without this, no table of all cleaned transactions can be written beforehand.
+    monkeypatch.setattr(inputs, "stage", None)
+    for query in (catalog.incremental_load_restart,):
+        assert sorted(map(str, query(spark, sf0001, batch_days=400).collect())) == expected
+
+
 def test_full_job_from_csv_files(spark, tmp_path):
     for folder, header, rows in (
             ("crm", ["customer_id", "country", "signup_date", "email"], GOLDEN_CUSTOMERS),
