@@ -40,7 +40,7 @@ def test_incremental_loads_clean_transactions_only_by_batch(spark, sf0001, monke
     expected = sorted(map(str, catalog.final_transactions(spark, sf0001).collect()))
     # Without this, no table of all cleaned transactions can be written beforehand.
     monkeypatch.setattr(inputs, "stage", None)
-    for query in (catalog.incremental_load_restart,):
+    for query in (catalog.incremental_txn_load, catalog.incremental_load_restart):
         assert sorted(map(str, query(spark, sf0001, batch_days=400).collect())) == expected
 
 
