@@ -34,6 +34,9 @@ TRANSACTIONS_OUT = "transactions_cleaned"
 CUSTOMERS_REJECTED = "customers_rejected"
 TRANSACTIONS_REJECTED = "transactions_rejected"
 
+#: From this many customers on, their countries are too large to be broadcast under Spark's default limit.
+MANY_CUSTOMERS = 300_000
+
 
 @dataclass
 class EtlResult:
@@ -96,7 +99,9 @@ def run_etl(raw_customers: DataFrame, raw_txn: DataFrame, output_dir: str, setti
     # follows: both sides of inference, the reports, the rejected rows and the final ones, which it has in order.
     valid = filter_transactions(normalize_transactions(raw_txn)).select(
         *TRANSACTION_COLUMNS, *dict.fromkeys([*extra_t, *TRANSACTION_FILE_ORDER]))
-    copies = number_copies(with_customer_country(valid, customers)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Hashing the customers spares the transactions a sort; a small table is left to be broadcast.
+    known = customers.hint("shuffle_hash") if customers.count() >= MANY_CUSTOMERS else customers
+    copies = number_copies(with_customer_country(valid, known)).persist(StorageLevel.MEMORY_AND_DISK)
     txn = copies.where("_pos = 1").select(*TRANSACTION_COLUMNS, *extra_t, "_country")
     inferred = txn.withColumn("currency", inferred_currency(settings)) if settings.infer_missing_currency else None
     final = final_from_joined(txn if inferred is None else inferred, settings)

@@ -6,7 +6,7 @@ import gzip
 from pyspark.sql import functions as F
 
 from clientele.operators.identity import connected_ids
-from clientele.plans import catalog, inputs
+from clientele.plans import catalog, etl, inputs
 from clientele.operators.audits import txn_quarantine
 from clientele.operators.cleaning import number_copies
 from clientele.operators.features import customer_rfm
@@ -158,3 +158,11 @@ def test_written_tables_are_compressed(spark, tmp_path):
     run_etl(customers_df(spark), txn_df(spark), str(tmp_path), LENIENT)
     files = list((tmp_path / "transactions_cleaned").rglob("part-*"))
     assert files and all(f.name.endswith(".csv.gz") for f in files)
+
+
+def test_many_customers_are_hashed_and_transactions_not_sorted_by_customer(spark, tmp_path, monkeypatch):
+    plain = run_etl(customers_df(spark), txn_df(spark), str(tmp_path / "a"), LENIENT).transactions.collect()
+    monkeypatch.setattr(etl, "MANY_CUSTOMERS", 1)
+    hashed = run_etl(customers_df(spark), txn_df(spark), str(tmp_path / "b"), LENIENT).transactions
+    assert "ShuffledHashJoin" in hashed._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, hashed.collect())) == sorted(map(str, plain)) and plain
