@@ -20,18 +20,24 @@ PROFILE = ("email", "country", "signup_date")
 FIELDS = ("same_email", "same_country", "same_signup_date")
 
 
-def _forms(emails: DataFrame, name: str) -> DataFrame:
-    """Hashes of each different email and of all that is left of it without one letter."""
+def _forms(distinct: DataFrame, name: str) -> DataFrame:
+    """Hashes of each email and of all that is left of it without one letter, next to the email's own hash."""
     shorter = F.transform(F.sequence(F.lit(0), F.char_length("email")), lambda i: F.xxhash64(F.concat(
         F.substring(F.col("email"), F.lit(1), i - 1), F.substring(F.col("email"), i + 1, F.char_length("email")))))
-    distinct = emails.where("email <> ''").select("email").distinct()
-    return distinct.select("email", F.explode(F.array_distinct(shorter)).alias("form")).withColumnRenamed("email", name)
+    return distinct.select(F.xxhash64("email").alias(name), F.explode(F.array_distinct(shorter)).alias("form"))
 
 
 def near_emails(known: DataFrame, sought: DataFrame) -> DataFrame:
-    """All pairs of an email of ``known`` and one of ``sought`` (as sought_email) at most one letter apart."""
-    pairs = _forms(known, "email").join(_forms(sought, "sought_email"), "form").select("email", "sought_email").distinct()
-    return pairs.where(F.levenshtein("email", "sought_email", 1) >= 0)
+    """All pairs of an email of ``known`` and one of ``sought`` (as sought_email) at most one letter apart.
+
+    An email has about as many forms as letters, so only its hash goes along with them.  The texts are joined to the pairs
+    found and then compared, which also parts emails that share a hash.
+    """
+    known, sought = (t.where("email <> ''").select("email").distinct() for t in (known, sought))
+    pairs = _forms(known, "a").join(_forms(sought, "b"), "form").select("a", "b").distinct()
+    theirs = sought.select(F.xxhash64("email").alias("b"), F.col("email").alias("sought_email"))
+    texts = pairs.join(known.withColumn("a", F.xxhash64("email")), "a").join(theirs, "b").select("email", "sought_email")
+    return texts.where(F.levenshtein("email", "sought_email", 1) >= 0)
 
 
 def _chance(known: DataFrame, sought: DataFrame, column: str) -> float:

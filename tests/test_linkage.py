@@ -3,7 +3,7 @@
 import random
 from datetime import date, timedelta
 
-from clientele.operators.linkage import link_records, near_emails
+from clientele.operators.linkage import _forms, link_records, near_emails
 
 CUSTOMER = "customer_id long, email string, country string, signup_date date"
 RECORD = CUSTOMER.replace("customer_id", "record_id")
@@ -46,3 +46,8 @@ def test_misspelt_records_find_their_customer(spark):
 def test_nothing_to_link(spark):
     none = spark.createDataFrame([], RECORD)
     assert not link_records(spark.createDataFrame([(1, "a@b.test", "DK", None)], CUSTOMER), none).collect()
+
+
+def test_forms_of_emails_carry_no_text(spark):
+    forms = _forms(spark.createDataFrame([("ab@c.se",)], "email string"), "a")
+    assert [kind for _, kind in forms.dtypes] == ["bigint", "bigint"] and forms.count() == 8
