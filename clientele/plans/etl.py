@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from clientele.operators import audits, quality
 from clientele.operators.cleaning import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS, clean_customers, filter_transactions, normalize_transactions, number_copies
-from clientele.operators.currency import final_from_joined, inferred_currency, with_customer_country
+from clientele.operators.currency import final_from_joined, inferred_currency, with_customer_country, with_needed_country
 from clientele.schemas import CLEAN_CUSTOMERS, FINAL_TRANSACTIONS
 from clientele.settings import DEFAULT, TRANSACTION_FILE_ORDER, Settings
 from clientele.sources.sinks import commit_run, new_run_id, read_table_output, write_table
@@ -95,13 +95,14 @@ def run_etl(raw_customers: DataFrame, raw_txn: DataFrame, output_dir: str, setti
     extra_c = [c for c in raw_customers.columns if keep_extra and c not in CUSTOMER_COLUMNS]
     extra_t = [c for c in raw_txn.columns if keep_extra and c not in TRANSACTION_COLUMNS]
     customers = clean_customers(raw_customers, settings, extra_c).persist(StorageLevel.MEMORY_AND_DISK)
-    # The transactions are arranged twice, by customer and then by id.  This one table serves all that
-    # follows: both sides of inference, the reports, the rejected rows and the final ones, which it has in order.
+    # The transactions are arranged once, by id.  This one table serves all that follows: both sides of
+    # inference, the reports, the rejected rows and the final ones, which it has in order.
     valid = filter_transactions(normalize_transactions(raw_txn)).select(
         *TRANSACTION_COLUMNS, *dict.fromkeys([*extra_t, *TRANSACTION_FILE_ORDER]))
-    # Hashing the customers spares the transactions a sort; a small table is left to be broadcast.
-    known = customers.hint("shuffle_hash") if customers.count() >= MANY_CUSTOMERS else customers
-    copies = number_copies(with_customer_country(valid, known)).persist(StorageLevel.MEMORY_AND_DISK)
+    # A small table of customers is left to be broadcast.
+    many = customers.count() >= MANY_CUSTOMERS
+    located = with_needed_country(valid, customers) if many else with_customer_country(valid, customers)
+    copies = number_copies(located, arranged=many).persist(StorageLevel.MEMORY_AND_DISK)
     txn = copies.where("_pos = 1").select(*TRANSACTION_COLUMNS, *extra_t, "_country")
     inferred = txn.withColumn("currency", inferred_currency(settings)) if settings.infer_missing_currency else None
     final = final_from_joined(txn if inferred is None else inferred, settings)

@@ -166,3 +166,24 @@ def test_many_customers_are_hashed_and_transactions_not_sorted_by_customer(spark
     hashed = run_etl(customers_df(spark), txn_df(spark), str(tmp_path / "b"), LENIENT).transactions
     assert "ShuffledHashJoin" in hashed._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(str, hashed.collect())) == sorted(map(str, plain)) and plain
+
+
+def test_transactions_move_once_however_many_customers_there_are(spark, tmp_path, monkeypatch):
+    # Copies of one id that differ in customer and currency; customers 8 and 9 are unknown.
+    rows = [(i % 40, i % 10, 5.0, (None, "SEK", "usd")[i % 3], None, "food") for i in range(120)]
+    rows += [(i % 40, 9 - i % 10, 7.0, "NA", None, "toys") for i in range(80)]
+    customers = customers_df(spark, [(i, ("SE", "DK", "NO", "FI")[i % 4], None, None) for i in range(8)])
+
+    def outputs(folder):
+        result = run_etl(customers, txn_df(spark, rows), str(tmp_path / folder), LENIENT)
+        rejected = spark.read.parquet(str(tmp_path / folder / "transactions_rejected"))
+        return result.transactions, [sorted(map(str, df.collect())) for df in (result.transactions, rejected.drop("run"))]
+
+    few = outputs("few")
+    monkeypatch.setattr(etl, "MANY_CUSTOMERS", 1)
+    many = outputs("many")
+    assert many[1] == few[1] and few[1][0] and any("orphan" in r for r in few[1][1])
+    # What is sent to the customers holds no amounts.
+    plan = many[0]._jdf.queryExecution().executedPlan().toString().splitlines()
+    sent = [below for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning(customer_id" in line and "Project [transaction_id" in below]
+    assert sent and not [line for line in sent if "amount" in line]
