@@ -35,12 +35,8 @@ class DailyCountrySpend(Consumer):
         partial = rows.groupBy("window_start", "country").agg(
             F.count(F.lit(1)).alias("transactions"), F.sum("_c").alias("cents"))
         store.write(partial, "dcs_partial", batch, attempt)
-        pairs = rows.select("window_start", "country", "customer_id").distinct()
-        seen = store.read("dcs_pairs", before=batch)
-        if seen is not None:
-            pairs = pairs.join(seen.join(F.broadcast(pairs), ["window_start", "country", "customer_id"], "left_semi"),
-                               ["window_start", "country", "customer_id"], "left_anti")
-        store.write(pairs, "dcs_pairs", batch, attempt)
+        # A customer may be written again by a later batch; the view counts each once.
+        store.write(rows.select("window_start", "country", "customer_id").distinct(), "dcs_pairs", batch, attempt)
 
     def view(self, store: BatchStore) -> DataFrame:
         partial = store.read("dcs_partial")
@@ -50,7 +46,7 @@ class DailyCountrySpend(Consumer):
                 [], "window_start timestamp_ntz, country string, transactions bigint, customers bigint, spend_eur double")
         sums = partial.groupBy("window_start", "country").agg(
             F.sum("transactions").alias("transactions"), F.sum("cents").alias("cents"))
-        customers = pairs.groupBy("window_start", "country").agg(F.count(F.lit(1)).alias("customers"))
+        customers = pairs.distinct().groupBy("window_start", "country").agg(F.count(F.lit(1)).alias("customers"))
         return sums.join(customers, ["window_start", "country"], "left").select(
             "window_start", "country", "transactions", F.coalesce("customers", F.lit(0)).cast("long").alias("customers"),
             F.coalesce(from_cents(F.col("cents")), F.lit(0.0)).alias("spend_eur"))

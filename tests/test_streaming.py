@@ -181,3 +181,17 @@ def test_change_stream_equals_merge(spark, tmp_path, customers):
     assert got == _rows(want, cols)
     assert [r[0] for r in got] == [1, 3]
     assert got[0][1] == "SE" and got[0][3] == "new@example.com" and got[0][4] == 1
+
+
+def test_daily_customers_are_counted_once_without_reading_earlier_batches(spark, tmp_path, monkeypatch):
+    store = BatchStore(spark, str(tmp_path))
+    spend = DailyCountrySpend(spark.createDataFrame([(1, "SE"), (2, "SE")], "customer_id bigint, country string"))
+    with monkeypatch.context() as patched:
+        patched.setattr(BatchStore, "read", None)
+        for batch, ids in enumerate(([1, 1], [1, 2])):
+            rows = spark.createDataFrame([(i, datetime(2024, 3, 1, 8), 1.5) for i in ids],
+                                         "customer_id bigint, timestamp timestamp_ntz, amount_in_eur double")
+            attempt = store.new_attempt()
+            spend.update(store, rows, batch, attempt)
+            store.commit(batch, attempt)
+    assert [(r.transactions, r.customers, r.spend_eur) for r in spend.view(store).collect()] == [(4, 2, 6.0)]
